@@ -20,7 +20,7 @@ def utc_date(ts: Column | str) -> Column:
 def parse_compact_date(c: Column | str) -> Column:
     """``yyyyMMdd`` text to a date; NULL unless it is exactly eight digits forming a real date."""
     t = _c(c)
-    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, F.lit("yyyyMMdd")))
+    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
