@@ -10,7 +10,7 @@ import pytest
 
 from tests.oracle import assert_same_rows, duck
 
-MODULES = ["telemetry", "members"]
+MODULES = ["telemetry", "members", "bugs"]
 
 
 def _pairs():
