@@ -10,7 +10,7 @@ import pytest
 
 from tests.oracle import assert_same_rows, duck
 
-MODULES = ["telemetry", "members", "bugs", "links"]
+MODULES = ["telemetry", "members", "bugs", "links", "video"]
 
 
 def _pairs():
