@@ -82,13 +82,15 @@ def value_shares(profile: DataFrame, group: Sequence[str] = ("feature",)) -> Dat
     The totals are a small aggregate joined back on the group keys; adaptive execution
     broadcasts them when they are small.
     """
-    totals = profile.groupBy(*group).agg(F.sum("n").alias("_total"))
-    joined = profile.join(totals, [profile[g].eqNullSafe(totals[g]) for g in group], "inner")
-    out = joined.select(
-        *[profile[c] for c in profile.columns],
-        F.try_divide(F.col("n").cast("double"), F.col("_total")).alias("share"),
+    keys = list(group)
+    renamed = {g: f"_k{i}" for i, g in enumerate(keys)}
+    totals = profile.groupBy(*keys).agg(F.sum("n").alias("_total"))
+    totals = totals.select(*[F.col(g).alias(renamed[g]) for g in keys], "_total")
+    cond = [F.col(g).eqNullSafe(F.col(renamed[g])) for g in keys]
+    joined = profile.join(totals, cond, "inner")
+    return joined.select(
+        *profile.columns, F.try_divide(F.col("n").cast("double"), F.col("_total")).alias("share")
     )
-    return out
 
 
 def collapse_tail(profile: DataFrame, features: DataFrame, threshold: float = 0.02) -> DataFrame:

@@ -11,6 +11,7 @@ from tablelens.plans.telemetry import ID, LABEL
 from tablelens.session import job_dir
 from tablelens.sources.csv import read_csv, write_csv
 from tablelens.sources.manifest import read_manifest, write_manifest
+from tablelens.sources.store import clustered
 from tablelens.sources.tables import read_table
 
 # Device report attributes in stored order; all are text as read from the source CSV.
@@ -73,7 +74,7 @@ def telemetry_ingest(spark: SparkSession, folder: str) -> DataFrame:
         late.alias("is_late"),
         utc_date("report_ts").alias("report_date"),
     )
-    clean.write.partitionBy("report_date").parquet(f"{out}/clean")
+    clustered(clean, ["report_date"], [ID, "report_ts"]).write.partitionBy("report_date").parquet(f"{out}/clean")
     stored = spark.read.schema(clean.schema).parquet(f"{out}/clean")
     return stored.select(ID, "report_ts", "received_at", "label", "is_late")
 

@@ -112,7 +112,22 @@ def value_share_report(spark: SparkSession, folder: str, threshold: float = 0.02
     cols = [c for c in tel.columns if c not in (ID, *TIMES)]
     shares = P.value_shares(P.profile_values(tel, cols))
     report = P.collapse_tail(shares, P.column_positions(spark, cols), threshold)
-    return write_and_read(report, f"{job_dir(spark, 'value_share_report')}/report", partition_by=["feature"])
+    path = f"{job_dir(spark, 'value_share_report')}/report"
+    return write_and_read(report, path, partition_by=["feature"])
+
+
+VALUE_SHARE_REPORT_SQL = """
+WITH long AS (
+  SELECT * FROM (SELECT * EXCLUDE (machine_identifier, report_ts, received_at) FROM telemetry)
+  UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(*)))
+), c AS (SELECT feature, value, count(*) AS n FROM long GROUP BY ALL),
+s AS (SELECT *, n / (SELECT count(*) FROM telemetry) AS share FROM c),
+f AS (SELECT DISTINCT feature FROM c)
+SELECT feature, value, false AS is_tail, n, share FROM s WHERE share > 0.02
+UNION ALL
+SELECT f.feature, NULL, true, coalesce(sum(s.n), 0)::BIGINT, coalesce(sum(s.share), 0.0)
+FROM f LEFT JOIN s ON s.feature = f.feature AND NOT s.share > 0.02 GROUP BY f.feature
+"""
 
 
 def label_profile_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,6 +143,16 @@ def label_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     return write_and_read(report, path, partition_by=["label", "feature"])
 
 
+LABEL_PROFILE_REPORT_SQL = """
+WITH long AS (
+  SELECT * FROM (SELECT * EXCLUDE (machine_identifier, report_ts, received_at) RENAME (has_detections AS label)
+                 FROM telemetry)
+  UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (label))))
+), c AS (SELECT label, feature, value, count(*) AS n FROM long GROUP BY ALL)
+SELECT label, feature, value, n, n / sum(n) OVER (PARTITION BY label, feature) AS share FROM c
+"""
+
+
 def approx_level_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Cheap distinct-level estimate of every column (HLL sketches), beside the exact count."""
     tel = telemetry(spark, folder)

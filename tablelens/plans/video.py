@@ -147,7 +147,7 @@ def detect_batch(spark: SparkSession, folder: str) -> DataFrame:
     final = B.with_class_name(source_boxes(spark, folder), names)
     final = final.select(*B.BOX_COLUMNS[:3], "class_id", "x1", "y1", "x2", "y2", "conf", B.caption().alias("label"))
     out = job_dir(spark, "detect_batch")
-    stored = write_and_read(final, f"{out}/detections", partition_by=["video_id"])
+    stored = write_and_read(final, f"{out}/detections", partition_by=["video_id"], tiebreak=["frame_no", "box_id"])
     counts = stored.groupBy("video_id", "frame_no", "class_id").agg(F.count(F.lit(1)).alias("n"))
     B.with_class_name(counts, names).write.parquet(f"{out}/frame_counts")
     return stored
@@ -195,7 +195,7 @@ SELECT video_id, k AS sample_no, frame_no, ts_ms FROM s, range(lo, hi + 1) t(k)
 def frame_store(spark: SparkSession, folder: str) -> DataFrame:
     """The frame table written partitioned by video and read back unchanged."""
     f = frames(spark, folder)
-    return write_and_read(f, f"{job_dir(spark, 'frame_store')}/frames", partition_by=["video_id"])
+    return write_and_read(f, f"{job_dir(spark, 'frame_store')}/frames", partition_by=["video_id"], tiebreak=["frame_no"])
 
 
 FRAME_STORE_SQL = "SELECT * FROM frames"
