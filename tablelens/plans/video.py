@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.dates import seconds_between
 from tablelens.operators import boxes as B
+from tablelens.operators import pixels as X
 from tablelens.operators.sequence import resample
 from tablelens.session import job_dir
 from tablelens.sources.store import write_and_read
@@ -201,6 +202,19 @@ def frame_store(spark: SparkSession, folder: str) -> DataFrame:
 FRAME_STORE_SQL = "SELECT * FROM frames"
 
 
+def prepare_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Letterboxed float32 detector tensors for every frame, stored; returns shape and channel means.
+
+    Pixel buffers are large, so the session's Arrow batches are capped at 64 frames.
+    """
+    cap = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(min(cap, 64)))
+    tensors = X.prepare_frames(B.distinct_frames(frames(spark, folder)), SIZE)
+    path = f"{job_dir(spark, 'prepare_frames')}/tensors"
+    stored = write_and_read(tensors, path)
+    return X.tensor_summary(stored)
+
+
 def _known_classes(spark: SparkSession, folder: str) -> list[int]:
     """Class ids of the class dictionary (a fixed table of a few dozen rows)."""
     return [r.class_id for r in class_names(spark, folder).select("class_id").distinct().collect()]
