@@ -3,7 +3,8 @@
 Spark's CSV defaults trim leading and trailing spaces on write, escape quotes with a
 backslash and keep only milliseconds of a timestamp. The options below keep spaces, double
 quotes the RFC 4180 way, keep microseconds with an explicit UTC offset, write NULL as an empty
-field and the empty string as ``""``, and read multi-line quoted values.
+field and the empty string as ``""``, and read multi-line quoted values. The one value that does
+not survive is a text field holding exactly the control character U+0001 (read back as NULL).
 """
 
 from __future__ import annotations
@@ -24,7 +25,12 @@ LOSSLESS_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-READ_OPTIONS = {**LOSSLESS_OPTIONS, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
+# On read an unquoted empty field becomes the null marker and a quoted one the empty string; the
+# reader compares each field with ``nullValue`` after unquoting, so the marker must differ from "".
+NULL_MARKER = "\u0001"
+
+READ_OPTIONS = {**LOSSLESS_OPTIONS, "nullValue": NULL_MARKER, "emptyValue": "", "multiLine": "true",
+                "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "error",
