@@ -81,3 +81,11 @@ def value_at(df: DataFrame, index: int, order_by: Sequence[Column | str]) -> Dat
 def between_keys(df: DataFrame, key: str, lo, hi) -> DataFrame:
     """Rows with ``lo <= key <= hi`` (both ends included); pushed down to the Parquet scan."""
     return df.filter(F.col(key).between(lo, hi))
+
+
+def zip_rows(left: DataFrame, right: DataFrame, left_order: Sequence[Column | str],
+             right_order: Sequence[Column | str]) -> DataFrame:
+    """Pair two equally long tables by position: row ``i`` of each order, joined on the index."""
+    a = with_row_index(left, left_order, "_zip")
+    b = with_row_index(right, right_order, "_zip")
+    return a.join(b, "_zip", "inner").drop("_zip")

@@ -215,3 +215,10 @@ def test_rescale_example(spark):
 def test_caption_rounds_half_even(spark):
     df = spark.createDataFrame([("sedan", 0.125), ("walker", 0.875), ("cart", 0.4)], "name string, conf double")
     assert [r.c for r in df.select(B.caption().alias("c")).collect()] == ["sedan 0.12", "walker 0.88", "cart 0.40"]
+
+
+def test_zip_rows_pairs_by_position(spark):
+    left = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k long, v string")
+    right = spark.createDataFrame([(30.0,), (10.0,), (20.0,)], "score double")
+    got = R.zip_rows(left, right, ["k"], ["score"]).collect()
+    assert sorted((r.k, r.v, r.score) for r in got) == [(1, "a", 10.0), (2, "b", 20.0), (3, "c", 30.0)]
