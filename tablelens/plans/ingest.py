@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,7 +63,9 @@ def telemetry_ingest(spark: SparkSession, folder: str) -> DataFrame:
     written partitioned by the UTC report date.
     """
     raw = read_table(spark, folder, "telemetry", schema=TELEMETRY_SCHEMA)
+    # computed once, then written twice (quarantine, clean rows) and sampled for the clean layout
     checked = raw.dropDuplicates([ID, "report_ts"]).withColumn("_reason", validation_reason(raw))
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     out = job_dir(spark, "telemetry_ingest")
     checked.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason").write.parquet(
         f"{out}/quarantine"
@@ -75,6 +78,7 @@ def telemetry_ingest(spark: SparkSession, folder: str) -> DataFrame:
         utc_date("report_ts").alias("report_date"),
     )
     clustered(clean, ["report_date"], [ID, "report_ts"]).write.partitionBy("report_date").parquet(f"{out}/clean")
+    checked.unpersist()
     stored = spark.read.schema(clean.schema).parquet(f"{out}/clean")
     return stored.select(ID, "report_ts", "received_at", "label", "is_late")
 

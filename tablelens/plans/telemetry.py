@@ -247,17 +247,19 @@ MAJORITY_COLUMNS = ("product_name", "engine_version", "app_version", "is_beta",
 
 
 def majority_segment(spark: SparkSession, folder: str, top_k: int = 3) -> DataFrame:
-    """Reports holding, in each segment column, one of that column's ``top_k`` most frequent values."""
+    """Reports holding, in each segment column, one of that column's ``top_k`` most frequent values.
+
+    The top values come from one profile aggregate; at most ``top_k`` per column reach the
+    driver, and the row filter is a set of ``In`` predicates pushed down to the Parquet scan.
+    """
     tel = telemetry(spark, folder)
     prof = P.profile_values(tel, MAJORITY_COLUMNS).filter(F.col("value").isNotNull())
     w = Window.partitionBy("feature").orderBy(F.col("n").desc(), F.col("value").asc())
-    top = prof.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top_k)
-    out = tel
-    for c in MAJORITY_COLUMNS:
-        # at most top_k rows per column: a proven bound for the broadcast
-        allowed = top.filter(F.col("feature") == c).select(F.col("value").alias(c))
-        out = out.join(F.broadcast(allowed), c, "left_semi")
-    return out.select(ID, "report_ts", LABEL)
+    top = prof.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top_k).select("feature", "value")
+    allowed: dict[str, list[str]] = {c: [] for c in MAJORITY_COLUMNS}
+    for r in top.collect():
+        allowed[r["feature"]].append(r["value"])
+    return filter_segment(tel, allowed).select(ID, "report_ts", LABEL)
 
 
 MAJORITY_SEGMENT_SQL = """
