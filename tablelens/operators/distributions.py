@@ -10,10 +10,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.operators.profile import long_values
+from tablelens.operators.rows import with_group_index
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -141,10 +142,11 @@ def value_counts(df: DataFrame, cols: Sequence[str], dropna: bool = True) -> Dat
 def category_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(feature, value, code, n)``: zero-based position among sorted distinct values; NULL is -1.
 
-    Sorting is by code point (``"10"`` before ``"2"``). The window runs over distinct values
-    per column, after aggregation.
+    Sorting is by code point (``"10"`` before ``"2"``). Positions come from a range-partitioned
+    index over the distinct values, so a column with very many levels is spread over tasks.
     """
     counts = value_counts(df, cols, dropna=False)
-    w = Window.partitionBy("feature", F.col("value").isNull()).orderBy("value")
-    code = F.when(F.col("value").isNull(), F.lit(-1)).otherwise(F.dense_rank().over(w) - 1)
-    return counts.select("feature", "value", code.cast("int").alias("code"), "n")
+    seen = with_group_index(counts.filter(F.col("value").isNotNull()), ["feature"], ["value"], "_i")
+    coded = seen.select("feature", "value", F.col("_i").cast("int").alias("code"), "n")
+    missing = counts.filter(F.col("value").isNull()).select("feature", "value", F.lit(-1).alias("code"), "n")
+    return coded.unionByName(missing)

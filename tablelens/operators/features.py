@@ -12,10 +12,11 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators.profile import profile_values
+from tablelens.operators.rows import with_group_index
 
 MISSING_LEVEL = "-1"
 FEATURES = "features"
@@ -47,8 +48,9 @@ def frequency_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     spark = df.sparkSession
     prof = profile_values(df, cols)
     seen = prof.filter(F.col("value").isNotNull())
-    w = Window.partitionBy("feature").orderBy(F.col("n").desc(), F.col("value").asc())
-    ranked = seen.select("feature", "value", (F.row_number().over(w) - 1).cast("double").alias("index"), "n")
+    ranked = with_group_index(seen, ["feature"], [F.col("n").desc(), F.col("value").asc()], "_i").select(
+        "feature", "value", F.col("_i").cast("double").alias("index"), "n"
+    )
     levels = seen.groupBy("feature").agg(F.count(F.lit(1)).cast("double").alias("levels"))
     nulls = prof.filter(F.col("value").isNull()).select("feature", F.col("n").alias("nulls"))
     every = spark.createDataFrame([(c,) for c in cols], "feature string")

@@ -53,6 +53,19 @@ def nodes_with_degree(edges: DataFrame) -> DataFrame:
     return adj.groupBy("node").agg(F.count_distinct("nbr").alias("degree"))
 
 
+def _salted_adjacency(adj: DataFrame, n: int, n_adj: int) -> tuple[DataFrame, list[str]]:
+    """Adjacency hash-partitioned by ``(node, _salt)``, with hot nodes' edges spread over ``n`` salts.
+
+    A node is hot when it holds more than a quarter of one partition's fair share of edges;
+    fewer than ``4 n`` nodes can qualify, so the hot list has a proven bound.
+    """
+    threshold = max(1, n_adj // (4 * n))
+    hot = [r.node for r in adj.groupBy("node").count().filter(F.col("count") > threshold).select("node").collect()]
+    salt = F.pmod(F.xxhash64("nbr"), F.lit(n)) if n > 1 else F.lit(0)
+    salted = adj.withColumn("_salt", F.when(F.col("node").isin(hot), salt).otherwise(F.lit(0)) if hot else F.lit(0))
+    return salted.repartition(n, "node", "_salt").checkpoint(eager=True), (hot if n > 1 else [])
+
+
 def shortest_paths(edges: DataFrame, origins: DataFrame, max_rounds: int | None = None,
                    partitions: int | None = None, checkpoint_every: int = 4) -> DataFrame:
     """``(origin, node, distance)`` for every node reachable from each origin (0 at the origin).
@@ -75,7 +88,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, max_rounds: int | None
         biggest = max(n_origins * n_nodes, n_adj)
         partitions = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), biggest // ROWS_PER_PARTITION))
     n = partitions
-    adj = adjacency(edges).repartition(n, "node").checkpoint(eager=True)
+    adj, hot = _salted_adjacency(adjacency(edges), n, n_adj)
     if max_rounds is None:
         max_rounds = n_nodes + 1
     state = (
@@ -87,8 +100,14 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, max_rounds: int | None
     )
     for r in range(1, max_rounds + 1):
         frontier = state.filter("fresh")
+        if hot:
+            # a hot node's adjacency is split over n salts; its frontier rows go to every salt
+            salts = F.when(F.col("node").isin(hot), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
+            frontier = frontier.withColumn("_salt", F.explode(salts))
+        else:
+            frontier = frontier.withColumn("_salt", F.lit(0))
         cand = (
-            frontier.join(adj, "node")
+            frontier.join(adj, ["node", "_salt"])
             .select("origin", F.col("nbr").alias("node"), (F.col("d") + F.col("w")).alias("c"))
             .groupBy("origin", "node")
             .agg(F.min("c").alias("c"))

@@ -89,3 +89,35 @@ def zip_rows(left: DataFrame, right: DataFrame, left_order: Sequence[Column | st
     a = with_row_index(left, left_order, "_zip")
     b = with_row_index(right, right_order, "_zip")
     return a.join(b, "_zip", "inner").drop("_zip")
+
+
+def with_group_index(
+    df: DataFrame, group: Sequence[str], order_by: Sequence[Column | str], name: str = "group_index",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add a gap-free zero-based ``name`` within each group of ``group`` (non-NULL keys), in order.
+
+    Like :func:`with_row_index`, but the range partitioning runs on the group keys followed by
+    the order key, so one large group is spread over many tasks; the offsets are kept per
+    partition and group (a table of about groups plus partitions rows).
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    g = list(group)
+    order = _cols(order_by)
+    tagged = (
+        df.repartitionByRange(n, *[F.col(c) for c in g], *order)
+        .sortWithinPartitions(*[F.col(c) for c in g], *order)
+        .withColumn("_rid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    pid = F.shiftright(F.col("_rid"), _LOCAL_BITS)
+    firsts = tagged.groupBy(pid.alias("_pid"), *g).agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = firsts.select("_pid", *[F.col(c).alias(f"_g_{c}") for c in g], "_first",
+                            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    cond = [pid == F.col("_pid")] + [F.col(c) == F.col(f"_g_{c}") for c in g]
+    out = tagged.join(offsets, cond, "inner")
+    idx = (F.col("_off") + F.col("_rid") - F.col("_first")).cast("long")
+    return out.withColumn(name, idx).drop("_rid", "_pid", "_first", "_off", *[f"_g_{c}" for c in g])

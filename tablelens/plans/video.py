@@ -243,7 +243,7 @@ def _frame_classes(spark: SparkSession, folder: str, ids: list[int]) -> DataFram
     """Per frame with a confident box: the sorted distinct known classes seen in it."""
     boxes = confident(spark, folder)
     return boxes.groupBy(*B.FRAME_KEY).agg(
-        F.array_sort(F.array_distinct(F.collect_list(F.when(F.col("class_id").isin(ids), F.col("class_id"))))).alias("cs")
+        F.array_sort(F.collect_set(F.when(F.col("class_id").isin(ids), F.col("class_id")))).alias("cs")
     )
 
 
