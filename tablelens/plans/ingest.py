@@ -115,3 +115,25 @@ def manifest_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MANIFEST_ROUND_TRIP_SQL = "SELECT list_name, position, feature FROM feature_manifest"
+
+
+def late_report_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC report day: distinct reports, those that arrived more than a day late, and their share.
+
+    Shows how much of each day's data is still arriving after the day is over.
+    """
+    tel = read_table(spark, folder, "telemetry").dropDuplicates([ID, "report_ts"])
+    late = (F.unix_micros("received_at") - F.unix_micros("report_ts")) > F.lit(LATE_MICROS)
+    per_day = tel.groupBy(utc_date("report_ts").alias("report_date")).agg(
+        F.count(F.lit(1)).alias("n_reports"), F.count_if(late).alias("n_late")
+    )
+    return per_day.withColumn("late_share", F.col("n_late") / F.col("n_reports"))
+
+
+LATE_REPORT_SHARE_SQL = """
+SELECT CAST(timezone('UTC', report_ts) AS DATE) AS report_date, count(*) AS n_reports,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(report_ts) > 86400000000) AS n_late,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(report_ts) > 86400000000) / count(*) AS late_share
+FROM (SELECT DISTINCT machine_identifier, report_ts, received_at FROM telemetry)
+GROUP BY 1
+"""

@@ -234,3 +234,18 @@ SELECT feature, value,
        n
 FROM c
 """
+
+
+def churn_rate_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city code: distinct members, churned members and the churn rate (the churn report's bars)."""
+    m = members(spark, folder).dropDuplicates([KEY])
+    per_city = m.groupBy("city").agg(
+        F.count(F.lit(1)).alias("n_members"), F.sum(F.col("is_churn")).cast("long").alias("n_churned")
+    )
+    return per_city.withColumn("churn_rate", F.col("n_churned") / F.col("n_members"))
+
+
+CHURN_RATE_BY_CITY_SQL = """
+SELECT city, count(*) AS n_members, sum(is_churn)::BIGINT AS n_churned, sum(is_churn) / count(*) AS churn_rate
+FROM (SELECT DISTINCT * FROM members) GROUP BY city
+"""
