@@ -3,8 +3,8 @@
 Shortest paths run Bellman-Ford rounds as joins: the frontier (rows whose distance improved in
 the last round) is joined to the adjacency table, the candidates are reduced to the minimum per
 ``(origin, node)``, and only rows that beat the current distance go on to the next round. Each
-round's state is checkpointed to the session's checkpoint folder so lineage stays one round
-deep and a lost executor only repeats the current round. Many origins share one loop.
+few rounds the state is checkpointed to the session's checkpoint folder, so lineage stays a few
+rounds deep and a lost executor only repeats those rounds. Many origins share one loop.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.session import checkpoint_root
+from tablelens.session import checkpoint_root, materialize
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_PARTITION = 2_000_000
+ROWS_PER_PARTITION = 50_000
 
 
 def undirected_edges(df: DataFrame, src: str, dst: str, weight: str, order: list[str]) -> DataFrame:
@@ -63,11 +63,11 @@ def _salted_adjacency(adj: DataFrame, n: int, n_adj: int) -> tuple[DataFrame, li
     hot = [r.node for r in adj.groupBy("node").count().filter(F.col("count") > threshold).select("node").collect()]
     salt = F.pmod(F.xxhash64("nbr"), F.lit(n)) if n > 1 else F.lit(0)
     salted = adj.withColumn("_salt", F.when(F.col("node").isin(hot), salt).otherwise(F.lit(0)) if hot else F.lit(0))
-    return salted.repartition(n, "node", "_salt").checkpoint(eager=True), (hot if n > 1 else [])
+    return materialize(salted.repartition(n, "node", "_salt")), (hot if n > 1 else [])
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame, max_rounds: int | None = None,
-                   partitions: int | None = None, checkpoint_every: int = 4) -> DataFrame:
+                   partitions: int | None = None, checkpoint_every: int = 3) -> DataFrame:
     """``(origin, node, distance)`` for every node reachable from each origin (0 at the origin).
 
     ``origins`` has one column ``origin``. Weights must be non-negative. Each round is one
@@ -91,12 +91,23 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, max_rounds: int | None
     adj, hot = _salted_adjacency(adjacency(edges), n, n_adj)
     if max_rounds is None:
         max_rounds = n_nodes + 1
-    state = (
+    # the loop's own shuffles use the same partition count as its state, so joins line up
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",)}
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        return _relax(spark, adj, hot, origins, n, max_rounds, checkpoint_every)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+
+
+def _relax(spark, adj: DataFrame, hot: list[str], origins: DataFrame, n: int, max_rounds: int,
+           checkpoint_every: int) -> DataFrame:
+    state = materialize(
         origins.select(F.col("origin"), F.col("origin").alias("node"), F.lit(0).cast("long").alias("d"),
                        F.lit(True).alias("fresh"))
         .distinct()
         .repartition(n, "origin", "node")
-        .checkpoint(eager=True)
     )
     for r in range(1, max_rounds + 1):
         frontier = state.filter("fresh")
@@ -113,12 +124,15 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, max_rounds: int | None
             .agg(F.min("c").alias("c"))
         )
         old = state.select("origin", "node", "d")
+        # hash the (smaller) candidates and stream the state: no per-round sort of the whole state
         merged = old.join(cand, ["origin", "node"], "full_outer")
         fresh = F.col("c").isNotNull() & (F.col("d").isNull() | (F.col("c") < F.col("d")))
         nxt = merged.select(
             "origin", "node", F.when(fresh, F.col("c")).otherwise(F.col("d")).alias("d"), fresh.alias("fresh")
         )
-        nxt = nxt.checkpoint(eager=True) if r % checkpoint_every == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
+        # the state enters each round twice (frontier and merge), so the plan doubles per round
+        # until the next checkpoint; checkpointing every few rounds keeps it small
+        nxt = materialize(nxt) if r % checkpoint_every == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
         changed = nxt.filter("fresh").count()
         log.info("relaxation round %d: %d distances improved", r, changed)
         state.unpersist()

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.session import checkpoint_root
+from tablelens.session import checkpoint_root, materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -39,11 +39,8 @@ def with_row_index(
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _cols(order_by)
-    tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    tagged = materialize(
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_rid", F.monotonically_increasing_id())
     )
     pid = F.shiftright(F.col("_rid"), _LOCAL_BITS)
     local = F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
@@ -106,11 +103,10 @@ def with_group_index(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     g = list(group)
     order = _cols(order_by)
-    tagged = (
+    tagged = materialize(
         df.repartitionByRange(n, *[F.col(c) for c in g], *order)
         .sortWithinPartitions(*[F.col(c) for c in g], *order)
         .withColumn("_rid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     pid = F.shiftright(F.col("_rid"), _LOCAL_BITS)
     firsts = tagged.groupBy(pid.alias("_pid"), *g).agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))

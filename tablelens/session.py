@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
@@ -67,3 +68,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return it with its lineage cut.
+
+    The input is cached first: a reliable checkpoint otherwise computes its input twice, once
+    to run the job and once more to write the files.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
