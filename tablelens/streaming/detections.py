@@ -1,8 +1,8 @@
 """Streaming detection: candidate boxes arrive in ``emitted_at`` order; frames and classes are static.
 
-Each micro-batch appends its boxes to a raw log (one folder per batch id), then recomputes the
-final detections and class counts of every frame it touched from all logged boxes of those
-frames up to this batch. A late box thus re-runs suppression for its frame exactly as if it had
+Each micro-batch appends its boxes to a raw log (one folder per batch id, partitioned by video),
+then recomputes the final detections and class counts of every frame it touched from all logged
+boxes of those frames up to this batch; only the touched videos' log folders are read. A late box thus re-runs suppression for its frame exactly as if it had
 arrived on time, and a frame's newest recomputation supersedes the older ones. Every write
 overwrites its batch folder, so replaying a batch after a restart changes nothing.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tablelens.operators import boxes as B
-from tablelens.streaming.sinks import BATCH, read_batches, write_batch
+from tablelens.streaming.sinks import BATCH, batch_path, read_batches, write_batch
 
 DETECTION_SCHEMA = T.StructType(
     [
@@ -72,10 +72,15 @@ def final_detections(boxes: DataFrame, geometry: DataFrame, names: DataFrame, co
 def _batch_processor(root: str, geometry: DataFrame, names: DataFrame):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch.select(*DETECTION_SCHEMA.fieldNames()), f"{root}/raw", batch_id)
+        # the raw log is partitioned by video; only the batch's video ids (one micro-batch's worth)
+        # reach the driver, to prune the log to the touched videos when recomputing their frames
+        raw = batch.select(*DETECTION_SCHEMA.fieldNames()).repartition("video_id")
+        raw.write.mode("overwrite").partitionBy("video_id").parquet(batch_path(f"{root}/raw", batch_id))
         write_batch(batch.select("video_id", "frame_no").distinct(), f"{root}/touched", batch_id)
-        touched = spark.read.schema(FRAME_KEY_SCHEMA).parquet(f"{root}/touched/{BATCH}={batch_id}")
+        touched = spark.read.schema(FRAME_KEY_SCHEMA).parquet(batch_path(f"{root}/touched", batch_id))
+        videos = [r.video_id for r in touched.select("video_id").distinct().collect()]
         logged = read_batches(spark, f"{root}/raw", DETECTION_SCHEMA, upto=batch_id).drop(BATCH)
+        logged = logged.filter(F.col("video_id").isin(videos))
         frame_boxes = logged.join(touched, ["video_id", "frame_no"], "left_semi")
         final = final_detections(frame_boxes, geometry, names)
         write_batch(final, f"{root}/final", batch_id)
