@@ -312,6 +312,19 @@ def column_roles(spark: SparkSession, folder: str) -> DataFrame:
                          role.alias("role"))
 
 
+COLUMN_ROLES_SQL = """
+WITH d AS (SELECT (row_number() OVER () - 1)::INTEGER AS position, column_name AS feature, column_type
+           FROM (DESCRIBE telemetry)),
+s AS (SELECT DISTINCT lower(trim(feature)) AS name FROM feature_manifest WHERE list_name = 'string_features')
+SELECT position, feature,
+       CASE WHEN column_type LIKE 'TIMESTAMP%' THEN 'timestamp' ELSE 'string' END AS data_type,
+       CASE WHEN feature = 'machine_identifier' THEN 'id' WHEN feature = 'has_detections' THEN 'label'
+            WHEN column_type LIKE 'TIMESTAMP%' THEN 'time' WHEN s.name IS NOT NULL THEN 'categorical'
+            ELSE 'numeric' END AS role
+FROM d LEFT JOIN s ON lower(d.feature) = s.name
+"""
+
+
 def select_manifest_features(spark: SparkSession, folder: str) -> DataFrame:
     """The model columns: no-missing candidates minus dominant and high-cardinality lists.
 

@@ -262,3 +262,68 @@ def test_read_workbooks(spark):
     assert cells.count() == 8
     recs = {(os.path.basename(r.path), r.row_no, r.column): r.value for r in sheet_records(cells).collect()}
     assert recs[("a.xlsx", 2, "Category")] == "UI" and recs[("b.xlsx", 2, "1.2.13")] == "17"
+
+
+def _manifest_list(spark, folder, name, columns):
+    by_lower = {c.lower(): c for c in columns}
+    rows = telemetry.manifest(spark, folder).filter(F.col("list_name") == name).orderBy("position").collect()
+    out = []
+    for r in rows:
+        c = by_lower.get(r.feature.strip().lower())
+        if c and c not in out:
+            out.append(c)
+    return out
+
+
+def test_select_manifest_features_by_hand(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    cols = telemetry.telemetry(spark, folder).columns
+    drop = set(_manifest_list(spark, folder, "dominant", cols)) | set(_manifest_list(spark, folder, "high_cardinality", cols))
+    middle = [c for c in _manifest_list(spark, folder, "no_missing", cols) if c not in drop and c not in (ID, "has_detections")]
+    got = [r.feature for r in telemetry.select_manifest_features(spark, folder).orderBy("position").collect()]
+    assert got == [ID, *middle, "has_detections"]
+
+
+def test_detection_rate_by_value_by_hand(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    tel = telemetry.telemetry(spark, folder)
+    cols = _manifest_list(spark, folder, "model_inputs", tel.columns)
+    pdf = tel.filter(F.col("has_detections").isin("0", "1")).select("has_detections", *cols).toPandas()
+    got = {(r.feature, r.value): (r.n, r.detection_rate) for r in telemetry.detection_rate_by_value(spark, folder).collect()}
+    expected = {}
+    y = pdf["has_detections"].astype(float)
+    for c in cols:
+        keys = pdf[c].where(pdf[c].notna(), None)
+        for v in set(keys):
+            mask = keys.isna() if v is None else (keys == v)
+            expected[(c, v)] = (int(mask.sum()), float(y[mask].mean()))
+    assert got.keys() == expected.keys()
+    for k, (n, rate) in expected.items():
+        assert got[k][0] == n and math.isclose(got[k][1], rate)
+
+
+def test_confirm_boxes_keeps_agreeing_class(spark):
+    # a made-up 4 x 4 frame: left half blue, right half red (BGR bytes)
+    px = bytes(([255, 0, 0] * 2 + [0, 0, 255] * 2) * 4)
+    frames = spark.createDataFrame([(1, 0, 4, 4, px)], "video_id long, frame_no long, height int, width int, pixels binary")
+    boxes = spark.createDataFrame(
+        [(10, 1, 0, 0, 0, 2, 4, 0.9, 0), (11, 1, 0, 2, 0, 4, 4, 0.9, 0), (12, 1, 0, 2, 0, 4, 4, 0.8, 2),
+         (13, 1, 0, 3, 3, 3, 3, 0.8, 2)],
+        "box_id long, video_id long, frame_no long, x1 int, y1 int, x2 int, y2 int, conf double, class_id int",
+    )
+
+    def load():
+        return lambda crops: [int(np.argmax(c.reshape(-1, 3).mean(axis=0))) for c in crops]
+
+    preds = X.classify_crops(boxes, frames, load)
+    kept = sorted(r.box_id for r in X.confirm_boxes(boxes, preds).collect())
+    assert kept == [10, 12]  # box 11 is red but labelled 0; box 13 is empty and gets no prediction
+
+
+def test_boosted_metric_laws(spark, sf0001):
+    m = {r.metric: r.value for r in modelling.train_boosted(spark, sf0001).collect()}
+    assert math.isclose(m["test_error"], 1 - m["accuracy"])
+    assert math.isclose(m["weighted_recall"], m["accuracy"])
+    test = modelling.training_rows(spark, sf0001).filter("side = 'test'")
+    majority = test.groupBy("label").count().agg(F.max("count")).first()[0] / test.count()
+    assert m["accuracy"] >= majority - 0.01
