@@ -114,7 +114,7 @@ def kde(df: DataFrame, col: str, points: int = 200, by: Sequence[str] = ()) -> D
         *g, "v", "c", "n", "h", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
     )
     x = F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / F.lit(points - 1)
-    z = (x - F.col("v")) / F.col("h")
+    z = F.try_divide(x - F.col("v"), F.col("h"))  # NULL density for a constant column (h = 0)
     terms = grid.select(*g, "point", x.alias("x"), "n", "h", (F.col("c") * F.exp(-0.5 * z * z)).alias("k"))
     sums = terms.groupBy(*g, "point", "x", "n", "h").agg(F.sum("k").alias("k"))
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))

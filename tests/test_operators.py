@@ -222,3 +222,9 @@ def test_zip_rows_pairs_by_position(spark):
     right = spark.createDataFrame([(30.0,), (10.0,), (20.0,)], "score double")
     got = R.zip_rows(left, right, ["k"], ["score"]).collect()
     assert sorted((r.k, r.v, r.score) for r in got) == [(1, "a", 10.0), (2, "b", 20.0), (3, "c", 30.0)]
+
+
+def test_kde_constant_column_does_not_raise(spark):
+    df = spark.createDataFrame([(5,), (5,), (5,)], "v int")
+    rows = D.kde(df, "v", points=10).collect()
+    assert len(rows) == 10 and all(r.density is None for r in rows)
