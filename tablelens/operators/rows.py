@@ -61,10 +61,9 @@ def head(df: DataFrame, n: int, order_by: Sequence[Column | str], position: str
 def tail(df: DataFrame, n: int, order_by: Sequence[str], position: str = "position") -> DataFrame:
     """Last ``n`` rows in ascending ``order_by`` order; ``position`` counts from the start of the whole order."""
     rev = [_reverse(c) for c in order_by]
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    total = df.count()  # one scalar; the positions count from the start of the whole order
     last = df.orderBy(*rev).limit(n).withColumn("_back", F.row_number().over(Window.orderBy(*rev)))
-    joined = last.join(F.broadcast(total), how="left")
-    return joined.withColumn(position, (F.col("_total") - F.col("_back")).cast("long")).drop("_back", "_total")
+    return last.withColumn(position, (F.lit(total) - F.col("_back")).cast("long")).drop("_back")
 
 
 def value_at(df: DataFrame, index: int, order_by: Sequence[Column | str]) -> DataFrame:
