@@ -34,3 +34,19 @@ def add_aligned(left: DataFrame, right: DataFrame, key: str, left_col: str, righ
         F.col("_rv").alias(right_col),
         (F.col("_lv") + F.col("_rv")).alias("total"),
     )
+
+
+def merge(left: DataFrame, right: DataFrame, on: list[str], how: str = "left") -> DataFrame:
+    """Equi-join on the named keys where NULL keys match each other, keeping one copy of each key.
+
+    ``how`` is any Spark join type; for ``full_outer`` the key comes from whichever side has it.
+    """
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in on], *[c for c in right.columns if c not in on])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in on]
+    j = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti"):
+        return j
+    keys = [F.coalesce(left[k], F.col(f"_r_{k}")).alias(k) if how in ("full_outer", "outer", "full", "right")
+            else left[k].alias(k) for k in on]
+    rest = [c for c in left.columns if c not in on] + [c for c in right.columns if c not in on]
+    return j.select(*keys, *rest)

@@ -228,3 +228,14 @@ def test_kde_constant_column_does_not_raise(spark):
     df = spark.createDataFrame([(5,), (5,), (5,)], "v int")
     rows = D.kde(df, "v", points=10).collect()
     assert len(rows) == 10 and all(r.density is None for r in rows)
+
+
+def test_merge_matches_missing_keys(spark):
+    from tablelens.operators.joins import merge
+
+    left = spark.createDataFrame([("a", 1), (None, 2), ("c", 3)], "k string, x int")
+    right = spark.createDataFrame([("a", 10), (None, 20), ("d", 40)], "k string, y int")
+    got = sorted(((r.k or ""), r.x, r.y) for r in merge(left, right, ["k"], "left").collect())
+    assert got == [("", 2, 20), ("a", 1, 10), ("c", 3, None)]
+    full = sorted(((r.k or ""), r.x, r.y) for r in merge(left, right, ["k"], "full_outer").collect())
+    assert full == [("", 2, 20), ("a", 1, 10), ("c", 3, None), ("d", None, 40)]
