@@ -81,9 +81,9 @@ def hub_distance_matrix(spark: SparkSession, folder: str, hubs: tuple[str, ...]
 def pair_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Shortest distance for every unordered pair of nodes (``start < end``), NULL when unreachable.
 
-    The output has n(n-1)/2 rows by definition. Distances come from one relaxation loop with
-    every node as an origin; the pairs are generated per node by ``explode`` over the node
-    index, so no task enumerates pairs of a group and no cross join is planned.
+    The output has n(n-1)/2 rows by definition. Distances come from one relaxation loop over
+    unordered pairs (each pair kept once); the pairs are generated per node by ``explode`` over
+    the node index, so no task enumerates pairs of a group and no cross join is planned.
     """
     e = edges(spark, folder)
     nodes = G.nodes_with_degree(e).select("node")
@@ -94,6 +94,5 @@ def pair_distances(spark: SparkSession, folder: str) -> DataFrame:
     )
     pairs = pairs.filter((F.col("j") < n) & (F.col("j") > F.col("i")))
     named = pairs.join(indexed.select(F.col("i").alias("j"), F.col("node").alias("end")), "j").drop("i", "j")
-    dist = G.shortest_paths(e, nodes.select(F.col("node").alias("origin")))
-    found = dist.select(F.col("origin").alias("start"), F.col("node").alias("end"), "distance")
+    found = G.pair_shortest_paths(e).select(F.col("a").alias("start"), F.col("b").alias("end"), "distance")
     return named.join(found, ["start", "end"], "left").select("start", "end", "distance")

@@ -127,3 +127,16 @@ def test_hot_hub_is_salted_and_exact(spark):
     for o in ("c2", "l03"):
         ref = _dijkstra(rows, o)
         assert {r.node: r.distance for r in got if r.origin == o} == ref
+
+
+def test_pair_loop_matches_ordered_loop(spark):
+    e = _example_edges(spark)
+    pairs = {(r.a, r.b): r.distance for r in G.pair_shortest_paths(e).collect()}
+    assert len(pairs) == 91 and sum(pairs.values()) == 783 and max(pairs.values()) == 17
+    star = [("h", f"l{i:02d}", 1 + i % 5) for i in range(40)] + [("c0", "l07", 2), ("c0", "c1", 3), ("c1", "c2", 1)]
+    e2 = spark.createDataFrame([(min(a, b), max(a, b), w) for a, b, w in star], "a string, b string, weight int")
+    got = {(r.a, r.b): r.distance for r in G.pair_shortest_paths(e2, partitions=4).collect()}
+    for o in ("c2", "l03", "h"):
+        for node, d in _dijkstra(star, o).items():
+            if node != o:
+                assert got[(min(o, node), max(o, node))] == d
