@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.llm.columns import computed_once
+
 #: Runs of ASCII characters that are no letter or digit part words; everything else is in a word.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -145,16 +147,16 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for r in own]).alias("rules")) for k, own in rules.items()])
     gate = "(?i)licen[cs]e|" + "|".join(sorted({s[1].split()[-1] for s in SENTENCES} | {"spdx", "creative", "cc0", "bsd", "wtfpl"}))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
-                       F.when(text.rlike(gate), F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), GAP, " ")).alias("words"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), computed_once(F.regexp_count(text, F.lit(WORD)).cast("long")).alias("n_words"),
+                       computed_once(F.when(text.rlike(gate), F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), GAP, " "))).alias("words"))
     words, phrases = F.col("words"), _bounded("|".join(BASE_PHRASES.values()))
     none = F.array().cast("array<string>")
-    rows = rows.select("*", F.lower("words").alias("lowered"), F.split(words, phrases, -1).alias("parts"),
+    rows = rows.select("*", computed_once(F.lower("words")).alias("lowered"), computed_once(F.split(words, phrases, -1)).alias("parts"),
                        F.regexp_extract_all(words, F.lit(phrases), F.lit(0)).alias("places"),
                        F.array_compact(F.array(*[F.when(words.rlike(_bounded(p)), F.lit(k)) for k, p in BASE_PHRASES.items()])).alias("base"))
     tried = F.filter(table, lambda k: F.contains(F.col("lowered"), k["keyword"]))
     hits = F.flatten(F.transform(tried, lambda k: F.flatten(F.transform(k["rules"], lambda r: _places(words, r)))))
-    rows = rows.withColumn("found", F.when(words.isNotNull(), _surviving(hits)))
+    rows = rows.withColumn("found", computed_once(F.when(words.isNotNull(), _surviving(hits))))
     some, base = F.coalesce(F.size("places"), F.lit(0)) > 0, F.coalesce("base", none)
     after_last = _words_in(F.element_at("parts", -1)) + F.size(F.split(F.element_at("places", -1), " "))
     return rows.select(

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.llm.columns import computed_once
+
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW = 8
 
@@ -47,22 +49,23 @@ def _repeated_words(docs: DataFrame) -> DataFrame:
     of its own, so that no step is computed again for each element of the next.
     """
     runs = F.transform(F.sequence(F.lit(1), F.size("words") - WINDOW + 1), lambda i: F.xxhash64(F.slice("words", i, WINDOW)))
-    docs = docs.withColumn("runs", F.when(F.size("words") > WINDOW, runs))
+    docs = docs.withColumn("runs", computed_once(F.when(F.size("words") > WINDOW, runs)))
     placed = F.sort_array(F.transform("runs", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    docs = docs.withColumn("placed", F.when(F.size(F.array_distinct("runs")) < F.size("runs"), placed))
+    docs = docs.withColumn("placed", computed_once(F.when(F.size(F.array_distinct("runs")) < F.size("runs"), placed)))
     again = F.filter("placed", lambda x, i: (x["h"] == F.get("placed", i + 1)["h"]) | (x["h"] == F.get("placed", i - 1)["h"]))
-    docs = docs.withColumn("starts", F.sort_array(F.transform(again, lambda x: x["i"])))
+    docs = docs.withColumn("starts", computed_once(F.sort_array(F.transform(again, lambda x: x["i"]))))
     covered = F.transform("starts", lambda s, i: F.least(F.lit(WINDOW), F.coalesce(F.get("starts", i + 1) - s, F.lit(WINDOW))))
-    return docs.withColumn("n_repeat_words", F.coalesce(F.aggregate(covered, F.lit(0), lambda a, x: a + x), F.lit(0)).cast("long"))
+    n = F.coalesce(F.aggregate(covered, F.lit(0), lambda a, x: a + x), F.lit(0)).cast("long")
+    return docs.withColumn("n_repeat_words", computed_once(n))
 
 
 def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id and every measure that a threshold may name, for every row of ``docs``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"),
-                       F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-                       F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD)).alias("lines"))
-    stop = F.size(F.filter("words", lambda w: w.isin(STOP_WORDS)))
+    rows = docs.select(F.col(id_col).alias("doc_id"), computed_once(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).alias("words"),
+                       computed_once(F.regexp_count(text, F.lit("[#*$%&|<>]"))).cast("long").alias("n_symbols"),
+                       computed_once(F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD))).alias("lines"))
+    stop = computed_once(F.size(F.filter("words", lambda w: w.isin(STOP_WORDS))))
     rows = _repeated_words(rows.withColumn("n_words", F.size("words").cast("long")))
     per_word = lambda c: c / F.greatest("n_words", F.lit(1))
     rows = rows.select("doc_id", "n_words", F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
