@@ -17,7 +17,7 @@ import numpy as np
 from tablelens.llm.shingles import IS_SPACE, RUN_BYTES, SpanHasher, distinct
 
 #: Pieces remembered by one Python worker (about 100 bytes each); beyond it, memory starts afresh.
-REMEMBERED_PIECES = 2_000_000
+REMEMBERED_PIECES = 1_000_000
 
 _LETTER, _MARK, _PAIR_LEAD = (np.zeros(256, dtype=bool) for _ in range(3))
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
