@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits, optional point and fraction (or a bare fraction).
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def normalize_code(c: Column | str) -> Column:
@@ -21,7 +21,3 @@ def to_number(c: Column | str) -> Column:
     """
     t = F.trim(F.col(c) if isinstance(c, str) else c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-
-
-def as_text(c: Column | str) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).cast("string")

@@ -66,10 +66,10 @@ def distinct_frames(frames: DataFrame) -> DataFrame:
     return frames.dropDuplicates(list(FRAME_KEY))
 
 
-def letterbox_geometry(frames: DataFrame, size: int = 640, **options) -> DataFrame:
+def letterbox_geometry(frames: DataFrame, size: int = 640) -> DataFrame:
     """Per frame: ratio, resized shape, four pads and output shape of the letterboxed input."""
     f = distinct_frames(frames.select(*FRAME_KEY, "height", "width"))
-    cols = letterbox_columns(F.col("height"), F.col("width"), size, **options)
+    cols = letterbox_columns(F.col("height"), F.col("width"), size)
     return f.select(*FRAME_KEY, "height", "width", *[v.alias(k) for k, v in cols.items()])
 
 

@@ -19,8 +19,6 @@ from tablelens.session import checkpoint_root, materialize
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_PARTITION = 50_000
-
 
 def undirected_edges(df: DataFrame, src: str, dst: str, weight: str, order: list[str]) -> DataFrame:
     """``(a, b, weight, n_obs)``: one edge per unordered node pair, ``a < b`` in code-point order.
@@ -82,26 +80,14 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, max_rounds: int | None
     if not edges.filter(F.col("weight") < 0).isEmpty():
         raise ValueError("shortest paths need non-negative weights")
     n_nodes, n_adj = adjacency(edges).agg(F.count_distinct("node"), F.count(F.lit(1))).first()
-    n_origins = origins.select("origin").distinct().count()
-    if partitions is None:
-        # the state holds at most origins x nodes rows; size partitions to it, not to the cluster
-        biggest = max(n_origins * n_nodes, n_adj)
-        partitions = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), biggest // ROWS_PER_PARTITION))
-    n = partitions
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     adj, hot = _salted_adjacency(adjacency(edges), n, n_adj)
     if max_rounds is None:
         max_rounds = n_nodes + 1
-    # the loop's own shuffles use the same partition count as its state, so joins line up
-    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",)}
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
-    try:
-        return _relax(spark, adj, hot, origins, n, max_rounds, checkpoint_every)
-    finally:
-        for k, v in saved.items():
-            spark.conf.set(k, v)
+    return _relax(adj, hot, origins, n, max_rounds, checkpoint_every)
 
 
-def _relax(spark, adj: DataFrame, hot: list[str], origins: DataFrame, n: int, max_rounds: int,
+def _relax(adj: DataFrame, hot: list[str], origins: DataFrame, n: int, max_rounds: int,
            checkpoint_every: int) -> DataFrame:
     state = materialize(
         origins.select(F.col("origin"), F.col("origin").alias("node"), F.lit(0).cast("long").alias("d"),
@@ -140,64 +126,3 @@ def _relax(spark, adj: DataFrame, hot: list[str], origins: DataFrame, n: int, ma
         if changed == 0:
             return state.select("origin", "node", F.col("d").alias("distance"))
     raise RuntimeError(f"shortest paths did not settle within {max_rounds} rounds")
-
-
-def pair_shortest_paths(edges: DataFrame, max_rounds: int | None = None, partitions: int | None = None,
-                        checkpoint_every: int = 3) -> DataFrame:
-    """``(a, b, distance)`` for every unordered pair of connected nodes, ``a < b``.
-
-    Distances in an undirected graph are symmetric, so each pair is kept once: a pair whose
-    distance dropped is extended at both of its ends in the next round (``{a, x}`` through an
-    edge ``x - y`` gives ``{a, y}``, and through ``a - y`` gives ``{x, y}``). That halves the
-    state every round rewrites compared with one row per ordered pair. Same round structure,
-    salting and checkpoints as :func:`shortest_paths`.
-    """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    if not edges.filter(F.col("weight") < 0).isEmpty():
-        raise ValueError("shortest paths need non-negative weights")
-    n_nodes, n_adj = adjacency(edges).agg(F.count_distinct("node"), F.count(F.lit(1))).first()
-    if partitions is None:
-        biggest = max(n_nodes * (n_nodes - 1) // 2, n_adj)
-        partitions = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), biggest // ROWS_PER_PARTITION))
-    n = partitions
-    adj, hot = _salted_adjacency(adjacency(edges), n, n_adj)
-    if max_rounds is None:
-        max_rounds = n_nodes + 1
-    saved = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
-    try:
-        start = edges.select("a", "b", F.col("weight").cast("long").alias("d"), F.lit(True).alias("fresh"))
-        state = materialize(start.repartition(n, "a", "b"))
-        for r in range(1, max_rounds + 1):
-            fresh = state.filter("fresh")
-            ends = fresh.select(F.col("a").alias("o"), F.col("b").alias("node"), "d").unionByName(
-                fresh.select(F.col("b").alias("o"), F.col("a").alias("node"), "d")
-            )
-            if hot:
-                salts = F.when(F.col("node").isin(hot), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
-                ends = ends.withColumn("_salt", F.explode(salts))
-            else:
-                ends = ends.withColumn("_salt", F.lit(0))
-            cand = (
-                ends.join(adj, ["node", "_salt"])
-                .filter(F.col("nbr") != F.col("o"))
-                .select(F.least("o", "nbr").alias("a"), F.greatest("o", "nbr").alias("b"),
-                        (F.col("d") + F.col("w")).alias("c"))
-                .groupBy("a", "b")
-                .agg(F.min("c").alias("c"))
-            )
-            merged = state.select("a", "b", "d").join(cand, ["a", "b"], "full_outer")
-            better = F.col("c").isNotNull() & (F.col("d").isNull() | (F.col("c") < F.col("d")))
-            nxt = merged.select("a", "b", F.when(better, F.col("c")).otherwise(F.col("d")).alias("d"),
-                                better.alias("fresh"))
-            nxt = materialize(nxt) if r % checkpoint_every == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
-            changed = nxt.filter("fresh").count()
-            log.info("pair relaxation round %d: %d distances improved", r, changed)
-            state.unpersist()
-            state = nxt
-            if changed == 0:
-                return state.select("a", "b", F.col("d").alias("distance"))
-        raise RuntimeError(f"shortest paths did not settle within {max_rounds} rounds")
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", saved)

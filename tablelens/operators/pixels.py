@@ -62,14 +62,21 @@ def letterbox_tensor(img: np.ndarray, new_h: int, new_w: int, pad_top: int, pad_
     return np.ascontiguousarray(rgb.transpose(2, 0, 1)).astype(np.float32) / np.float32(255.0)
 
 
-def with_geometry(frames: DataFrame, size: int = 640, **options) -> DataFrame:
-    geo = letterbox_columns(F.col("height"), F.col("width"), size, **options)
+def with_geometry(frames: DataFrame, size: int = 640) -> DataFrame:
+    geo = letterbox_columns(F.col("height"), F.col("width"), size)
     keep = ["new_w", "new_h", "pad_left", "pad_top", "pad_right", "pad_bottom"]
     return frames.select("video_id", "frame_no", "height", "width", "pixels", *[geo[k].alias(k) for k in keep])
 
 
-def _tensors(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list]]:
+def in_pieces(batches: Iterator[pd.DataFrame], rows: int = 64) -> Iterator[pd.DataFrame]:
+    """The same rows a few at a time, so that what is made of their pixels stays small."""
     for pdf in batches:
+        for at in range(0, len(pdf), rows):
+            yield pdf.iloc[at:at + rows]
+
+
+def _tensors(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list]]:
+    for pdf in in_pieces(batches):
         out = []
         for r in pdf.itertuples(index=False):
             img = decode(r.pixels, int(r.height), int(r.width))
@@ -81,7 +88,7 @@ def _tensors(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, li
         yield pdf, out
 
 
-def prepare_frames(frames: DataFrame, size: int = 640, **options) -> DataFrame:
+def prepare_frames(frames: DataFrame, size: int = 640) -> DataFrame:
     """Detector input tensors: ``(video_id, frame_no, status, channels, height, width, tensor)``.
 
     ``tensor`` holds float32 values, channels first (RGB), little-endian. ``status`` is ``ok``,
@@ -101,7 +108,7 @@ def prepare_frames(frames: DataFrame, size: int = 640, **options) -> DataFrame:
             yield pd.DataFrame(rows, columns=["video_id", "frame_no", "status", "channels", "height", "width",
                                               "tensor"])
 
-    return with_geometry(frames, size, **options).mapInPandas(run, TENSOR_SCHEMA)
+    return with_geometry(frames, size).mapInPandas(run, TENSOR_SCHEMA)
 
 
 def tensor_summary(tensors: DataFrame) -> DataFrame:
@@ -124,8 +131,7 @@ def tensor_summary(tensors: DataFrame) -> DataFrame:
     return tensors.mapInPandas(run, schema)
 
 
-def score_frames(frames: DataFrame, load_detector: Callable[[], Callable], size: int = 640,
-                 **options) -> DataFrame:
+def score_frames(frames: DataFrame, load_detector: Callable[[], Callable], size: int = 640) -> DataFrame:
     """Candidate boxes from a caller-supplied detector run on every decodable frame.
 
     ``load_detector()`` returns a function from a list of ``3 x H x W`` tensors to a list of
@@ -146,7 +152,7 @@ def score_frames(frames: DataFrame, load_detector: Callable[[], Callable], size:
             yield pd.DataFrame(rows, columns=["video_id", "frame_no", "box_no", "x1", "y1", "x2", "y2", "conf",
                                               "class_id"])
 
-    raw = with_geometry(frames, size, **options).mapInPandas(run, BOX_SCHEMA)
+    raw = with_geometry(frames, size).mapInPandas(run, BOX_SCHEMA)
     return raw.select(
         F.xxhash64("video_id", "frame_no", "box_no").alias("box_id"), "video_id", "frame_no",
         "x1", "y1", "x2", "y2", "conf", "class_id",
@@ -165,7 +171,7 @@ def classify_crops(boxes: DataFrame, frames: DataFrame, load_classifier: Callabl
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         classifier = load_classifier()
-        for pdf in batches:
+        for pdf in in_pieces(batches):
             ids, crops = [], []
             for r in pdf.itertuples(index=False):
                 img = decode(r.pixels, int(r.height), int(r.width))

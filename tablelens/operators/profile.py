@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,13 +69,6 @@ def screen_features(
     )
 
 
-def dominant_columns(profile: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``(feature, top_share, dominant)``: the top value's share is strictly above ``threshold``."""
-    s = column_summary(profile)
-    share = F.try_divide(F.col("top_n").cast("double"), F.col("n_rows"))
-    return s.select("feature", share.alias("top_share"), (share > F.lit(threshold)).alias("dominant"))
-
-
 def value_shares(profile: DataFrame, group: Sequence[str] = ("feature",)) -> DataFrame:
     """Add ``share``: each count divided by the total of its group (its column, or label and column).
 
@@ -124,12 +117,9 @@ def approx_levels(df: DataFrame, cols: Sequence[str], lg_k: int = 14) -> DataFra
 
     One aggregation over the table with one sketch per column; sketches merge across tasks,
     so no value crosses the shuffle. Small columns are counted exactly: the sketch keeps its
-    items in a list or set until it fills.
+    items in a list or set until it fills. Sketches skip the empty string, so every value is
+    sketched with a character before it.
     """
-    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), lg_k)).alias(c) for c in cols]
+    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(c).cast("string")), lg_k)).alias(c) for c in cols]
     wide = df.agg(*aggs)
     return wide.unpivot([], list(cols), "feature", "approx_levels")
-
-
-def null_count_columns(df: DataFrame, cols: Sequence[str]) -> list[Column]:
-    return [F.count_if(F.col(c).isNull()).alias(c) for c in cols]

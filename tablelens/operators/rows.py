@@ -80,11 +80,13 @@ def between_keys(df: DataFrame, key: str, lo, hi) -> DataFrame:
 
 
 def zip_rows(left: DataFrame, right: DataFrame, left_order: Sequence[Column | str],
-             right_order: Sequence[Column | str]) -> DataFrame:
-    """Pair two equally long tables by position: row ``i`` of each order, joined on the index."""
-    a = with_row_index(left, left_order, "_zip")
-    b = with_row_index(right, right_order, "_zip")
-    return a.join(b, "_zip", "inner").drop("_zip")
+             right_order: Sequence[Column | str], position: str = "position") -> DataFrame:
+    """Pair two equally long tables by ``position``: row ``i`` of each order. Tables of different length are an error."""
+    a, b = with_row_index(left, left_order, position), with_row_index(right, right_order, position)
+    rows = a.count(), b.count()
+    if rows[0] != rows[1]:
+        raise ValueError(f"tables of {rows[0]} and {rows[1]} rows can't be paired by position")
+    return a.join(b, position)
 
 
 def with_group_index(

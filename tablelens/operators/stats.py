@@ -25,11 +25,12 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], method: str = "pearso
     complete = df.select(*cols).dropna(how="any")
     vec = VectorAssembler(inputCols=list(cols), outputCol="_v").transform(complete).select("_v")
     m = Correlation.corr(vec, "_v", method).first()[0].toArray()
+    spread = complete.agg(*[(F.min(c) < F.max(c)).alias(c) for c in cols]).first()
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             r = float(m[i][j])
-            rows.append((a, b, None if math.isnan(r) else r))
+            rows.append((a, b, None if math.isnan(r) or not (spread[a] and spread[b]) else r))
     return spark.createDataFrame(rows, "col_i string, col_j string, r double")
 
 

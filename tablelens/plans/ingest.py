@@ -39,7 +39,7 @@ TELEMETRY_SCHEMA = T.StructType(
     ]
 )
 
-HEX_ID = r"^[0-9a-fA-F]{32}$"
+HEX_ID = r"^[0-9a-fA-F]{32}\z"
 LATE_MICROS = MICROS_PER_DAY
 
 

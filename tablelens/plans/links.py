@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import graph as G
-from tablelens.operators.rows import with_row_index
+from tablelens.operators.components import connected_components
 from tablelens.sources.tables import read_table
 
 # The five shared hub nodes that join the clusters of the link graph.
@@ -52,6 +52,21 @@ GROUP BY node
 """
 
 
+def graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every node with the least node name of its connected part and that part's number of nodes."""
+    parts = connected_components(edges(spark, folder).select("a", "b"))
+    sizes = parts.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
+    return parts.join(sizes, "root").select("node", F.col("root").alias("component"), "size")
+
+
+GRAPH_COMPONENTS_SQL = f"""WITH RECURSIVE {_EDGES_SQL},
+both_ways AS (SELECT a, b FROM e UNION ALL SELECT b, a FROM e),
+reach(node, seen) AS (SELECT DISTINCT a, a FROM both_ways UNION SELECT r.node, w.b FROM reach r JOIN both_ways w ON w.a = r.seen),
+part AS (SELECT node, min(seen) AS component FROM reach GROUP BY node)
+SELECT node, component, count(*) OVER (PARTITION BY component) AS size FROM part
+"""
+
+
 def shortest_distance(spark: SparkSession, folder: str, source: str = "hub-north",
                       target: str = "p00-n000000") -> DataFrame:
     """Weighted shortest-path distance between two named nodes; NULL when there is no path."""
@@ -76,23 +91,3 @@ def hub_distance_matrix(spark: SparkSession, folder: str, hubs: tuple[str, ...]
     grid = nodes.select(F.explode(F.array(*[F.lit(h) for h in hubs])).alias("source"), "target")
     found = dist.select(F.col("origin").alias("source"), F.col("node").alias("target"), "distance")
     return grid.join(found, ["source", "target"], "left")
-
-
-def pair_distances(spark: SparkSession, folder: str) -> DataFrame:
-    """Shortest distance for every unordered pair of nodes (``start < end``), NULL when unreachable.
-
-    The output has n(n-1)/2 rows by definition. Distances come from one relaxation loop over
-    unordered pairs (each pair kept once); the pairs are generated per node by ``explode`` over
-    the node index, so no task enumerates pairs of a group and no cross join is planned.
-    """
-    e = edges(spark, folder)
-    nodes = G.nodes_with_degree(e).select("node")
-    indexed = with_row_index(nodes, ["node"], "i")
-    n = indexed.count()
-    pairs = indexed.select(
-        F.col("node").alias("start"), "i", F.explode(F.sequence(F.col("i") + 1, F.lit(n - 1))).alias("j")
-    )
-    pairs = pairs.filter((F.col("j") < n) & (F.col("j") > F.col("i")))
-    named = pairs.join(indexed.select(F.col("i").alias("j"), F.col("node").alias("end")), "j").drop("i", "j")
-    found = G.pair_shortest_paths(e).select(F.col("a").alias("start"), F.col("b").alias("end"), "distance")
-    return named.join(found, ["start", "end"], "left").select("start", "end", "distance")

@@ -26,6 +26,7 @@ from tablelens.plans.telemetry import ID, LABEL, NUMERIC_CENSUS, labelled, manif
 from tablelens.session import job_dir, path_exists, stable_dir
 from tablelens.sources.csv import write_csv
 from tablelens.sources.manifest import resolve_list
+from tablelens.sources.store import write_and_read
 from tablelens.sources.tables import fingerprint, read_table
 
 # Categorical columns whose frequency indexing is reported.
@@ -240,6 +241,17 @@ def score_export(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def prediction_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct unlabelled report with the saved boosted trees' class; writes ``(machine_identifier, prediction)`` CSV."""
+    model, _ = saved_model(spark, folder, "boosted")
+    reports = read_table(spark, folder, "unlabelled_devices").dropDuplicates([ID, "report_ts"])
+    found = model.transform(reports).select(ID, "report_ts", F.col("prediction").cast("int").alias("prediction"))
+    out = job_dir(spark, "prediction_export")
+    stored = write_and_read(found, f"{out}/predictions")
+    write_csv(stored.select(ID, "prediction"), f"{out}/export")
+    return stored
+
+
 # --------------------------------------------------------------------------- statistics
 
 

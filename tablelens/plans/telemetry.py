@@ -140,7 +140,9 @@ def label_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     prof = P.profile_values(tel.withColumnRenamed(LABEL, "label"), cols, by=["label"])
     report = P.value_shares(prof, group=("label", "feature")).select("label", "feature", "value", "n", "share")
     path = f"{job_dir(spark, 'label_profile_report')}/report"
-    return write_and_read(report, path, partition_by=["label", "feature"])
+    # A folder can't tell an empty label from a missing one, so its name is kept apart from the label.
+    named = report.withColumn("label_folder", F.coalesce(F.concat(F.lit("label-"), "label"), F.lit("none")))
+    return write_and_read(named, path, partition_by=["label_folder", "feature"], tiebreak=["value"]).drop("label_folder")
 
 
 LABEL_PROFILE_REPORT_SQL = """
@@ -153,6 +155,33 @@ SELECT label, feature, value, n, n / sum(n) OVER (PARTITION BY label, feature) A
 """
 
 
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each column's values in the unlabelled reports differ from those in the labelled ones."""
+    tables = {"old": telemetry(spark, folder), "new": read_table(spark, folder, "unlabelled_devices")}
+    cols = attribute_columns(tables["new"])
+    both = None
+    for name, table in tables.items():
+        own = P.value_shares(P.profile_values(table, cols)).select(
+            "feature", "value", *[(F.col("share") if k == name else F.lit(0.0)).alias(k) for k in tables])
+        both = own if both is None else both.unionByName(own)
+    values = both.groupBy("feature", "value").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    return values.groupBy("feature").agg((F.sum(F.abs(F.col("old") - F.col("new"))) / 2).alias("drift"),
+                                         F.sum(F.when(F.col("old") == 0, F.col("new")).otherwise(0.0)).alias("unseen_share"))
+
+
+FEATURE_DRIFT_SQL = """
+WITH old AS (SELECT feature, value, count(*) / (SELECT count(*) FROM telemetry) AS share FROM (
+  SELECT * FROM (SELECT * EXCLUDE (machine_identifier, report_ts, received_at, has_detections) FROM telemetry)
+  UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(*)))) GROUP BY ALL),
+new AS (SELECT feature, value, count(*) / (SELECT count(*) FROM unlabelled_devices) AS share FROM (
+  SELECT * FROM (SELECT * EXCLUDE (machine_identifier, report_ts, received_at) FROM unlabelled_devices)
+  UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(*)))) GROUP BY ALL)
+SELECT coalesce(old.feature, new.feature) AS feature, sum(abs(coalesce(old.share, 0) - coalesce(new.share, 0))) / 2 AS drift,
+       sum(CASE WHEN old.share IS NULL THEN new.share ELSE 0 END) AS unseen_share
+FROM old FULL JOIN new ON old.feature = new.feature AND old.value IS NOT DISTINCT FROM new.value GROUP BY ALL
+"""
+
+
 def approx_level_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Cheap distinct-level estimate of every column (HLL sketches), beside the exact count."""
     tel = telemetry(spark, folder)

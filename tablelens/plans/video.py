@@ -142,16 +142,15 @@ def label_detections(spark: SparkSession, folder: str) -> DataFrame:
 def detect_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Final source-pixel detections with labels for every video.
 
-    Writes the detections partitioned by video and the per-frame class counts.
+    Writes the detections partitioned by video and the class counts of every frame. The counts cover
+    all kept boxes, also those whose frame is missing and which have no place in source pixels.
     """
-    names = class_names(spark, folder)
-    final = B.with_class_name(source_boxes(spark, folder), names)
+    names, out = class_names(spark, folder), job_dir(spark, "detect_batch")
+    kept = write_and_read(kept_boxes(spark, folder), f"{out}/kept")
+    final = B.with_class_name(B.rescale_boxes(kept, B.letterbox_geometry(frames(spark, folder), SIZE)), names)
     final = final.select(*B.BOX_COLUMNS[:3], "class_id", "x1", "y1", "x2", "y2", "conf", B.caption().alias("label"))
-    out = job_dir(spark, "detect_batch")
-    stored = write_and_read(final, f"{out}/detections", partition_by=["video_id"], tiebreak=["frame_no", "box_id"])
-    counts = stored.groupBy("video_id", "frame_no", "class_id").agg(F.count(F.lit(1)).alias("n"))
-    B.with_class_name(counts, names).write.parquet(f"{out}/frame_counts")
-    return stored
+    B.count_per_frame_class(kept, names).write.parquet(f"{out}/frame_counts")
+    return write_and_read(final, f"{out}/detections", partition_by=["video_id"], tiebreak=["frame_no", "box_id"])
 
 
 def frame_throughput(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,12 +202,7 @@ FRAME_STORE_SQL = "SELECT * FROM frames"
 
 
 def prepare_frames(spark: SparkSession, folder: str) -> DataFrame:
-    """Letterboxed float32 detector tensors for every frame, stored; returns shape and channel means.
-
-    Pixel buffers are large, so the session's Arrow batches are capped at 64 frames.
-    """
-    cap = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(min(cap, 64)))
+    """Letterboxed float32 detector tensors for every frame, stored; returns shape and channel means."""
     tensors = X.prepare_frames(B.distinct_frames(frames(spark, folder)), SIZE)
     path = f"{job_dir(spark, 'prepare_frames')}/tensors"
     stored = write_and_read(tensors, path)
@@ -254,7 +248,7 @@ def _pairs_in_frames(frame_classes: DataFrame) -> DataFrame:
     the size of the class dictionary.
     """
     pairs = F.flatten(
-        F.transform("cs", lambda x, i: F.transform(F.slice("cs", i + 2, F.lit(1_000_000)),
+        F.transform("cs", lambda x, i: F.transform(F.slice("cs", i + 2, F.size("cs")),
                                                    lambda y: F.struct(x.alias("a"), y.alias("b"))))
     )
     return frame_classes.select(F.explode(pairs).alias("p")).select(

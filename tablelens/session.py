@@ -59,8 +59,13 @@ def job_dir(spark: SparkSession, job: str) -> str:
 
 
 def stable_dir(spark: SparkSession, name: str) -> str:
-    """A folder under the checkpoint root that later runs can find again (saved models)."""
-    return f"{checkpoint_root(spark)}/tablelens/{name}"
+    """A folder that later sessions find again (saved models).
+
+    It lies in the folder that ``spark.tablelens.models.dir`` names, else in ``spark.checkpoint.dir`` itself:
+    the checkpoint root below it is new in every session.
+    """
+    root = spark.conf.get("spark.tablelens.models.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return f"{(root or checkpoint_root(spark)).rstrip('/')}/tablelens/{name}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

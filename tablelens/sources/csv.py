@@ -3,13 +3,14 @@
 Spark's CSV defaults trim leading and trailing spaces on write, escape quotes with a
 backslash and keep only milliseconds of a timestamp. The options below keep spaces, double
 quotes the RFC 4180 way, keep microseconds with an explicit UTC offset, write NULL as an empty
-field and the empty string as ``""``, and read multi-line quoted values. The one value that does
-not survive is a text field holding exactly the control character U+0001 (read back as NULL).
+field and the empty string as ``""``, and read multi-line quoted values. The reader marks NULL with the
+control character U+0001, so text that begins with it is written with one more and read with one less.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -36,6 +37,8 @@ READ_OPTIONS = {**LOSSLESS_OPTIONS, "nullValue": NULL_MARKER, "emptyValue": "",
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "error",
               partition_by: list[str] | None = None) -> None:
     """Write ``df`` as headered CSV. ``single_file`` gathers one part file (opt-in: it is one task)."""
+    df = df.select(*[F.when(F.col(c).startswith(NULL_MARKER), F.concat(F.lit(NULL_MARKER), c)).otherwise(F.col(c)).alias(c)
+                     if kind == "string" else F.col(c) for c, kind in df.dtypes])
     if single_file:
         df = df.repartition(1)
     w = df.write.mode(mode).options(**LOSSLESS_OPTIONS)
@@ -51,4 +54,6 @@ def read_csv(spark: SparkSession, path: str, schema=None, infer: bool = False) -
         r = r.schema(schema)
     elif infer:
         r = r.option("inferSchema", "true")
-    return r.csv(path)
+    df = r.csv(path)
+    return df.select(*[F.when(F.col(c).startswith(NULL_MARKER), F.substr(c, F.lit(2))).otherwise(F.col(c)).alias(c)
+                       if kind == "string" else F.col(c) for c, kind in df.dtypes])

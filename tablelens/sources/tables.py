@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> Data
 
 
 def fingerprint(spark: SparkSession, folder: str, names: list[str]) -> str:
-    """A short hash of the tables' paths, sizes and modification times.
+    """A short hash of the paths, sizes and modification times of the tables' files, however deep.
 
     Used to key saved artefacts (fitted models) to the exact inputs they were built from.
     """
@@ -29,8 +29,9 @@ def fingerprint(spark: SparkSession, folder: str, names: list[str]) -> str:
     h = hashlib.sha1()
     for name in names:
         p = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
-        fs = p.getFileSystem(conf)
-        st = fs.getFileStatus(p)
-        qualified = fs.makeQualified(p).toString()
-        h.update(f"{qualified}|{st.getLen()}|{st.getModificationTime()};".encode())
+        found, files = p.getFileSystem(conf).listFiles(p, True), []
+        while found.hasNext():
+            f = found.next()
+            files.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()};")
+        h.update("".join(sorted(files)).encode())
     return h.hexdigest()[:16]

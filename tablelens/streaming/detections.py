@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tablelens.operators import boxes as B
-from tablelens.streaming.sinks import BATCH, batch_path, read_batches, write_batch
+from tablelens.streaming.sinks import BATCH, batch_path, file_stream, read_batches, write_batch
 
 DETECTION_SCHEMA = T.StructType(
     [
@@ -60,16 +60,14 @@ COUNT_SCHEMA = T.StructType(
 )
 
 
-def final_detections(boxes: DataFrame, geometry: DataFrame, names: DataFrame, conf: float = 0.4,
-                     iou: float = 0.5) -> DataFrame:
-    """Raw boxes to labelled source-pixel detections (the batch pipeline)."""
-    kept = B.suppress_overlaps(B.filter_boxes(boxes, conf), iou)
+def final_detections(kept: DataFrame, geometry: DataFrame, names: DataFrame) -> DataFrame:
+    """Kept boxes to labelled source-pixel detections, as in the batch job."""
     named = B.with_class_name(B.rescale_boxes(kept, geometry), names)
     return named.select("box_id", "video_id", "frame_no", "class_id", "x1", "y1", "x2", "y2", "conf",
                         B.caption().alias("label"))
 
 
-def _batch_processor(root: str, geometry: DataFrame, names: DataFrame):
+def _batch_processor(root: str, geometry: DataFrame, names: DataFrame, conf: float = 0.4, iou: float = 0.5):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # the raw log is partitioned by video; only the batch's video ids (one micro-batch's worth)
@@ -82,20 +80,23 @@ def _batch_processor(root: str, geometry: DataFrame, names: DataFrame):
         logged = read_batches(spark, f"{root}/raw", DETECTION_SCHEMA, upto=batch_id).drop(BATCH)
         logged = logged.filter(F.col("video_id").isin(videos))
         frame_boxes = logged.join(touched, ["video_id", "frame_no"], "left_semi")
-        final = final_detections(frame_boxes, geometry, names)
-        write_batch(final, f"{root}/final", batch_id)
-        stored = spark.read.schema(FINAL_SCHEMA).parquet(f"{root}/final/{BATCH}={batch_id}")
-        counts = stored.groupBy("video_id", "frame_no", "class_id").agg(F.count(F.lit(1)).alias("n"))
-        write_batch(B.with_class_name(counts, names).select(*COUNT_SCHEMA.fieldNames()), f"{root}/counts", batch_id)
+        write_batch(B.suppress_overlaps(B.filter_boxes(frame_boxes, conf), iou), f"{root}/kept", batch_id)
+        kept = spark.read.parquet(batch_path(f"{root}/kept", batch_id))
+        write_batch(final_detections(kept, geometry, names), f"{root}/final", batch_id)
+        counts = B.count_per_frame_class(kept, names).select(*COUNT_SCHEMA.fieldNames())
+        write_batch(counts, f"{root}/counts", batch_id)
 
     return process
 
 
 def start_detect_stream(spark: SparkSession, source: str, frames: DataFrame, names: DataFrame, root: str,
-                        checkpoint: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Process candidate box files under ``source`` into ``root``; resumable from ``checkpoint``."""
+                        checkpoint: str, files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Process candidate box files under ``source`` into ``root``; resumable from ``checkpoint``.
+
+    A batch takes all files that have arrived, or ``files_per_batch`` of them.
+    """
     geometry = B.letterbox_geometry(frames, 640)
-    stream = spark.readStream.schema(DETECTION_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = file_stream(spark, source, DETECTION_SCHEMA, files_per_batch)
     q = stream.writeStream.foreachBatch(_batch_processor(root, geometry, names)).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
     return q.start()

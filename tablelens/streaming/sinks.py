@@ -18,6 +18,12 @@ from tablelens.operators.latest import latest_per_key
 BATCH = "batch"
 
 
+def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files under ``source`` as a stream; ``files_per_batch`` limits how many a batch takes."""
+    reader = spark.readStream.schema(schema)
+    return (reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)).parquet(source)
+
+
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/{BATCH}={batch_id}"
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablelens.functions.dates import utc_date
 from tablelens.plans.telemetry import ID, LABEL
-from tablelens.streaming.sinks import read_latest, upsert_sink
+from tablelens.streaming.sinks import file_stream, read_latest, upsert_sink
 
 DEVICE_SCHEMA = T.StructType(
     [
@@ -39,10 +39,6 @@ COUNT_SCHEMA = T.StructType(
 )
 
 
-def report_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-
-
 def latest_per_device(reports: DataFrame) -> DataFrame:
     """Streaming state: per device, the report with the greatest ``report_ts`` and the distinct report count."""
     distinct = reports.dropDuplicates([ID, "report_ts"])
@@ -52,9 +48,9 @@ def latest_per_device(reports: DataFrame) -> DataFrame:
 
 
 def start_latest_upsert(spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Merge each batch of reports into the per-device table at ``table``; resumable from ``checkpoint``."""
-    q = latest_per_device(report_stream(spark, source, schema)).writeStream.outputMode("update")
+    q = latest_per_device(file_stream(spark, source, schema, files_per_batch)).writeStream.outputMode("update")
     q = q.foreachBatch(upsert_sink(table)).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
     return q.start()
@@ -73,9 +69,9 @@ def daily_counts(reports: DataFrame) -> DataFrame:
 
 
 def start_stream_counts(spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Count reports as they arrive into ``table``; resumable from ``checkpoint`` without double counting."""
-    q = daily_counts(report_stream(spark, source, schema)).writeStream.outputMode("update")
+    q = daily_counts(file_stream(spark, source, schema, files_per_batch)).writeStream.outputMode("update")
     q = q.foreachBatch(upsert_sink(table)).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
     return q.start()

@@ -2,7 +2,6 @@
 
 import collections
 import heapq
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,17 +9,8 @@ from pyspark.sql import functions as F
 from tablelens.operators import graph as G
 from tablelens.plans import links as L
 
-# The 14-node example graph: undirected edges with integer weights.
-EXAMPLE = """X-A 7 X-B 2 X-C 3 X-E 4 A-B 3 A-D 4 B-D 4 B-H 5 C-L 2
-D-F 1 F-H 3 G-H 2 G-Y 2 I-J 6 I-K 4 I-L 4 J-L 1 K-Y 5""".split()
-
-
-def _example_edges(spark):
-    rows = []
-    for pair, w in zip(EXAMPLE[0::2], EXAMPLE[1::2]):
-        s, d = pair.split("-")
-        rows.append((min(s, d), max(s, d), int(w)))
-    return spark.createDataFrame(rows, "a string, b string, weight int")
+# A made-up graph: the direct ways a-c, b-e and d-f are longer than the ways around.
+SMALL = [("a", "b", 4), ("b", "c", 1), ("a", "c", 9), ("c", "d", 2), ("d", "e", 6), ("b", "e", 12), ("e", "f", 1), ("d", "f", 10)]
 
 
 def _dijkstra(edges, source):
@@ -41,22 +31,24 @@ def _dijkstra(edges, source):
     return dist
 
 
-def test_example_distances_from_x(spark):
-    e = _example_edges(spark)
-    got = G.shortest_paths(e, spark.createDataFrame([("X",)], "origin string"))
-    d = {r.node: r.distance for r in got.collect()}
-    expected = dict(zip("ABCDEFGHIJKLY", [5, 2, 3, 6, 4, 7, 9, 7, 9, 6, 13, 5, 11]))
-    expected["X"] = 0
-    assert d == expected
+def test_distances_by_hand(spark):
+    e = spark.createDataFrame(SMALL, "a string, b string, weight int")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    got = G.shortest_paths(e, spark.createDataFrame([("a",), ("f",)], "origin string")).collect()
+    assert {r.node: r.distance for r in got if r.origin == "a"} == {"a": 0, "b": 4, "c": 5, "d": 7, "e": 13, "f": 14}
+    assert {r.node: r.distance for r in got if r.origin == "f"} == {"f": 0, "e": 1, "d": 7, "c": 9, "b": 10, "a": 14}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
-def test_example_all_pairs(spark):
-    e = _example_edges(spark)
-    nodes = G.nodes_with_degree(e).select(F.col("node").alias("origin"))
-    got = G.shortest_paths(e, nodes).filter("origin < node").collect()
-    assert len(got) == 91
-    assert sum(r.distance for r in got) == 783
-    assert max(r.distance for r in got) == 17
+def test_components_agree_with_reachable_nodes(spark, sf0001):
+    parts = {r.node: (r.component, r.size) for r in L.graph_components(spark, sf0001).collect()}
+    assert set(parts) == {r.node for r in L.graph_nodes(spark, sf0001).collect()}
+    members = collections.defaultdict(set)
+    for node, part in parts.items():
+        members[part].add(node)
+    assert all((min(m), len(m)) == part for part, m in members.items())
+    edges = [(r.a, r.b, r.weight) for r in L.edges(spark, sf0001).collect()]
+    assert all(set(_dijkstra(edges, part[0])) == m for part, m in members.items())
 
 
 def test_disconnected_and_zero_weights(spark):
@@ -98,19 +90,6 @@ def test_link_table_hubs_match_dijkstra(spark, sf001):
                 assert r.distance == ref.get(r.target), (hub, r.target)
 
 
-def test_pair_distances_cover_every_pair(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    e = [(r.a, r.b, r.weight) for r in L.edges(spark, folder).collect()]
-    nodes = sorted({x for a, b, _ in e for x in (a, b)})
-    got = L.pair_distances(spark, folder).collect()
-    assert len(got) == len(nodes) * (len(nodes) - 1) // 2
-    refs = {}
-    for r in got:
-        assert r.start < r.end
-        ref = refs.setdefault(r.start, _dijkstra(e, r.start))
-        assert r.distance == ref.get(r.end)
-
-
 def test_shortest_distance_missing_target(spark, sf0001):
     got = L.shortest_distance(spark, sf0001, "hub-north", "no-such-node").collect()
     assert [(r.source, r.target, r.distance) for r in got] == [("hub-north", "no-such-node", None)]
@@ -127,16 +106,3 @@ def test_hot_hub_is_salted_and_exact(spark):
     for o in ("c2", "l03"):
         ref = _dijkstra(rows, o)
         assert {r.node: r.distance for r in got if r.origin == o} == ref
-
-
-def test_pair_loop_matches_ordered_loop(spark):
-    e = _example_edges(spark)
-    pairs = {(r.a, r.b): r.distance for r in G.pair_shortest_paths(e).collect()}
-    assert len(pairs) == 91 and sum(pairs.values()) == 783 and max(pairs.values()) == 17
-    star = [("h", f"l{i:02d}", 1 + i % 5) for i in range(40)] + [("c0", "l07", 2), ("c0", "c1", 3), ("c1", "c2", 1)]
-    e2 = spark.createDataFrame([(min(a, b), max(a, b), w) for a, b, w in star], "a string, b string, weight int")
-    got = {(r.a, r.b): r.distance for r in G.pair_shortest_paths(e2, partitions=4).collect()}
-    for o in ("c2", "l03", "h"):
-        for node, d in _dijkstra(star, o).items():
-            if node != o:
-                assert got[(min(o, node), max(o, node))] == d

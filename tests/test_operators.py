@@ -19,19 +19,13 @@ from tablelens.operators.stats import chi_square_slots, correlation_matrix
 from tablelens.plans.documents import word_counts
 
 
-def test_collapse_tail_long_tailed_series(spark):
-    counts = {2: 37, 0: 16, 3: 8, 1: 5, 4: 2, 11: 2}
-    singles = [5, 6, 7, 8, 9, 10, 12, 13, 14, 15, 16]
-    values = [v for v, n in counts.items() for _ in range(n)] + singles
-    assert len(values) == 81
-    df = spark.createDataFrame([(v,) for v in values], "value bigint")
-    shares = P.value_shares(P.profile_values(df, ["value"]))
-    report = P.collapse_tail(shares, P.column_positions(spark, ["value"]), 0.02).collect()
-    head = {int(r.value): r.n for r in report if not r.is_tail}
-    tail = [r for r in report if r.is_tail]
-    assert head == counts
-    assert len(tail) == 1 and tail[0].n == 11 and tail[0].value is None
-    assert math.isclose(sum(r.share for r in report), 1.0)
+def test_rare_values_fold_into_the_tail(spark):
+    counts = {"red": 30, "green": 12, "blue": 5}  # of 50 rows; the other three values hold 2% each
+    values = [v for v, n in counts.items() for _ in range(n)] + ["grey", "pink", "teal"]
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    report = P.collapse_tail(P.value_shares(P.profile_values(df, ["value"])), P.column_positions(spark, ["value"]), 0.02).collect()
+    assert {r.value: r.n for r in report if not r.is_tail} == counts
+    assert [(r.value, r.n, round(r.share, 9)) for r in report if r.is_tail] == [(None, 3, 0.06)]
 
 
 def test_tail_row_present_when_empty(spark):
@@ -130,25 +124,22 @@ def test_roc_auc_ties_count_half(spark):
     assert math.isclose(r.auc, 4.0 / 6) and (r.n_pos, r.n_neg) == (2, 3)
 
 
-def test_chi_square_small_vectors(spark):
-    rows = [(0.0, Vectors.dense([0, 0, 1])), (0.0, Vectors.dense([1, 0, 1])),
-            (1.0, Vectors.dense([2, 1, 1])), (1.0, Vectors.dense([3, 1, 1]))]
-    df = spark.createDataFrame(rows, ["label", "features"])
-    got = {r.slot: r for r in chi_square_slots(df, "features", "label").collect()}
-    assert (got[0].statistic, got[0].degrees_of_freedom, round(got[0].p_value, 6)) == (4.0, 3, 0.261464)
-    assert (got[1].statistic, got[1].degrees_of_freedom, round(got[1].p_value, 6)) == (4.0, 1, 0.0455)
+def test_chi_square_by_hand(spark):
+    # slot 0 tells the label, slot 1 is independent of it, slot 2 is constant
+    rows = [(float(y), Vectors.dense([y, k == 2, 5])) for y in (0, 1) for k in range(3)]
+    got = {r.slot: r for r in chi_square_slots(spark.createDataFrame(rows, ["label", "features"]), "features", "label").collect()}
+    assert (got[0].statistic, got[0].degrees_of_freedom, round(got[0].p_value, 6)) == (6.0, 1, 0.014306)
+    assert (got[1].statistic, got[1].degrees_of_freedom, got[1].p_value) == (0.0, 1, 1.0)
     assert (got[2].statistic, got[2].degrees_of_freedom, got[2].p_value) == (0.0, 0, 1.0)
 
 
-def test_correlation_small_table(spark):
-    rows = [(1.0, 0.0, 0.0, -2.0), (4.0, 5.0, 0.0, 3.0), (6.0, 7.0, 0.0, 8.0), (9.0, 0.0, 0.0, 1.0)]
-    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
-    pear = {(r.col_i, r.col_j): r.r for r in correlation_matrix(df, ["a", "b", "c", "d"], "pearson").collect()}
-    spear = {(r.col_i, r.col_j): r.r for r in correlation_matrix(df, ["a", "b", "c", "d"], "spearman").collect()}
-    assert round(pear[("a", "b")], 6) == 0.055641 and round(spear[("a", "b")], 6) == 0.105409
-    assert round(pear[("a", "d")], 6) == 0.400471 and round(spear[("a", "d")], 6) == 0.4
-    assert round(pear[("b", "d")], 6) == 0.913596 and round(spear[("b", "d")], 6) == 0.948683
-    assert pear[("a", "c")] is None and spear[("c", "d")] is None
+@pytest.mark.parametrize("method,bent", [("pearson", 0.981981), ("spearman", 1.0)])
+def test_correlation_by_hand(spark, method, bent):
+    # b falls as a rises, c grows faster than a, d is constant
+    df = spark.createDataFrame([(1.0, 9.0, 1.0, 3.0), (2.0, 7.0, 2.0, 3.0), (3.0, 5.0, 4.0, 3.0)], "a double, b double, c double, d double")
+    r = {(x.col_i, x.col_j): x.r for x in correlation_matrix(df, ["a", "b", "c", "d"], method).collect()}
+    assert round(r["a", "b"], 6) == -1.0 and round(r["a", "c"], 6) == bent and round(r["a", "a"], 6) == 1.0
+    assert all(v is None for k, v in r.items() if "d" in k)
 
 
 def test_label_aligned_sums(spark):
@@ -167,19 +158,16 @@ def test_word_counts_single_space_only(spark):
 
 
 @pytest.mark.parametrize(
-    "w,h,opts,expected",
+    "w,h,expected",
     [
-        (1920, 1080, {}, (640, 360, 12, 12, 640, 384)),
-        (640, 427, {}, (640, 427, 10, 11, 640, 448)),
-        (1280, 721, {}, (640, 360, 12, 12, 640, 384)),
-        (320, 240, {"scale_up": False}, (320, 240, 8, 8, 320, 256)),
-        (1920, 1080, {"auto": False}, (640, 360, 140, 140, 640, 640)),
-        (1920, 1080, {"auto": False, "scale_fill": True}, (640, 640, 0, 0, 640, 640)),
+        (1920, 1080, (640, 360, 12, 12, 640, 384)),
+        (640, 427, (640, 427, 10, 11, 640, 448)),
+        (1280, 721, (640, 360, 12, 12, 640, 384)),
     ],
 )
-def test_letterbox_cases(spark, w, h, opts, expected):
+def test_letterbox_cases(spark, w, h, expected):
     df = spark.createDataFrame([(h, w)], "height int, width int")
-    g = letterbox_columns(F.col("height"), F.col("width"), 640, **opts)
+    g = letterbox_columns(F.col("height"), F.col("width"), 640)
     r = df.select(*[v.alias(k) for k, v in g.items()]).first()
     assert (r.new_w, r.new_h, r.pad_top, r.pad_bottom, r.out_w, r.out_h) == expected
 
@@ -221,7 +209,9 @@ def test_zip_rows_pairs_by_position(spark):
     left = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k long, v string")
     right = spark.createDataFrame([(30.0,), (10.0,), (20.0,)], "score double")
     got = R.zip_rows(left, right, ["k"], ["score"]).collect()
-    assert sorted((r.k, r.v, r.score) for r in got) == [(1, "a", 10.0), (2, "b", 20.0), (3, "c", 30.0)]
+    assert sorted((r.position, r.k, r.v, r.score) for r in got) == [(0, 1, "a", 10.0), (1, 2, "b", 20.0), (2, 3, "c", 30.0)]
+    with pytest.raises(ValueError):
+        R.zip_rows(left, right.limit(2), ["k"], ["score"])
 
 
 def test_kde_constant_column_does_not_raise(spark):

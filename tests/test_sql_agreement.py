@@ -10,7 +10,7 @@ import pytest
 
 from tests.oracle import assert_same_rows, duck
 
-MODULES = ["telemetry", "members", "bugs", "links", "video", "modelling", "ingest", "documents"]
+MODULES = ["telemetry", "members", "bugs", "links", "video", "modelling", "ingest", "documents", "orders"]
 
 
 def _pairs():

@@ -42,7 +42,7 @@ def test_detect_stream_late_box_revises_frame_and_replay_is_idempotent(spark):
     SD.start_detect_stream(spark, f"{source}/*", frames, names, sink, ckpt).awaitTermination()
 
     everything = spark.createDataFrame([r for b in batches for r in b], schema)
-    expected = SD.final_detections(everything, B.letterbox_geometry(frames, 640), names)
+    expected = SD.final_detections(B.suppress_overlaps(B.filter_boxes(everything, 0.4), 0.5), B.letterbox_geometry(frames, 640), names)
     got = SD.read_final_detections(spark, sink)
     assert sorted(r.box_id for r in got.collect()) == [1, 3, 4]
     assert _rows(got) == _rows(expected)
