@@ -96,7 +96,10 @@ def linked_groups(ids: np.ndarray, sets: list[np.ndarray], block: np.ndarray, pe
 
 
 def _cluster_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    """``(id, cluster, blocks, shingles)`` for the documents named by ``members``."""
+    """``(id, cluster, blocks, shingles)`` for the documents named by ``members``.
+
+    ``members`` grows with the corpus, so it is never broadcast: texts are dealt by id at every size.
+    """
     kind = pa.schema([("id", pa.int64()), ("cluster", pa.int64()), ("blocks", pa.int64()), ("shingles", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +110,7 @@ def _cluster_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
                 sets = [s.tobytes() for s in shingle_sets(texts, hasher, width)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(sets, pa.binary())], schema=kind)
 
-    return (docs.join(members, "id").select("id", "cluster", "blocks", "text")
+    return (docs.join(members.hint("merge"), "id").select("id", "cluster", "blocks", "text")
             .mapInArrow(run, "id long, cluster long, blocks long, shingles binary"))
 
 
