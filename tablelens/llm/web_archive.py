@@ -20,6 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.session import job_dir
+from tablelens.sources.store import write_and_read
+
 END = "\r\n\r\n"
 
 #: Records per file, which bounds the bytes that a reading task holds, and lines per index block.
@@ -43,6 +46,8 @@ def write_archive(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00Z
                         payload.alias("payload"), F.octet_length(payload).alias("bytes"), F.sha1(payload.cast("binary")).alias("digest"))
     stored = (rows.filter(F.col("bytes") >= REVISIT_BYTES).groupBy("digest", "bytes")
               .agg(F.max("id").alias("stored"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
+    # Once written, the repeated payloads have a known size: if they are few, the pages are not shuffled.
+    stored = write_and_read(stored, f"{job_dir(pages.sparkSession, 'web_archive')}/repeated")
     rows = rows.join(stored, ["digest", "bytes"], "left")
     again = F.col("id") != F.col("stored")
     revisit = F.coalesce(again, F.lit(False))
