@@ -1,7 +1,8 @@
 """Pages as WARC files with a two-level capture index.
 
 Spark's text writer puts the records into the files, with the blank lines that end a record as its
-separator, so archives live in any store that Spark writes to. A capture index then sorts all
+separator, so archives live in any store that Spark writes to. Files are compressed as a whole and
+hold few enough records to be unpacked by one task; offsets count unpacked bytes. A capture index then sorts all
 records by their address with the host reversed (``net,example)/path``) and packs the sorted lines
 into compressed blocks. A sparse directory keeps each block's first and last key; a lookup
 searches it, unpacks only the blocks that may hold its keys and cuts the records out of the files.
@@ -9,6 +10,7 @@ searches it, unpacks only the blocks that may hold its keys and cuts the records
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -60,7 +62,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00Z
         F.when(revisit, F.concat(F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
                                        "\r\nWARC-Refers-To: <urn:page:"), "stored", F.lit(">"))).otherwise(F.lit("")),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length(block), F.lit(END), block)
-    rows.select(record.alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    rows.select(record.alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", FILE_RECORDS).text(path, compression="gzip")
 
 
 def sort_key(url: str) -> str:
@@ -101,7 +103,7 @@ def build_index(spark: SparkSession, archive: str, path: str) -> None:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = [(sort_key(h["WARC-Target-URI"]), file, at, n) for at, n, h in _records(data.as_py())]
+                found = [(sort_key(h["WARC-Target-URI"]), file, at, n) for at, n, h in _records(gzip.decompress(data.as_py()))]
                 yield pa.RecordBatch.from_pylist([dict(zip(line.names, x, strict=True)) for x in found], schema=line)
 
     block = pa.schema([("first", pa.string()), ("last", pa.string()), ("lines", pa.binary())])
@@ -156,7 +158,7 @@ def read_captures(spark: SparkSession, archive: str, index: str, urls: Sequence[
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data, places in zip(*batch.columns, strict=True):
-                data, out = data.as_py(), []
+                data, out = gzip.decompress(data.as_py()), []
                 for place in places.as_py():
                     record = data[place["at"] : place["at"] + place["length"] - len(END)]
                     headers, at = _headers(record, 0)
