@@ -1,23 +1,19 @@
 """Weighted undirected graphs stored as edge tables, and shortest paths by frontier relaxation.
 
-Shortest paths run Bellman-Ford rounds as joins: the frontier (rows whose distance improved in
-the last round) is joined to the adjacency table, the candidates are reduced to the minimum per
-``(origin, node)``, and only rows that beat the current distance go on to the next round. Each
-few rounds the state is checkpointed to the session's checkpoint folder, so lineage stays a few
-rounds deep and a lost executor only repeats those rounds. Many origins share one loop.
+Shortest paths run Bellman-Ford rounds as joins: distances that dropped in the last round are
+spread over the edges of their node, and every ``(origin, node)`` keeps its least candidate. A
+round reads the distances once, so a job can chain several rounds and its plan grows only with
+their number. Each job ends in a written table, so a lost executor repeats one job at most. A node
+with very many edges is split by the join's skew handling. Many origins share one loop.
 """
 
 from __future__ import annotations
 
-import logging
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.session import checkpoint_root, materialize
-
-log = logging.getLogger(__name__)
+from tablelens.session import discard, job_dir
+from tablelens.sources.store import write_and_read
 
 
 def undirected_edges(df: DataFrame, src: str, dst: str, weight: str, order: list[str]) -> DataFrame:
@@ -51,78 +47,42 @@ def nodes_with_degree(edges: DataFrame) -> DataFrame:
     return adj.groupBy("node").agg(F.count_distinct("nbr").alias("degree"))
 
 
-def _salted_adjacency(adj: DataFrame, n: int, n_adj: int) -> tuple[DataFrame, list[str]]:
-    """Adjacency hash-partitioned by ``(node, _salt)``, with hot nodes' edges spread over ``n`` salts.
-
-    A node is hot when it holds more than a quarter of one partition's fair share of edges;
-    fewer than ``4 n`` nodes can qualify, so the hot list has a proven bound.
-    """
-    threshold = max(1, n_adj // (4 * n))
-    hot = [r.node for r in adj.groupBy("node").count().filter(F.col("count") > threshold).select("node").collect()]
-    salt = F.pmod(F.xxhash64("nbr"), F.lit(n)) if n > 1 else F.lit(0)
-    salted = adj.withColumn("_salt", F.when(F.col("node").isin(hot), salt).otherwise(F.lit(0)) if hot else F.lit(0))
-    return materialize(salted.repartition(n, "node", "_salt")), (hot if n > 1 else [])
+def _relaxed(state: DataFrame, ways: DataFrame) -> DataFrame:
+    """One round: improved distances spread over every edge, all others stay where they are."""
+    steps = F.when(F.col("fresh"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    moved = state.withColumn("moves", F.explode(steps)).join(ways, ["node", "moves"])
+    best = moved.groupBy("origin", F.col("nbr").alias("node")).agg(
+        F.min(F.col("d") + F.col("w")).alias("d"), F.min(F.when(~F.col("moves"), F.col("d"))).alias("old"))
+    return best.select("origin", "node", "d", (F.col("old").isNull() | (F.col("d") < F.col("old"))).alias("fresh"))
 
 
-def shortest_paths(edges: DataFrame, origins: DataFrame, max_rounds: int | None = None,
-                   partitions: int | None = None, checkpoint_every: int = 3) -> DataFrame:
+def shortest_paths(edges: DataFrame, origins: DataFrame, max_rounds: int | None = None, rounds_per_job: int = 8) -> DataFrame:
     """``(origin, node, distance)`` for every node reachable from each origin (0 at the origin).
 
-    ``origins`` has one column ``origin``. Weights must be non-negative. Each round is one
-    Spark job: candidates from the frontier are merged into the distance table with a full
-    outer join on ``(origin, node)`` (both sides hash-partitioned alike), and the rows whose
-    distance dropped form the next frontier. The distance table is kept in memory and written
-    to the checkpoint folder every ``checkpoint_every`` rounds. Raises if the loop has not
-    settled after ``max_rounds`` (default: the node count, the Bellman-Ford bound).
+    ``origins`` has one column ``origin``. Weights must be non-negative. A Spark job runs
+    ``rounds_per_job`` rounds and writes the distances; the loop ends when no distance dropped in
+    a job's last round. Raises if it has not settled after ``max_rounds`` (default: the node
+    count, the Bellman-Ford bound).
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
     if not edges.filter(F.col("weight") < 0).isEmpty():
         raise ValueError("shortest paths need non-negative weights")
-    n_nodes, n_adj = adjacency(edges).agg(F.count_distinct("node"), F.count(F.lit(1))).first()
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    adj, hot = _salted_adjacency(adjacency(edges), n, n_adj)
+    work = job_dir(spark, "shortest_paths")
+    moves = adjacency(edges).withColumn("moves", F.lit(True))
+    nodes = moves.select("node").unionByName(origins.select(F.col("origin").alias("node"))).distinct()
+    stays = nodes.select("node", F.col("node").alias("nbr"), F.lit(0).cast("long").alias("w"), F.lit(False).alias("moves"))
+    ways = write_and_read(moves.unionByName(stays), f"{work}/ways")
     if max_rounds is None:
-        max_rounds = n_nodes + 1
-    return _relax(adj, hot, origins, n, max_rounds, checkpoint_every)
-
-
-def _relax(adj: DataFrame, hot: list[str], origins: DataFrame, n: int, max_rounds: int,
-           checkpoint_every: int) -> DataFrame:
-    state = materialize(
-        origins.select(F.col("origin"), F.col("origin").alias("node"), F.lit(0).cast("long").alias("d"),
-                       F.lit(True).alias("fresh"))
-        .distinct()
-        .repartition(n, "origin", "node")
-    )
-    for r in range(1, max_rounds + 1):
-        frontier = state.filter("fresh")
-        if hot:
-            # a hot node's adjacency is split over n salts; its frontier rows go to every salt
-            salts = F.when(F.col("node").isin(hot), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
-            frontier = frontier.withColumn("_salt", F.explode(salts))
-        else:
-            frontier = frontier.withColumn("_salt", F.lit(0))
-        cand = (
-            frontier.join(adj, ["node", "_salt"])
-            .select("origin", F.col("nbr").alias("node"), (F.col("d") + F.col("w")).alias("c"))
-            .groupBy("origin", "node")
-            .agg(F.min("c").alias("c"))
-        )
-        old = state.select("origin", "node", "d")
-        # hash the (smaller) candidates and stream the state: no per-round sort of the whole state
-        merged = old.join(cand, ["origin", "node"], "full_outer")
-        fresh = F.col("c").isNotNull() & (F.col("d").isNull() | (F.col("c") < F.col("d")))
-        nxt = merged.select(
-            "origin", "node", F.when(fresh, F.col("c")).otherwise(F.col("d")).alias("d"), fresh.alias("fresh")
-        )
-        # the state enters each round twice (frontier and merge), so the plan doubles per round
-        # until the next checkpoint; checkpointing every few rounds keeps it small
-        nxt = materialize(nxt) if r % checkpoint_every == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = nxt.filter("fresh").count()
-        log.info("relaxation round %d: %d distances improved", r, changed)
-        state.unpersist()
-        state = nxt
-        if changed == 0:
+        max_rounds = nodes.count() + 1
+
+    state = write_and_read(origins.distinct().select(
+        "origin", F.col("origin").alias("node"), F.lit(0).cast("long").alias("d"), F.lit(True).alias("fresh")), f"{work}/0")
+    for done in range(0, max_rounds, rounds_per_job):
+        for _ in range(rounds_per_job):
+            state = _relaxed(state, ways)
+        state = write_and_read(state, f"{work}/{done + rounds_per_job}")
+        discard(spark, f"{work}/{done}")
+        if state.filter("fresh").isEmpty():
+            discard(spark, f"{work}/ways")
             return state.select("origin", "node", F.col("d").alias("distance"))
     raise RuntimeError(f"shortest paths did not settle within {max_rounds} rounds")

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.operators.rows import with_running_sum
+
 
 def confusion(df: DataFrame, label: str, prediction: str) -> DataFrame:
     return df.groupBy(F.col(label).alias("y"), F.col(prediction).alias("p")).agg(F.count(F.lit(1)).alias("n"))
@@ -64,15 +66,12 @@ def _sql_type(df: DataFrame, c: str) -> str:
     return df.schema[c].dataType.simpleString()
 
 
-def roc_auc(df: DataFrame, label: str, score: str, group: Sequence[str] = (), buckets: int = 1024) -> DataFrame:
+def roc_auc(df: DataFrame, label: str, score: str, group: Sequence[str] = ()) -> DataFrame:
     """``(group..., auc, gini, n_pos, n_neg)``: probability that a positive outscores a negative.
 
     Ties count one half (the Mann-Whitney statistic). Rows are first counted per distinct
-    score. The negatives below each score are a running sum over the group's distinct scores;
-    to keep a group with very many distinct scores off a single task, scores are cut into
-    ``buckets`` ranges at approximate quantiles: running sums run within each range, plus the
-    totals of the ranges below (a table of groups x buckets rows). ``label`` is 1 for positives
-    and 0 for negatives; NULL scores must be removed first.
+    score; the negatives below each score are a running sum over the group's distinct scores.
+    ``label`` is 1 for positives and 0 for negatives; NULL scores must be removed first.
     """
     g = list(group) or ["_all"]
     src = df if group else df.withColumn("_all", F.lit(0))
@@ -80,16 +79,7 @@ def roc_auc(df: DataFrame, label: str, score: str, group: Sequence[str] = (), bu
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
         F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("long").alias("neg"),
     )
-    probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    cuts = counts.groupBy(*g).agg(F.percentile_approx(F.col(score).cast("double"), probs, 10_000).alias("_cuts"))
-    c = counts.join(cuts, g, "inner")
-    c = c.withColumn("_b", F.size(F.filter("_cuts", lambda x: x < F.col(score).cast("double")))).drop("_cuts")
-    local = Window.partitionBy(*g, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    c = c.withColumn("_local", F.coalesce(F.sum("neg").over(local), F.lit(0)))
-    per_bucket = c.groupBy(*g, "_b").agg(F.sum("neg").alias("_bneg"))
-    below = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*g, "_b", F.coalesce(F.sum("_bneg").over(below), F.lit(0)).alias("_off"))
-    c = c.join(offsets, [*g, "_b"], "inner").withColumn("neg_below", F.col("_local") + F.col("_off"))
+    c = with_running_sum(counts, g, [score], "neg", "neg_below")
     agg = c.groupBy(*g).agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("u"),
         F.sum("pos").alias("n_pos"),

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.operators.features import FEATURES, encoding_stages, feature_levels
+from tablelens.operators.features import FEATURES, encoding_stages, feature_levels, fit_encoder
 
 LABEL = "label"
 
@@ -43,6 +43,16 @@ def fit_classifier(train: DataFrame, cols: Sequence[str], classifier) -> Pipelin
         data.unpersist()
 
 
+def fit_classifiers(train: DataFrame, cols: Sequence[str], classifiers: dict) -> dict[str, PipelineModel]:
+    """Fit several named classifiers on the same rows, with encoders that are fitted and applied once."""
+    encoder = fit_encoder(train, cols)
+    data = encoder.transform(train).select(FEATURES, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return {name: PipelineModel([*encoder.stages, c.fit(data)]) for name, c in classifiers.items()}
+    finally:
+        data.unpersist()
+
+
 def positive_probability(scored: DataFrame, name: str = "targets") -> DataFrame:
     """Add the class-1 probability as a plain double column."""
     return scored.withColumn(name, vector_to_array(F.col("probability"))[1])

@@ -23,7 +23,7 @@ PAD_VALUE = 114
 TENSOR_SCHEMA = (
     "video_id long, frame_no long, status string, channels int, height int, width int, tensor binary"
 )
-BOX_SCHEMA = "video_id long, frame_no long, box_no int, x1 double, y1 double, x2 double, y2 double, conf double, class_id int"
+BOX_SCHEMA = "video_id long, frame_no long, cell int, x1 double, y1 double, x2 double, y2 double, conf double, class_id int"
 
 
 def decode(pixels, height: int, width: int) -> np.ndarray | None:
@@ -136,7 +136,8 @@ def score_frames(frames: DataFrame, load_detector: Callable[[], Callable], size:
 
     ``load_detector()`` returns a function from a list of ``3 x H x W`` tensors to a list of
     ``k x 6`` arrays ``(x1, y1, x2, y2, conf, class_id)`` in letterboxed input pixels. It is
-    called once per Python worker. ``box_id`` is a hash of the frame and box number.
+    called once per Python worker. ``cell`` is the box's number in the detector's output for its
+    frame, and ``box_id`` a hash of frame and cell.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,12 +150,12 @@ def score_frames(frames: DataFrame, load_detector: Callable[[], Callable], size:
                 r = pdf.iloc[i]
                 for k, b in enumerate(np.asarray(boxes, dtype=np.float64).reshape(-1, 6)):
                     rows.append((int(r.video_id), int(r.frame_no), k, b[0], b[1], b[2], b[3], b[4], int(b[5])))
-            yield pd.DataFrame(rows, columns=["video_id", "frame_no", "box_no", "x1", "y1", "x2", "y2", "conf",
+            yield pd.DataFrame(rows, columns=["video_id", "frame_no", "cell", "x1", "y1", "x2", "y2", "conf",
                                               "class_id"])
 
     raw = with_geometry(frames, size).mapInPandas(run, BOX_SCHEMA)
     return raw.select(
-        F.xxhash64("video_id", "frame_no", "box_no").alias("box_id"), "video_id", "frame_no",
+        F.xxhash64("video_id", "frame_no", "cell").alias("box_id"), "video_id", "frame_no", "cell",
         "x1", "y1", "x2", "y2", "conf", "class_id",
     )
 

@@ -118,3 +118,21 @@ def with_group_index(
     out = tagged.join(offsets, cond, "inner")
     idx = (F.col("_off") + F.col("_rid") - F.col("_first")).cast("long")
     return out.withColumn(name, idx).drop("_rid", "_pid", "_first", "_off", *[f"_g_{c}" for c in g])
+
+
+def with_running_sum(df: DataFrame, group: Sequence[str], order_by: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over the earlier rows of each group (non-NULL keys); 0 for its first row.
+
+    Spread like :func:`with_group_index`: sums run inside each range of a group, on top of the
+    totals of the ranges before it.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    g = list(group)
+    tagged = materialize(df.repartitionByRange(n, *g, *order_by).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = tagged.groupBy(*g, "_range").agg(F.sum(amount).alias("_total"))
+    offsets = totals.select(*g, "_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy(*g, "_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    summed = tagged.withColumn("_inside", F.coalesce(F.sum(amount).over(inside), F.lit(0)))
+    return summed.join(offsets, [*g, "_range"]).withColumn(name, F.col("_before") + F.col("_inside")).drop(
+        "_range", "_before", "_inside")

@@ -1,7 +1,7 @@
-"""Correlation matrices and chi-square independence tests with Spark ML.
+"""Correlation matrices and chi-square independence tests.
 
-Both reduce the table to a small matrix or one row per vector slot inside Spark; only that
-result (columns squared, or slots) reaches the driver.
+Rank correlations and chi-square tests work on counts of distinct values, not on rows, so a value
+that most rows share costs no more than any other.
 """
 
 from __future__ import annotations
@@ -9,37 +9,81 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import ChiSquareTest, Correlation
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from tablelens.operators.profile import profile_values
+from tablelens.operators.rows import with_running_sum
+from tablelens.session import materialize
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str], method: str = "pearson") -> DataFrame:
+
+def _matrix(df: DataFrame, cols: Sequence[str], r: dict[tuple[str, str], float | None]) -> DataFrame:
+    rows = [(a, b, r[a, b]) for a in cols for b in cols]
+    return df.sparkSession.createDataFrame(rows, "col_i string, col_j string, r double")
+
+
+def pearson_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(col_i, col_j, r)`` for every ordered pair over rows where no column is NULL.
 
-    ``spearman`` correlates average ranks (ties share their mean rank). ``r`` is NULL when a
-    column is constant over the rows used.
+    ``r`` is NULL when a column is constant over the rows used.
     """
-    spark = df.sparkSession
     complete = df.select(*cols).dropna(how="any")
-    vec = VectorAssembler(inputCols=list(cols), outputCol="_v").transform(complete).select("_v")
-    m = Correlation.corr(vec, "_v", method).first()[0].toArray()
     spread = complete.agg(*[(F.min(c) < F.max(c)).alias(c) for c in cols]).first()
-    rows = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            r = float(m[i][j])
-            rows.append((a, b, None if math.isnan(r) or not (spread[a] and spread[b]) else r))
-    return spark.createDataFrame(rows, "col_i string, col_j string, r double")
-
-
-def chi_square_slots(df: DataFrame, features: str, label: str) -> DataFrame:
-    """``(slot, statistic, degrees_of_freedom, p_value)``: Pearson's test of each vector slot against the label."""
-    res = ChiSquareTest.test(df, features, label, flatten=True)
-    return res.select(
-        F.col("featureIndex").cast("int").alias("slot"),
-        F.col("statistic").cast("double").alias("statistic"),
-        F.col("degreesOfFreedom").cast("int").alias("degrees_of_freedom"),
-        F.col("pValue").cast("double").alias("p_value"),
-    )
+    if not any(spread):
+        return _matrix(df, cols, {(a, b): None for a in cols for b in cols})
+    vec = VectorAssembler(inputCols=list(cols), outputCol="_v").transform(complete).select("_v")
+    m = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
+    return _matrix(df, cols, {(a, b): float(m[i][j]) if spread[a] and spread[b] else None
+                              for i, a in enumerate(cols) for j, b in enumerate(cols)})
+
+
+def rank_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Like :func:`pearson_correlations`, of each column's ranks; tied values share their mean rank.
+
+    Equal rows are counted first. Each distinct value is ranked once, from the number of rows with
+    a smaller one, and ranks are taken from their known mean, so only sums of products remain.
+    """
+    rows = materialize(df.select(*cols).dropna(how="any").groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")))
+    total = rows.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+    values = rows.unpivot(["_n"], list(cols), "_feature", "_value").groupBy("_feature", "_value").agg(F.sum("_n").alias("_n"))
+    ranks = with_running_sum(values, ["_feature"], ["_value"], "_n", "_below").select(
+        "_feature", "_value", (F.col("_below") + F.col("_n") / 2 - total / 2).alias("_rank"))
+    for i, c in enumerate(cols):
+        own = ranks.filter(F.col("_feature") == c).select(F.col("_value").alias(c), F.col("_rank").alias(f"_r{i}"))
+        rows = rows.join(own, c)
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    sums = rows.agg(*[F.sum(F.col("_n") * F.col(f"_r{i}") * F.col(f"_r{j}")).alias(f"s{i}_{j}") for i, j in pairs]).first()
+    r = {}
+    for i, j in pairs:
+        scale = math.sqrt(sums[f"s{i}_{i}"] or 0.0) * math.sqrt(sums[f"s{j}_{j}"] or 0.0)
+        r[cols[i], cols[j]] = r[cols[j], cols[i]] = (1.0 if i == j else sums[f"s{i}_{j}"] / scale) if scale else None
+    return _matrix(df, cols, r)
+
+
+@F.pandas_udf(DoubleType())
+def _upper_tail(statistic: pd.Series) -> pd.Series:
+    """Probability that a chi-square variable with one degree of freedom is larger."""
+    return statistic.map(lambda x: math.erfc(math.sqrt(x / 2)))
+
+
+def chi_square_levels(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
+    """``(feature, level, statistic, degrees_of_freedom, p_value)`` for every non-NULL value of every column.
+
+    Pearson's test of whether having the value is independent of the boolean ``label``. Rows with a
+    NULL label are left out, but their values are still tested. Where the value is in all rows or in
+    none, or the label never varies, there are no degrees of freedom and the p-value is 1.
+    """
+    yes, no = df.agg(F.count_if(label), F.count_if(~F.col(label))).first()
+    seen = profile_values(df, cols, [label]).filter(F.col("value").isNotNull())
+    of = lambda wanted: F.coalesce(F.sum(F.when(wanted, F.col("n"))), F.lit(0)).cast("double")
+    counts = seen.groupBy("feature", F.col("value").alias("level")).agg(of(F.col(label)).alias("a"), of(~F.col(label)).alias("b"))
+    having = F.col("a") + F.col("b")
+    spread = having * (yes + no - having) * float(yes) * float(no)
+    apart = F.col("a") * (no - F.col("b")) - F.col("b") * (yes - F.col("a"))
+    tested = counts.select("feature", "level", F.when(spread > 0, (yes + no) * apart * apart / spread).otherwise(F.lit(0.0)).alias("statistic"),
+                           (spread > 0).cast("int").alias("degrees_of_freedom"))
+    return tested.withColumn("p_value", _upper_tail("statistic"))

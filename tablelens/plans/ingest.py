@@ -10,9 +10,9 @@ from pyspark.sql import types as T
 from tablelens.functions.dates import MICROS_PER_DAY, utc_date
 from tablelens.plans.telemetry import ID, LABEL
 from tablelens.session import job_dir
-from tablelens.sources.csv import read_csv, write_csv
+from tablelens.sources.csv import infer_types, read_csv, with_types, write_csv
 from tablelens.sources.manifest import read_manifest, write_manifest
-from tablelens.sources.store import clustered
+from tablelens.sources.store import clustered, write_and_read
 from tablelens.sources.tables import read_table
 
 # Device report attributes in stored order; all are text as read from the source CSV.
@@ -137,3 +137,34 @@ SELECT CAST(timezone('UTC', report_ts) AS DATE) AS report_date, count(*) AS n_re
 FROM (SELECT DISTINCT machine_identifier, report_ts, received_at FROM telemetry)
 GROUP BY 1
 """
+
+
+def telemetry_infer_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The type of every column of the reports, found from their CSV form; stores the reports with these types."""
+    out = job_dir(spark, "telemetry_infer_types")
+    write_csv(read_table(spark, folder, "telemetry"), f"{out}/csv")
+    texts = read_csv(spark, f"{out}/csv")
+    types = write_and_read(infer_types(texts), f"{out}/types")
+    kinds = {r.feature: r.data_type for r in types.collect()}  # one row per column
+    with_types(texts, kinds).write.parquet(f"{out}/reports")
+    return types
+
+
+TELEMETRY_INFER_TYPES_SQL = f"""
+WITH texts AS (SELECT COLUMNS(*)::VARCHAR FROM telemetry),
+v AS (SELECT feature, nullif(trim(value), '') AS v FROM texts UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(*)))),
+fit AS (
+  SELECT feature, count(v) AS n_values,
+    bool_and(regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL) FILTER (v IS NOT NULL) AS is_int,
+    bool_and(regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL) FILTER (v IS NOT NULL) AS is_bigint,
+    bool_and(regexp_full_match(v, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')) AS is_double,
+    bool_and(regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(v AS DATE) IS NOT NULL) FILTER (v IS NOT NULL) AS is_date,
+    bool_and(regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}.*')) AS is_timestamp,
+    bool_and(lower(v) IN ('true', 'false')) AS is_boolean
+  FROM v GROUP BY feature
+)
+SELECT (list_position({TELEMETRY_SCHEMA.fieldNames()}, feature) - 1)::INTEGER AS position, feature,
+  CASE WHEN is_int THEN 'int' WHEN is_bigint THEN 'bigint' WHEN is_double THEN 'double' WHEN is_date THEN 'date'
+       WHEN is_timestamp THEN 'timestamp' WHEN is_boolean THEN 'boolean' ELSE 'string' END AS data_type, n_values
+FROM fit
+"""

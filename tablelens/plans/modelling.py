@@ -21,8 +21,8 @@ from tablelens.operators import features as FE
 from tablelens.operators import models as M
 from tablelens.operators.metrics import classification_report, roc_auc
 from tablelens.operators.sampling import hash_split
-from tablelens.operators.stats import chi_square_slots, correlation_matrix
-from tablelens.plans.telemetry import ID, LABEL, NUMERIC_CENSUS, labelled, manifest, telemetry
+from tablelens.operators.stats import chi_square_levels, pearson_correlations, rank_correlations
+from tablelens.plans.telemetry import ID, LABEL, NUMERIC_CENSUS, labelled, manifest, manifest_features, telemetry
 from tablelens.session import job_dir, path_exists, stable_dir
 from tablelens.sources.csv import write_csv
 from tablelens.sources.manifest import resolve_list
@@ -145,11 +145,9 @@ def chi_square_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Chi-square test of independence between the label and every one-hot slot of the model inputs."""
     tel = telemetry(spark, folder)
     cols = model_inputs(spark, folder, tel.columns)
-    model = FE.fit_encoder(tel, cols)
-    rows = model.transform(labelled(tel).withColumn("_y", F.col(LABEL).cast("double")))
-    tests = chi_square_slots(rows.select(FE.FEATURES, "_y"), FE.FEATURES, "_y")
-    slots = FE.slot_table(spark, model, cols).filter(~F.col("unseen"))
-    return slots.join(tests, "slot").select("feature", "level", "statistic", "degrees_of_freedom", "p_value")
+    label = F.when(F.col(LABEL) == "1", True).when(F.col(LABEL) == "0", False)
+    filled = tel.select(*[F.coalesce(c, F.lit(FE.MISSING_LEVEL)).alias(c) for c in cols], label.alias("_detected"))
+    return chi_square_levels(filled, cols, "_detected")
 
 
 # --------------------------------------------------------------------------- models
@@ -252,6 +250,30 @@ def prediction_export(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def detection_submission(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct unlabelled report scored by the more accurate of a forest and boosted trees.
+
+    Both learn from the same reports. Writes the held-out predictions of both, the kept model with
+    its encoders and a ``(machine_identifier, targets)`` CSV. Equally accurate models leave the forest.
+    """
+    out, rows = job_dir(spark, "detection_submission"), training_rows(spark, folder)
+    cols = manifest_features(spark, folder, rows.columns)
+    rows = write_and_read(rows.select(ID, "report_ts", M.LABEL, "side", *cols), f"{out}/reports")
+    models = M.fit_classifiers(rows.filter("side = 'train'"), cols, {"forest": M.forest(seed=SEED), "boosted": M.boosted(seed=SEED)})
+    right = {}
+    for name, model in models.items():
+        found = model.transform(rows.filter("side = 'test'")).select(ID, "report_ts", M.LABEL, "prediction")
+        stored = write_and_read(found, f"{out}/holdout_predictions/{name}")
+        right[name] = stored.filter(F.col(M.LABEL) == F.col("prediction")).count()
+    kept = max(right, key=right.get)
+    models[kept].write().save(f"{out}/model")
+    reports = read_table(spark, folder, "unlabelled_devices").dropDuplicates([ID, "report_ts"])
+    scored = M.positive_probability(models[kept].transform(reports)).select(ID, "report_ts", F.lit(kept).alias("model"), "targets")
+    stored = write_and_read(scored, f"{out}/scores")
+    write_csv(stored.select(ID, "targets"), f"{out}/export")
+    return stored
+
+
 # --------------------------------------------------------------------------- statistics
 
 
@@ -262,12 +284,12 @@ def _numeric_census(spark: SparkSession, folder: str) -> DataFrame:
 
 def pearson_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of every pair of numeric hardware columns (complete rows only)."""
-    return correlation_matrix(_numeric_census(spark, folder), NUMERIC_CENSUS, "pearson")
+    return pearson_correlations(_numeric_census(spark, folder), NUMERIC_CENSUS)
 
 
 def spearman_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Spearman rank correlation (average ranks for ties) of every pair of numeric hardware columns."""
-    return correlation_matrix(_numeric_census(spark, folder), NUMERIC_CENSUS, "spearman")
+    return rank_correlations(_numeric_census(spark, folder), NUMERIC_CENSUS)
 
 
 def feature_auc(spark: SparkSession, folder: str) -> DataFrame:

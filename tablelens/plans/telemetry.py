@@ -354,17 +354,20 @@ FROM d LEFT JOIN s ON lower(d.feature) = s.name
 """
 
 
+def manifest_features(spark: SparkSession, folder: str, columns: list[str]) -> list[str]:
+    """No-missing candidates minus the dominant and high-cardinality lists, without id and label."""
+    man = manifest(spark, folder)
+    removed = {c for name in ("dominant", "high_cardinality") for c in resolve_list(man, name, columns)}
+    return [c for c in resolve_list(man, "no_missing", columns) if c not in removed and c not in (ID, LABEL)]
+
+
 def select_manifest_features(spark: SparkSession, folder: str) -> DataFrame:
     """The model columns: no-missing candidates minus dominant and high-cardinality lists.
 
     Keeps the id first and the label last; writes telemetry projected onto these columns.
     """
     tel = telemetry(spark, folder)
-    man = manifest(spark, folder)
-    candidates = resolve_list(man, "no_missing", tel.columns)
-    removed = set(resolve_list(man, "dominant", tel.columns)) | set(resolve_list(man, "high_cardinality", tel.columns))
-    middle = [c for c in candidates if c not in removed and c not in (ID, LABEL)]
-    chosen = [ID, *middle, LABEL]
+    chosen = [ID, *manifest_features(spark, folder, tel.columns), LABEL]
     tel.select(*chosen).write.parquet(f"{job_dir(spark, 'select_manifest_features')}/selected")
     schema = "position int, feature string"
     return spark.createDataFrame(list(enumerate(chosen)), schema)

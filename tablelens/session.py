@@ -58,6 +58,12 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tablelens/{job}/{uuid.uuid4().hex}"
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that the calling job wrote below its own :func:`job_dir`."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def stable_dir(spark: SparkSession, name: str) -> str:
     """A folder that later sessions find again (saved models).
 

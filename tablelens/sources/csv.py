@@ -9,9 +9,11 @@ control character U+0001, so text that begins with it is written with one more a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.operators.profile import column_positions, profile_values
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 LOSSLESS_OPTIONS = {
@@ -47,13 +49,44 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     w.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema=None, infer: bool = False) -> DataFrame:
-    """Read headered CSV with an explicit schema, inferred types, or every column as text."""
+def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read headered CSV with an explicit schema, or every column as text."""
     r = spark.read.options(**READ_OPTIONS)
-    if schema is not None:
-        r = r.schema(schema)
-    elif infer:
-        r = r.option("inferSchema", "true")
-    df = r.csv(path)
+    df = (r if schema is None else r.schema(schema)).csv(path)
     return df.select(*[F.when(F.col(c).startswith(NULL_MARKER), F.substr(c, F.lit(2))).otherwise(F.col(c)).alias(c)
                        if kind == "string" else F.col(c) for c, kind in df.dtypes])
+
+
+#: Types that text columns may turn out to have, in order of preference, with the form of their values.
+VALUE_FORMS = {
+    "int": r"[+-]?[0-9]+",
+    "bigint": r"[+-]?[0-9]+",
+    "double": r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?",
+    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "timestamp": r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}.*",
+    "boolean": r"(?i)true|false",
+}
+
+
+def _value(c: str) -> Column:
+    return F.nullif(F.trim(c), F.lit(""))
+
+
+def infer_types(texts: DataFrame) -> DataFrame:
+    """``(position, feature, data_type, n_values)``: the first type that fits every value of a text column.
+
+    NULL, empty and blank texts are no values; a column without values stays text. All values
+    count, each distinct one being looked at once.
+    """
+    values = profile_values(texts.select(*[_value(c).alias(c) for c in texts.columns]), texts.columns).filter("value is not null")
+    fits = {kind: F.bool_and(F.col("value").rlike(rf"\A(?:{form})\z") & F.col("value").try_cast(kind).isNotNull())
+            for kind, form in VALUE_FORMS.items()}
+    found = values.groupBy("feature").agg(F.sum("n").alias("n_values"), *[fit.alias(kind) for kind, fit in fits.items()])
+    first = F.coalesce(*[F.when(F.col(kind), F.lit(kind)) for kind in fits], F.lit("string"))
+    return column_positions(texts.sparkSession, texts.columns).join(found, "feature", "left").select(
+        "position", "feature", first.alias("data_type"), F.coalesce("n_values", F.lit(0)).cast("long").alias("n_values"))
+
+
+def with_types(texts: DataFrame, kinds: dict[str, str]) -> DataFrame:
+    """Text columns turned into the types of ``kinds``; blank texts become NULL unless they stay text."""
+    return texts.select(*[F.col(c) if kinds[c] == "string" else _value(c).cast(kinds[c]).alias(c) for c in texts.columns])

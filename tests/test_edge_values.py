@@ -8,7 +8,7 @@ from tablelens.functions.text import to_number
 from tablelens.operators import profile as P
 from tablelens.plans import telemetry, video
 from tablelens.session import job_dir, stable_dir
-from tablelens.sources.csv import read_csv, write_csv
+from tablelens.sources.csv import infer_types, read_csv, with_types, write_csv
 from tablelens.sources.tables import fingerprint
 
 
@@ -56,3 +56,18 @@ def test_saved_models_outlast_the_session_and_follow_the_files(spark, tmp_path):
     before = fingerprint(spark, str(tmp_path), ["t"])
     spark.range(9).write.parquet(f"{tmp_path}/t.parquet/k=7")
     assert fingerprint(spark, str(tmp_path), ["t"]) != before
+
+
+def test_types_found_from_all_values(spark):
+    columns = {
+        "small": ["1", " -2 ", None], "large": ["1", "3000000000", ""], "decimal": ["1", "8192.0", "1e-3"], "day": ["2024-02-29", "  ", None],
+        "no_day": ["2024-02-29", "2023-02-29", None], "moment": ["2024-02-29T10:00:00Z", "2024-02-29 10:00", None],
+        "flag": ["true", "FALSE", None], "junk": ["1", "unknown", "2"], "blank": [None, "", " "], "line": ["5\n", "6", "7"]}
+    texts = spark.createDataFrame(list(zip(*columns.values(), strict=True)), ", ".join(f"{c} string" for c in columns))
+    found = {r.feature: (r.position, r.data_type, r.n_values) for r in infer_types(texts).collect()}
+    kinds = ["int", "bigint", "double", "date", "string", "timestamp", "boolean", "string", "string", "string"]
+    assert found == dict(zip(columns, zip(range(10), kinds, [2, 2, 3, 1, 2, 2, 2, 3, 0, 3], strict=True), strict=True))
+    typed = with_types(texts, {c: kind for c, (_, kind, _) in found.items()})
+    assert [kind for _, kind in typed.dtypes] == kinds
+    for c, (_, kind, n) in found.items():
+        assert kind == "string" or typed.filter(f"{c} is not null").count() == n

@@ -95,14 +95,20 @@ def test_shortest_distance_missing_target(spark, sf0001):
     assert [(r.source, r.target, r.distance) for r in got] == [("hub-north", "no-such-node", None)]
 
 
-def test_hot_hub_is_salted_and_exact(spark):
+def test_hub_with_most_edges(spark):
     # a made-up star: hub "h" holds most edges, plus a chain hanging off one leaf
     rows = [("h", f"l{i:02d}", 1 + i % 5) for i in range(40)] + [("c0", "l07", 2), ("c0", "c1", 3), ("c1", "c2", 1)]
     e = spark.createDataFrame([(min(a, b), max(a, b), w) for a, b, w in rows], "a string, b string, weight int")
-    adj, hot = G._salted_adjacency(G.adjacency(e), 4, 2 * len(rows))
-    assert hot == ["h"]
     origins = spark.createDataFrame([("c2",), ("l03",)], "origin string")
-    got = G.shortest_paths(e, origins, partitions=4).collect()
-    for o in ("c2", "l03"):
-        ref = _dijkstra(rows, o)
-        assert {r.node: r.distance for r in got if r.origin == o} == ref
+    for rounds in (1, 3):
+        got = G.shortest_paths(e, origins, rounds_per_job=rounds).collect()
+        for o in ("c2", "l03"):
+            assert {r.node: r.distance for r in got if r.origin == o} == _dijkstra(rows, o)
+
+
+def test_origin_without_edges_and_too_few_rounds(spark):
+    e = spark.createDataFrame([(f"n{i}", f"n{i + 1}", 1) for i in range(9)], "a string, b string, weight int")
+    alone = G.shortest_paths(e, spark.createDataFrame([("elsewhere",)], "origin string")).collect()
+    assert [tuple(r) for r in alone] == [("elsewhere", "elsewhere", 0)]
+    with pytest.raises(RuntimeError):
+        G.shortest_paths(e, spark.createDataFrame([("n0",)], "origin string"), max_rounds=4, rounds_per_job=2)

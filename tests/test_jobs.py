@@ -327,3 +327,17 @@ def test_boosted_metric_laws(spark, sf0001):
     test = modelling.training_rows(spark, sf0001).filter("side = 'test'")
     majority = test.groupBy("label").count().agg(F.max("count")).first()[0] / test.count()
     assert m["accuracy"] >= majority - 0.01
+
+
+def test_submission_scores_every_report_with_the_kept_model(spark, sf0001):
+    got = modelling.detection_submission(spark, sf0001)
+    reports = modelling.read_table(spark, sf0001, "unlabelled_devices").select(ID, "report_ts").distinct()
+    assert got.count() == reports.count() == got.join(reports, [ID, "report_ts"]).count()
+    assert got.filter("targets is null or targets < 0 or targets > 1").isEmpty()
+    out = got.inputFiles()[0].rsplit("/scores/", 1)[0]
+    right = {kind: spark.read.parquet(f"{out}/holdout_predictions/{kind}").agg(F.count_if(F.col("label") == F.col("prediction"))).first()[0]
+             for kind in ("forest", "boosted")}
+    assert [r.model for r in got.select("model").distinct().collect()] == [max(right, key=right.get)]
+    again = PipelineModel.load(f"{out}/model")
+    scores = modelling.M.positive_probability(again.transform(modelling.read_table(spark, sf0001, "unlabelled_devices")), "again")
+    assert scores.join(got, [ID, "report_ts"]).filter("abs(again - targets) > 1e-12").isEmpty()

@@ -15,7 +15,7 @@ from tablelens.operators import rows as R
 from tablelens.operators.joins import add_aligned, add_into
 from tablelens.operators.metrics import classification_report, roc_auc
 from tablelens.operators.sampling import hash_split
-from tablelens.operators.stats import chi_square_slots, correlation_matrix
+from tablelens.operators.stats import chi_square_levels, pearson_correlations, rank_correlations
 from tablelens.plans.documents import word_counts
 
 
@@ -125,23 +125,33 @@ def test_roc_auc_ties_count_half(spark):
 
 
 def test_chi_square_by_hand(spark):
-    # slot 0 tells the label, slot 1 is independent of it, slot 2 is constant
-    rows = [(float(y), Vectors.dense([y, k == 2, 5])) for y in (0, 1) for k in range(3)]
-    got = {r.slot: r for r in chi_square_slots(spark.createDataFrame(rows, ["label", "features"]), "features", "label").collect()}
-    assert (got[0].statistic, got[0].degrees_of_freedom, round(got[0].p_value, 6)) == (6.0, 1, 0.014306)
-    assert (got[1].statistic, got[1].degrees_of_freedom, got[1].p_value) == (0.0, 1, 1.0)
-    assert (got[2].statistic, got[2].degrees_of_freedom, got[2].p_value) == (0.0, 0, 1.0)
+    # "told" tells the label, "apart" is independent of it, "same" is constant; the last row has no label
+    rows = [(bool(y), str(y), "x" if k == 2 else None, "s") for y in (0, 1) for k in range(3)] + [(None, "2", None, "s")]
+    df = spark.createDataFrame(rows, "y boolean, told string, apart string, same string")
+    got = {(r.feature, r.level): (r.statistic, r.degrees_of_freedom, round(r.p_value, 6))
+           for r in chi_square_levels(df, ["told", "apart", "same"], "y").collect()}
+    assert got == {("told", "0"): (6.0, 1, 0.014306), ("told", "1"): (6.0, 1, 0.014306), ("told", "2"): (0.0, 0, 1.0),
+                   ("apart", "x"): (0.0, 1, 1.0), ("same", "s"): (0.0, 0, 1.0)}
 
 
-@pytest.mark.parametrize("method,bent", [("pearson", 0.981981), ("spearman", 1.0)])
-def test_correlation_by_hand(spark, method, bent):
+@pytest.mark.parametrize("correlate,bent", [(pearson_correlations, 0.981981), (rank_correlations, 1.0)])
+def test_correlation_by_hand(spark, correlate, bent):
     # b falls as a rises, c grows faster than a, d is constant
     df = spark.createDataFrame([(1.0, 9.0, 1.0, 3.0), (2.0, 7.0, 2.0, 3.0), (3.0, 5.0, 4.0, 3.0)], "a double, b double, c double, d double")
-    r = {(x.col_i, x.col_j): x.r for x in correlation_matrix(df, ["a", "b", "c", "d"], method).collect()}
+    r = {(x.col_i, x.col_j): x.r for x in correlate(df, ["a", "b", "c", "d"]).collect()}
     assert round(r["a", "b"], 6) == -1.0 and round(r["a", "c"], 6) == bent and round(r["a", "a"], 6) == 1.0
     assert all(v is None for k, v in r.items() if "d" in k)
 
 
+def test_rank_correlation_with_a_value_in_most_rows(spark):
+    # 0 has the ranks 1 to 18, so 9.5; b puts the last two rows the other way round; the NULL row is left out
+    rows = [(0.0, 1.0)] * 18 + [(5.0, 9.0), (7.0, 3.0), (None, 2.0)]
+    r = {(x.col_i, x.col_j): x.r for x in rank_correlations(spark.createDataFrame(rows, "a double, b double"), ["a", "b"]).collect()}
+    assert r["a", "a"] == 1.0 and round(r["a", "b"], 6) == round((18 + 2 * 8.5 * 9.5) / (18 + 8.5**2 + 9.5**2), 6)
+    empty = rank_correlations(spark.createDataFrame([], "a double, b double"), ["a", "b"]).collect()
+    assert [x.r for x in empty] == [None] * 4
+
+
 def test_label_aligned_sums(spark):
     left = spark.createDataFrame([("high", 3), ("low", 5)], "k string, l long")
     right = spark.createDataFrame([("high", 4), ("mid", 1)], "k string, r long")

@@ -6,6 +6,7 @@ import tempfile
 
 from tablelens.operators import boxes as B
 from tablelens.streaming import detections as SD
+from tablelens.streaming import frames as SF
 from tablelens.streaming import telemetry as ST
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -61,6 +62,29 @@ def test_detect_stream_late_box_revises_frame_and_replay_is_idempotent(spark):
     assert counts == {(0, 0): 2, (1, 1): 1}
 
 
+def _bright_corner_detector():
+    """Made up for the test: three boxes per frame, of which the second overlaps the first."""
+    def detect(tensors):
+        return [[[0, 0, 320, 320, 0.9, 0], [0, 0, 320, 300, 0.9, 0], [320, 320, 640, 640, 0.7, 7], [0, 0, 9, 9, 0.4, 0]] for _ in tensors]
+    return detect
+
+
+def test_frame_stream_scores_each_frame_once(spark):
+    root = tempfile.mkdtemp(prefix="tablelens-stream-")
+    kind = "video_id long, frame_no long, height int, width int, pixels binary"
+    whole = lambda n: (1, n, 64, 64, bytes(64 * 64 * 3))
+    batches = [[whole(0), (1, 1, 64, 64, None), (1, 2, 64, 64, b"broken off")], [whole(3), whole(0)]]  # frame 0 comes twice
+    names = spark.createDataFrame([(0, "walker")], "class_id int, name string")
+    for i, rows in enumerate(batches):
+        _write(spark, rows, kind, f"{root}/src/b{i}")
+        SF.start_score_stream(spark, f"{root}/src/*", spark.createDataFrame([], kind).schema, names, _bright_corner_detector,
+                              f"{root}/sink", f"{root}/ckpt").awaitTermination()
+    got = sorted(tuple(r) for r in SF.read_boxes(spark, f"{root}/sink").select(*SF.BOX_SCHEMA.names).collect())
+    assert got == [row for n in (0, 3) for row in ((1, n, 0, 0, 0, 0, 32, 32, 0.9, "walker"), (1, n, 7, 2, 32, 32, 64, 64, 0.7, "class_7"))]
+    assert sorted((r.frame_no, r.class_id, r.n) for r in SF.read_box_counts(spark, f"{root}/sink").collect()) == [
+        (0, 0, 1), (0, 7, 1), (3, 0, 1), (3, 7, 1)]
+
+
 REPORT_SCHEMA = "machine_identifier string, country_identifier string, report_ts timestamp, received_at timestamp, has_detections string"
 
 
