@@ -3,7 +3,7 @@ import random
 import pytest
 
 #: Columns beside the operators' own, with names that they use inside.
-CLASHING = ["id", "size", "part", "key", "words", "label", "row", "draw", "rank"]
+CLASHING = ["id", "size", "part", "key", "words", "label", "row", "draw", "rank", "copies", "copy", "kept", "n_words"]
 
 
 def prose(rng: random.Random, n: int) -> str:

@@ -108,3 +108,12 @@ def test_pipeline_stages(spark, sf001):
     assert sizes[0] > sizes[1] >= sizes[2] > sizes[3] > 0
     packed = corpus_pipeline.STAGES[-1][1](spark, now, sf001)
     assert packed.select("doc_id").distinct().count() == now.select("doc_id").distinct().count()
+
+
+def test_each_stage_with_odd_rows_and_clashing_columns(spark, make_docs, odd_texts):
+    rows = [(i, t, "web" if i % 2 else None, "en" if i % 3 else "de") for i, t in enumerate(odd_texts)]
+    for docs in (make_docs([*rows, rows[5], (None, "no id", "web", None)]), make_docs(rows).limit(0)):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            left = stage(spark, docs, "")
+            assert left.columns == docs.columns and left.count() <= 2 * docs.count(), name
+        assert corpus_pipeline.pack(spark, docs, "").select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
