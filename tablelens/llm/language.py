@@ -12,11 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.llm.gru import Params, label_positions, train
 from tablelens.llm.shingles import IS_SPACE, SpanHasher, runs_of
+from tablelens.session import job_dir
+from tablelens.sources.store import write_and_read
 
 #: Bytes that the network reads at once.
 WINDOW = 24
@@ -67,9 +69,9 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words = (named.join(F.broadcast(chosen), "id", "left_semi")
              .select("lang", F.explode(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))).alias("word"))
              .groupBy("lang", F.substring("word", 1, WINDOW).alias("word")).agg(F.count(F.lit(1)).alias("n")))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    rows = words.withColumn("place", place).filter(F.col("place") <= SAMPLE_WORDS).orderBy("lang", "place").collect()
-    languages = sorted({r["lang"] for r in rows})
+    words = write_and_read(words, f"{job_dir(docs.sparkSession, 'languages')}/words")  # the texts are read once
+    languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
+    rows = [r for x in languages for r in words.filter(F.col("lang") == x).orderBy(F.desc("n"), "word").limit(SAMPLE_WORDS).collect()]
     if len(languages) < 2:
         return LanguageModel(languages, None)
     texts = [r["word"].encode().lower()[:WINDOW] for r in rows]
