@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple (later columns break ties).
 
-    A hash aggregate with ``max_by`` over a struct, combined map-side, instead of a sort-based
-    ``row_number`` window: a key with many versions costs one row per task in the shuffle.
+    An aggregate with ``max_by`` over a struct is combined before the shuffle, unlike a
+    ``row_number`` window: a key with many versions costs one row per task.
     NULL keys form their own group.
     """
     rest = [c for c in df.columns if c not in keys]

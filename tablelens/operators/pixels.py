@@ -1,7 +1,8 @@
 """Pixel work on frame tables: letterboxed detector tensors, model scoring and box crops.
 
 Geometry (ratio, resized shape, pads) is computed by JVM expressions; only the pixel arrays go
-through Python, in Arrow batches (``mapInPandas``) with NumPy. Frames are decoded from
+through Python, in Arrow batches (``mapInPandas``) with NumPy. Pixels are read where they lie: a repeated
+frame is worked on again, and only its small result is dropped. Frames are decoded from
 ``height x width x 3`` BGR bytes; a NULL or truncated pixel buffer is reported, not raised.
 Models are passed as loaders (a callable returning the model), so each Python worker loads its
 model once and reuses it for every batch.
@@ -23,7 +24,8 @@ PAD_VALUE = 114
 TENSOR_SCHEMA = (
     "video_id long, frame_no long, status string, channels int, height int, width int, tensor binary"
 )
-BOX_SCHEMA = "video_id long, frame_no long, cell int, x1 double, y1 double, x2 double, y2 double, conf double, class_id int"
+FOUND_SCHEMA = ("video_id long, frame_no long, "
+                "found array<struct<x1: double, y1: double, x2: double, y2: double, conf: double, class_id: int>>")
 
 
 def decode(pixels, height: int, width: int) -> np.ndarray | None:
@@ -137,7 +139,7 @@ def score_frames(frames: DataFrame, load_detector: Callable[[], Callable], size:
     ``load_detector()`` returns a function from a list of ``3 x H x W`` tensors to a list of
     ``k x 6`` arrays ``(x1, y1, x2, y2, conf, class_id)`` in letterboxed input pixels. It is
     called once per Python worker. ``cell`` is the box's number in the detector's output for its
-    frame, and ``box_id`` a hash of frame and cell.
+    frame, and ``box_id`` a hash of frame and cell. A repeated frame gives its boxes once.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,17 +149,14 @@ def score_frames(frames: DataFrame, load_detector: Callable[[], Callable], size:
             results = detector([tensors[i] for i in ok]) if ok else []
             rows = []
             for i, boxes in zip(ok, results):
-                r = pdf.iloc[i]
-                for k, b in enumerate(np.asarray(boxes, dtype=np.float64).reshape(-1, 6)):
-                    rows.append((int(r.video_id), int(r.frame_no), k, b[0], b[1], b[2], b[3], b[4], int(b[5])))
-            yield pd.DataFrame(rows, columns=["video_id", "frame_no", "cell", "x1", "y1", "x2", "y2", "conf",
-                                              "class_id"])
+                found = [dict(zip(("x1", "y1", "x2", "y2", "conf"), map(float, b[:5])), class_id=int(b[5]))
+                         for b in np.asarray(boxes, dtype=np.float64).reshape(-1, 6)]
+                rows.append((int(pdf["video_id"].iat[i]), int(pdf["frame_no"].iat[i]), found))
+            yield pd.DataFrame(rows, columns=["video_id", "frame_no", "found"])
 
-    raw = with_geometry(frames, size).mapInPandas(run, BOX_SCHEMA)
-    return raw.select(
-        F.xxhash64("video_id", "frame_no", "cell").alias("box_id"), "video_id", "frame_no", "cell",
-        "x1", "y1", "x2", "y2", "conf", "class_id",
-    )
+    per_frame = with_geometry(frames, size).mapInPandas(run, FOUND_SCHEMA).dropDuplicates(["video_id", "frame_no"])
+    return per_frame.select("video_id", "frame_no", F.posexplode("found").alias("cell", "b")).select(
+        F.xxhash64("video_id", "frame_no", "cell").alias("box_id"), "video_id", "frame_no", "cell", "b.*")
 
 
 def classify_crops(boxes: DataFrame, frames: DataFrame, load_classifier: Callable[[], Callable]) -> DataFrame:
@@ -165,10 +164,12 @@ def classify_crops(boxes: DataFrame, frames: DataFrame, load_classifier: Callabl
 
     ``boxes`` are in source pixels (integer corners). ``load_classifier()`` returns a function
     from a list of ``h x w x 3`` BGR crops to a list of class ids. Boxes whose frame cannot be
-    decoded or whose crop is empty get no prediction.
+    decoded or whose crop is empty get no prediction. A frame meets all its boxes in one row, so its
+    pixels move once at most, however many boxes it has.
     """
-    f = frames.dropDuplicates(["video_id", "frame_no"]).select("video_id", "frame_no", "height", "width", "pixels")
-    j = boxes.select("box_id", "video_id", "frame_no", "x1", "y1", "x2", "y2").join(f, ["video_id", "frame_no"])
+    box = F.struct("box_id", "x1", "y1", "x2", "y2")
+    per_frame = boxes.groupBy("video_id", "frame_no").agg(F.collect_list(box).alias("boxes"))
+    j = frames.select("video_id", "frame_no", "height", "width", "pixels").join(per_frame, ["video_id", "frame_no"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         classifier = load_classifier()
@@ -178,15 +179,15 @@ def classify_crops(boxes: DataFrame, frames: DataFrame, load_classifier: Callabl
                 img = decode(r.pixels, int(r.height), int(r.width))
                 if img is None:
                     continue
-                crop = img[int(r.y1):int(r.y2), int(r.x1):int(r.x2)]
-                if crop.size == 0:
-                    continue
-                ids.append(int(r.box_id))
-                crops.append(crop)
+                for b in r.boxes:
+                    crop = img[int(b["y1"]):int(b["y2"]), int(b["x1"]):int(b["x2"])]
+                    if crop.size:
+                        ids.append(int(b["box_id"]))
+                        crops.append(crop)
             preds = classifier(crops) if crops else []
             yield pd.DataFrame({"box_id": ids, "predicted_class": [int(p) for p in preds]}, dtype="int64")
 
-    return j.mapInPandas(run, "box_id long, predicted_class long")
+    return j.mapInPandas(run, "box_id long, predicted_class long").dropDuplicates(["box_id"])
 
 
 def confirm_boxes(boxes: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -193,20 +193,24 @@ SELECT video_id, k AS sample_no, frame_no, ts_ms FROM s, range(lo, hi + 1) t(k)
 
 
 def frame_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The frame table written partitioned by video and read back unchanged."""
-    f = frames(spark, folder)
-    return write_and_read(f, f"{job_dir(spark, 'frame_store')}/frames", partition_by=["video_id"], tiebreak=["frame_no"])
+    """The frame table written partitioned by video and read back unchanged.
+
+    Decoded frames lie video by video, so every task writes its rows where they belong and no pixels are shuffled.
+    """
+    return write_and_read(frames(spark, folder), f"{job_dir(spark, 'frame_store')}/frames", partition_by=["video_id"], cluster=False)
 
 
 FRAME_STORE_SQL = "SELECT * FROM frames"
 
 
 def prepare_frames(spark: SparkSession, folder: str) -> DataFrame:
-    """Letterboxed float32 detector tensors for every frame, stored; returns shape and channel means."""
-    tensors = X.prepare_frames(B.distinct_frames(frames(spark, folder)), SIZE)
-    path = f"{job_dir(spark, 'prepare_frames')}/tensors"
-    stored = write_and_read(tensors, path)
-    return X.tensor_summary(stored)
+    """Letterboxed float32 detector tensors for every frame, stored; returns shape and channel means.
+
+    The store has a tensor for each row of the frame table, the result a row for each frame.
+    """
+    tensors = X.prepare_frames(frames(spark, folder), SIZE)
+    stored = write_and_read(tensors, f"{job_dir(spark, 'prepare_frames')}/tensors")
+    return X.tensor_summary(stored).dropDuplicates([*B.FRAME_KEY])
 
 
 def _known_classes(spark: SparkSession, folder: str) -> list[int]:

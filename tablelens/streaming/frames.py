@@ -37,7 +37,7 @@ def start_score_stream(spark: SparkSession, source: str, schema: T.StructType, n
 
     def process(batch: DataFrame, batch_id: int) -> None:
         own = batch.sparkSession
-        write_batch(score_frames(B.distinct_frames(batch), load_detector, size), f"{root}/candidates", batch_id)
+        write_batch(score_frames(batch, load_detector, size), f"{root}/candidates", batch_id)
         found = own.read.parquet(batch_path(f"{root}/candidates", batch_id)).filter(F.col("conf") > conf)
         kept = B.suppress_overlaps(found.withColumn("box_id", F.col("cell")), iou)
         write_batch(kept, f"{root}/kept", batch_id)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablelens.functions.dates import utc_date
 from tablelens.plans.telemetry import ID, LABEL
-from tablelens.streaming.sinks import file_stream, read_latest, upsert_sink
+from tablelens.streaming.sinks import SNAPSHOT_EVERY, file_stream, read_latest, upsert_sink
 
 DEVICE_SCHEMA = T.StructType(
     [
@@ -48,10 +48,11 @@ def latest_per_device(reports: DataFrame) -> DataFrame:
 
 
 def start_latest_upsert(spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str,
-                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+                        files_per_batch: int | None = None, available_now: bool = True,
+                        snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Merge each batch of reports into the per-device table at ``table``; resumable from ``checkpoint``."""
     q = latest_per_device(file_stream(spark, source, schema, files_per_batch)).writeStream.outputMode("update")
-    q = q.foreachBatch(upsert_sink(table)).option("checkpointLocation", checkpoint)
+    q = q.foreachBatch(upsert_sink(table, [ID], snapshot_every)).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
     return q.start()
 
@@ -69,10 +70,11 @@ def daily_counts(reports: DataFrame) -> DataFrame:
 
 
 def start_stream_counts(spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str,
-                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+                        files_per_batch: int | None = None, available_now: bool = True,
+                        snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Count reports as they arrive into ``table``; resumable from ``checkpoint`` without double counting."""
     q = daily_counts(file_stream(spark, source, schema, files_per_batch)).writeStream.outputMode("update")
-    q = q.foreachBatch(upsert_sink(table)).option("checkpointLocation", checkpoint)
+    q = q.foreachBatch(upsert_sink(table, COUNT_KEYS, snapshot_every)).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
     return q.start()
 

@@ -3,6 +3,7 @@
 import io
 import math
 import os
+import re
 import tempfile
 import zipfile
 
@@ -225,7 +226,7 @@ def test_prepare_frames_tensor_layout(spark):
 
 def test_score_frames_with_caller_model(spark):
     px = bytes(range(48)) * 1
-    frames = spark.createDataFrame([(7, 0, 4, 4, px), (7, 1, 4, 4, None)],
+    frames = spark.createDataFrame([(7, 0, 4, 4, px), (7, 1, 4, 4, None), (7, 0, 4, 4, px)],  # frame 0 comes twice
                                    "video_id long, frame_no long, height int, width int, pixels binary")
 
     def load():
@@ -234,6 +235,25 @@ def test_score_frames_with_caller_model(spark):
     got = X.score_frames(frames, load, 64).collect()
     assert sorted((r.frame_no, r.class_id, r.conf) for r in got) == [(0, 5, 0.9), (0, 6, 0.5)]
     assert len({r.box_id for r in got}) == 2
+    assert sorted((r.cell, r.x1, r.y2) for r in got) == [(0, 1.0, 4.0), (1, 0.0, 1.0)]
+    assert "pixels" not in "".join(_exchanged(X.score_frames(frames, load, 64)))
+
+
+def _exchanged(df) -> list[str]:
+    """What each shuffle of the plan of ``df`` takes in."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return re.findall(r"\(\d+\) Exchange\nInput.*", plan)
+
+
+def test_frame_jobs_keep_repeated_frames_apart_from_stored_rows(spark, tmp_path):
+    px = bytes(range(48))
+    rows = [(1, 0, 0, 4, 4, px), (1, 0, 0, 4, 4, px), (1, 1, 40, 4, 4, px[:9]), (2, 0, 0, 4, 4, None)]
+    spark.createDataFrame(rows, "video_id long, frame_no long, ts_ms long, height int, width int, pixels binary").write.parquet(
+        f"{tmp_path}/frames.parquet")
+    stored = video.frame_store(spark, str(tmp_path))
+    assert sorted(map(str, stored.collect())) == sorted(map(str, spark.read.parquet(f"{tmp_path}/frames.parquet").collect()))
+    ready = video.prepare_frames(spark, str(tmp_path)).collect()
+    assert sorted((r.video_id, r.frame_no, r.status) for r in ready) == [(1, 0, "ok"), (1, 1, "truncated"), (2, 0, "missing")]
 
 
 def _tiny_workbook() -> bytes:
@@ -305,7 +325,7 @@ def test_detection_rate_by_value_by_hand(spark):
 def test_confirm_boxes_keeps_agreeing_class(spark):
     # a made-up 4 x 4 frame: left half blue, right half red (BGR bytes)
     px = bytes(([255, 0, 0] * 2 + [0, 0, 255] * 2) * 4)
-    frames = spark.createDataFrame([(1, 0, 4, 4, px)], "video_id long, frame_no long, height int, width int, pixels binary")
+    frames = spark.createDataFrame([(1, 0, 4, 4, px)] * 2, "video_id long, frame_no long, height int, width int, pixels binary")
     boxes = spark.createDataFrame(
         [(10, 1, 0, 0, 0, 2, 4, 0.9, 0), (11, 1, 0, 2, 0, 4, 4, 0.9, 0), (12, 1, 0, 2, 0, 4, 4, 0.8, 2),
          (13, 1, 0, 3, 3, 3, 3, 0.8, 2)],
@@ -316,6 +336,7 @@ def test_confirm_boxes_keeps_agreeing_class(spark):
         return lambda crops: [int(np.argmax(c.reshape(-1, 3).mean(axis=0))) for c in crops]
 
     preds = X.classify_crops(boxes, frames, load)
+    assert preds.count() == 3
     kept = sorted(r.box_id for r in X.confirm_boxes(boxes, preds).collect())
     assert kept == [10, 12]  # box 11 is red but labelled 0; box 13 is empty and gets no prediction
 

@@ -8,6 +8,7 @@ from tablelens.operators import boxes as B
 from tablelens.streaming import detections as SD
 from tablelens.streaming import frames as SF
 from tablelens.streaming import telemetry as ST
+from tablelens.streaming.sinks import newest_snapshot
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -104,8 +105,11 @@ def test_report_streams_handle_late_and_resent_rows(spark):
     source = f"{root}/src"
     for i, rows in enumerate(batches):
         _write(spark, rows, schema, f"{source}/b{i}")
-    ST.start_latest_upsert(spark, f"{source}/*", schema, f"{root}/dev", f"{root}/ck1").awaitTermination()
-    ST.start_stream_counts(spark, f"{source}/*", schema, f"{root}/cnt", f"{root}/ck2").awaitTermination()
+    # one file a batch: a snapshot covers the first two batches, the third comes after it
+    ST.start_latest_upsert(spark, f"{source}/*", schema, f"{root}/dev", f"{root}/ck1", files_per_batch=1, snapshot_every=2).awaitTermination()
+    ST.start_stream_counts(spark, f"{source}/*", schema, f"{root}/cnt", f"{root}/ck2", files_per_batch=1, snapshot_every=2).awaitTermination()
+    assert newest_snapshot(spark, f"{root}/dev") == newest_snapshot(spark, f"{root}/cnt") == 1
+    assert newest_snapshot(spark, f"{root}/none") is None
 
     dev = {r.machine_identifier: r for r in ST.read_device_table(spark, f"{root}/dev").collect()}
     assert dev["d1"].received_at == dev["d1"].report_ts
