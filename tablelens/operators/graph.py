@@ -1,20 +1,28 @@
-"""Weighted undirected graphs stored as edge tables, and shortest paths by frontier relaxation.
-
-Shortest paths run Bellman-Ford rounds as joins: distances that dropped in the last round are
-spread over the edges of their node, and every ``(origin, node)`` keeps its least candidate. A
-round reads the distances once, so a job can chain several rounds and its plan grows only with
-their number. Each job ends in a written table, so a lost executor repeats one job at most. A node
-with very many edges is split by the join's skew handling. Many origins share one loop.
+"""Weighted undirected graphs stored as edge tables, and shortest paths by blocks of edges.
+
+Edges are sorted by their ends' names and cut into blocks of bounded size. A round hands every block
+the distances known for its nodes; the block spreads them over its own edges until none drops any more and
+returns those that did. So a round follows a path as far as it stays in one block, and the number of
+rounds is that of the changes between blocks on a shortest path, not of its edges. It is small where
+linked nodes have similar names, as hosts and regions do. A hub's edges may lie in many blocks. Each
+round ends in a written table, so a lost executor repeats one round at most.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.session import discard, job_dir
 from tablelens.sources.store import write_and_read
 
+#: Edges of a block, and origins whose distances a task holds at once.
+BLOCK_EDGES, ORIGINS = 200_000, 64
+
+_FAR = np.int64(2**62)
+
 
 def undirected_edges(df: DataFrame, src: str, dst: str, weight: str, order: list[str]) -> DataFrame:
     """``(a, b, weight, n_obs)``: one edge per unordered node pair, ``a < b`` in code-point order.
@@ -47,42 +55,56 @@ def nodes_with_degree(edges: DataFrame) -> DataFrame:
     return adj.groupBy("node").agg(F.count_distinct("nbr").alias("degree"))
 
 
-def _relaxed(state: DataFrame, ways: DataFrame) -> DataFrame:
-    """One round: improved distances spread over every edge, all others stay where they are."""
-    steps = F.when(F.col("fresh"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    moved = state.withColumn("moves", F.explode(steps)).join(ways, ["node", "moves"])
-    best = moved.groupBy("origin", F.col("nbr").alias("node")).agg(
-        F.min(F.col("d") + F.col("w")).alias("d"), F.min(F.when(~F.col("moves"), F.col("d"))).alias("old"))
-    return best.select("origin", "node", "d", (F.col("old").isNull() | (F.col("d") < F.col("old"))).alias("fresh"))
-
-
-def shortest_paths(edges: DataFrame, origins: DataFrame, max_rounds: int | None = None, rounds_per_job: int = 8) -> DataFrame:
+def _settled(known: pa.Table, ways: pa.Table) -> pa.Table:
+    """``(origin, node, d)`` for distances that drop when ``known`` ones spread over the edges of one block."""
+    if not len(ways) or not any(known["fresh"].to_pylist()):
+        return known.select(["origin", "node", "d"]).slice(0, 0)
+    nodes = pa.chunked_array([c for t, k in ((ways, "a"), (ways, "b"), (known, "node")) for c in t[k].chunks]).combine_chunks()
+    nodes, origins = nodes.dictionary_encode(), known["origin"].combine_chunks().dictionary_encode()
+    a, b, at = np.split(nodes.indices.to_numpy(), [len(ways), 2 * len(ways)])
+    start, end, length = np.concatenate([a, b]), np.concatenate([b, a]), np.tile(ways["w"].to_numpy(), 2)
+    order = np.argsort(end, kind="stable")
+    start, end, length = start[order], end[order], length[order]
+    first = np.flatnonzero(np.diff(end, prepend=-1))
+    before = np.full((len(origins.dictionary), len(nodes.dictionary)), _FAR)
+    before[origins.indices.to_numpy(), at] = known["d"].to_numpy()
+    now, last = before.copy(), None
+    while last is None or (now < last).any():
+        last = now.copy()
+        now[:, end[first]] = np.minimum(last[:, end[first]], np.minimum.reduceat(last[:, start] + length, first, axis=1))
+    i, k = np.nonzero((now < before) & (now < _FAR))
+    return pa.table({"origin": origins.dictionary.take(pa.array(i)), "node": nodes.dictionary.take(pa.array(k)), "d": now[i, k]})
+
+
+def shortest_paths(edges: DataFrame, origins: DataFrame, max_rounds: int | None = None, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """``(origin, node, distance)`` for every node reachable from each origin (0 at the origin).
 
-    ``origins`` has one column ``origin``. Weights must be non-negative. A Spark job runs
-    ``rounds_per_job`` rounds and writes the distances; the loop ends when no distance dropped in
-    a job's last round. Raises if it has not settled after ``max_rounds`` (default: the node
-    count, the Bellman-Ford bound).
+    ``origins`` has one column ``origin``. Weights must be non-negative whole numbers. The loop ends when no
+    distance dropped in a round. Raises if it has not settled after ``max_rounds`` (default: one
+    more than there are edges, which always suffices).
     """
     spark = edges.sparkSession
-    if not edges.filter(F.col("weight") < 0).isEmpty():
+    n_edges, n_negative = edges.agg(F.count(F.lit(1)), F.count_if(F.col("weight") < 0)).first()
+    if n_negative:
         raise ValueError("shortest paths need non-negative weights")
     work = job_dir(spark, "shortest_paths")
-    moves = adjacency(edges).withColumn("moves", F.lit(True))
-    nodes = moves.select("node").unionByName(origins.select(F.col("origin").alias("node"))).distinct()
-    stays = nodes.select("node", F.col("node").alias("nbr"), F.lit(0).cast("long").alias("w"), F.lit(False).alias("moves"))
-    ways = write_and_read(moves.unionByName(stays), f"{work}/ways")
-    if max_rounds is None:
-        max_rounds = nodes.count() + 1
-
+    ways = edges.select("a", "b", F.col("weight").cast("long").alias("w")).repartitionByRange(-(-n_edges // block_edges) or 1, "a", "b")
+    ways = write_and_read(ways.withColumn("block", F.spark_partition_id()), f"{work}/ways")
+    seats = write_and_read(ways.select("block", F.explode(F.array("a", "b")).alias("node")).distinct(), f"{work}/seats")
     state = write_and_read(origins.distinct().select(
         "origin", F.col("origin").alias("node"), F.lit(0).cast("long").alias("d"), F.lit(True).alias("fresh")), f"{work}/0")
-    for done in range(0, max_rounds, rounds_per_job):
-        for _ in range(rounds_per_job):
-            state = _relaxed(state, ways)
-        state = write_and_read(state, f"{work}/{done + rounds_per_job}")
-        discard(spark, f"{work}/{done}")
+    shares = -(-state.count() // ORIGINS) or 1
+    dealt = ways.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    kind = state.select("origin", "node", "d").schema
+
+    for turn in range(1, (max_rounds or n_edges + 1) + 1):
+        known = state.join(seats, "node").withColumn("share", F.pmod(F.hash("origin"), F.lit(shares)))
+        dropped = known.groupBy("block", "share").cogroup(dealt.groupBy("block", "share")).applyInArrow(_settled, kind)
+        state = state.withColumn("fresh", F.lit(False)).unionByName(dropped.withColumn("fresh", F.lit(True)))
+        state = write_and_read(state.groupBy("origin", "node").agg(F.min("d").alias("d"), F.max("fresh").alias("fresh")), f"{work}/{turn}")
+        discard(spark, f"{work}/{turn - 1}")
         if state.filter("fresh").isEmpty():
             discard(spark, f"{work}/ways")
+            discard(spark, f"{work}/seats")
             return state.select("origin", "node", F.col("d").alias("distance"))
     raise RuntimeError(f"shortest paths did not settle within {max_rounds} rounds")

@@ -77,6 +77,16 @@ def test_edge_normalize_latest_wins(spark):
     assert [(r.a, r.b, r.weight, r.n_obs) for r in got] == [("a", "b", 7, 2)]
 
 
+def test_more_origins_than_a_task_holds(spark):
+    # a made-up ring with one chord; every node is an origin
+    rows = [(f"r{i:03d}", f"r{(i + 1) % 150:03d}", 1 + i % 3) for i in range(150)] + [("r010", "r090", 2)]
+    e = spark.createDataFrame([(min(a, b), max(a, b), w) for a, b, w in rows], "a string, b string, weight int")
+    names = sorted({a for a, _, _ in rows})
+    got = {(r.origin, r.node): r.distance for r in
+           G.shortest_paths(e, spark.createDataFrame([(n,) for n in names], "origin string"), block_edges=60).collect()}
+    assert got == {(o, n): d for o in names for n, d in _dijkstra(rows, o).items()}
+
+
 def test_link_table_hubs_match_dijkstra(spark, sf001):
     e = L.edges(spark, sf001).collect()
     triples = [(r.a, r.b, r.weight) for r in e]
@@ -100,8 +110,8 @@ def test_hub_with_most_edges(spark):
     rows = [("h", f"l{i:02d}", 1 + i % 5) for i in range(40)] + [("c0", "l07", 2), ("c0", "c1", 3), ("c1", "c2", 1)]
     e = spark.createDataFrame([(min(a, b), max(a, b), w) for a, b, w in rows], "a string, b string, weight int")
     origins = spark.createDataFrame([("c2",), ("l03",)], "origin string")
-    for rounds in (1, 3):
-        got = G.shortest_paths(e, origins, rounds_per_job=rounds).collect()
+    for edges in (1, 7, 1000):  # the hub's edges lie in many blocks, in some, in one
+        got = G.shortest_paths(e, origins, block_edges=edges).collect()
         for o in ("c2", "l03"):
             assert {r.node: r.distance for r in got if r.origin == o} == _dijkstra(rows, o)
 
@@ -111,4 +121,4 @@ def test_origin_without_edges_and_too_few_rounds(spark):
     alone = G.shortest_paths(e, spark.createDataFrame([("elsewhere",)], "origin string")).collect()
     assert [tuple(r) for r in alone] == [("elsewhere", "elsewhere", 0)]
     with pytest.raises(RuntimeError):
-        G.shortest_paths(e, spark.createDataFrame([("n0",)], "origin string"), max_rounds=4, rounds_per_job=2)
+        G.shortest_paths(e, spark.createDataFrame([("n0",)], "origin string"), max_rounds=4, block_edges=1)
