@@ -92,7 +92,7 @@ def _records(data: bytes) -> Iterator[tuple[int, int, dict[str, str]]]:
         at = end
 
 
-def _files(spark: SparkSession, path: str) -> DataFrame:
+def _files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select(F.col("path").alias("file"), "content")
 
 
@@ -128,8 +128,9 @@ def build_index(spark: SparkSession, archive: str, path: str) -> None:
 def read_captures(spark: SparkSession, archive: str, index: str, urls: Sequence[str] | None = None) -> DataFrame:
     """``(page_id, url, payload_bytes, payload_digest, record_type, refers_to, payload)`` of indexed records.
 
-    Returns all captures of ``urls``, or of every address. The payload's size and digest are computed from
-    a response; a revisit has no payload and names those of the record that it refers to.
+    Returns all captures of ``urls``, or of every address. With ``urls``, only the files that hold their
+    captures are read. The payload's size and digest are computed from a response; a revisit has no
+    payload and names those of the record that it refers to.
     """
     wanted = None if urls is None else sorted({sort_key(re.sub(r"[\x00-\x20\x7F]", "%20", u)) for u in urls})
     blocks = spark.read.schema("first string, last string, lines binary").parquet(index)
@@ -171,5 +172,9 @@ def read_captures(spark: SparkSession, archive: str, index: str, urls: Sequence[
                                 headers["WARC-Type"], page(headers.get("WARC-Refers-To")), payload))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), kind, strict=True)], schema=kind)
 
-    return _files(spark, archive).join(ranges, "file").select("content", "ranges").mapInArrow(
+    files = _files(spark, archive)
+    if wanted is not None:
+        named = [r["file"] for r in ranges.select("file").collect()]  # no more than the captures asked for
+        files = _files(spark, named) if named else files.limit(0)
+    return files.join(ranges, "file").select("content", "ranges").mapInArrow(
         cut, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")

@@ -90,6 +90,9 @@ def test_archives_round_trip(spark, tmp_path):
     assert all(bytes(r.payload) in groups for r in found if r.record_type == "response") and len(found) == len(pages)
     some = read_captures(spark, f"{tmp_path}/a", f"{tmp_path}/i", ["http://b.example.org/3?q=1", "http://a.example.org/x y\n", "http://none/"])
     assert {r.page_id for r in some.collect()} == {3, 10, 17, 24, 40}
+    one = read_captures(spark, f"{tmp_path}/a", f"{tmp_path}/i", ["http://a.example.org/x y\n"])
+    assert len([f for f in one.inputFiles() if "/a/" in f]) == 1 and [r.page_id for r in one.collect()] == [40]
+    assert read_captures(spark, f"{tmp_path}/a", f"{tmp_path}/i", ["http://none/"]).isEmpty()
 
 
 def test_sort_key_reverses_the_host():
