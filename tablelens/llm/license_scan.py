@@ -20,11 +20,13 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 BASE_PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
-#: Label, keyword and title of each license; {v} stands for the versions that follow.
+#: Label, keyword, title and versions of each license. Every text that a title matches holds the keyword, so
+#: titles that share no words have a line each.
 TITLES = [
     ("apache", "apache", "apache (?:software )?license", ["1.0", "1.1", "2.0"]),
     ("gpl", "general public", "(?:gnu )?general public license", ["1.0", "2.0", "3.0"]),
-    ("lgpl", "lesser", "(?:gnu )?(?:lesser|library) general public license", ["2.0", "2.1", "3.0"]),
+    ("lgpl", "lesser general", "(?:gnu )?lesser general public license", ["2.0", "2.1", "3.0"]),
+    ("lgpl", "library general", "(?:gnu )?library general public license", ["2.0", "2.1", "3.0"]),
     ("agpl", "affero", "(?:gnu )?affero general public license", ["1.0", "3.0"]),
     ("mpl", "mozilla", "mozilla public license", ["1.0", "1.1", "2.0"]),
     ("epl", "eclipse", "eclipse public license", ["1.0", "2.0"]),
@@ -47,7 +49,8 @@ TITLES = [
     ("isc", "isc", "isc license", []),
     ("zlib", "zlib", "zlib license", []),
     ("unlicense", "unlicense", "unlicense", []),
-    ("wtfpl", "wtf", "(?:wtfpl|do what the fuck you want to public license)", []),
+    ("wtfpl", "wtfpl", "wtfpl", []),
+    ("wtfpl", "what the fuck", "do what the fuck you want to public license", []),
     ("python", "python", "python software foundation license", ["2.0"]),
     ("ofl", "open font", "(?:sil )?open font license", ["1.0", "1.1"]),
 ]
@@ -88,7 +91,7 @@ def signature_rules() -> list[Rule]:
                 Rule(name, key, f"(?:licensed|released|distributed|available) under (?:the )?(?:terms of the )?{title}{after}", 80 - (not v)),
                 Rule(name, key, f"{title}{after}", 60 - 20 * (not v)),
             ]
-    return sorted(out, key=lambda r: -r.rank)
+    return sorted(dict.fromkeys(out), key=lambda r: -r.rank)
 
 
 def _words_in(part: Column) -> Column:

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tablelens.llm.license_scan import BASE_PHRASES, scan_licenses
+from tablelens.llm.license_scan import BASE_PHRASES, scan_licenses, signature_rules
 from tablelens.llm.placement import Shard, even_tree, place_on_shards
 from tablelens.llm.quality import keep_good_texts, rate_quality
 from tablelens.llm.source_mix import mix_sources
@@ -61,11 +61,29 @@ def test_base_phrases(make_docs, odd_texts):
 
 @pytest.mark.parametrize("text,labels", [
     ("Licensed under the Apache License, Version 2.0.", "apache,apache-2.0"),  # the longer match hides the bare title
-    ("SPDX-License-Identifier: MIT", "mit"), (LICENSES[-1], "mit"), ("GNU Lesser General Public License", "gpl,lgpl"), ("nothing", "")])
+    ("SPDX-License-Identifier: MIT", "mit"), (LICENSES[-1], "mit"), ("GNU Lesser General Public License", "gpl,lgpl"), ("nothing", ""),
+    ("GNU Library General Public License, version 2", "gpl,lgpl-2.0"), ("Do What The Fuck You Want To Public License", "wtfpl")])
 def test_signature_labels(make_docs, text, labels):
     assert scan_licenses(make_docs([(1, text)])).first().labels == labels
 
 
+def matched_by(pattern):
+    """Every text that a pattern of groups, choices and optional parts matches."""
+    part = re.search(r"\(\?:([^()]*)\)(\??)|\[(\w+)\]|([\w ])(\?)", pattern)
+    if not part:
+        return {pattern}
+    group, maybe, letters, letter, _ = part.groups()
+    choices = list(letters) if letters else [letter, ""] if letter else group.split("|") + [""] * bool(maybe)
+    return set().union(*(matched_by(pattern[:part.start()] + c + pattern[part.end():]) for c in choices))
+
+
+def test_every_match_holds_the_keyword_of_its_rule():
+    for rule in signature_rules():
+        texts = matched_by(rule.pattern)
+        assert all(re.fullmatch(rule.pattern, t) for t in texts)
+        assert [t for t in texts if rule.keyword not in t] == []
+
+
 def test_mix_meets_targets(make_docs):
     rng = random.Random(5)
     rows = [(i, prose(rng, rng.randint(1, 60)), rng.choice(["a"] * 6 + ["b", "c", "d", None])) for i in range(600)]
