@@ -12,18 +12,43 @@ from tablelens.llm.columns import computed_once
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW = 8
 
-#: The most frequent function words of English, German, French and Spanish.
+#: The most frequent function words of languages in Latin script, in lower case: English, German, French, Spanish,
+#: Portuguese, Italian, Romanian, Catalan, Dutch, Swedish, Danish and Norwegian, Finnish, Estonian, Polish, Czech and
+#: Slovak, Croatian and Slovenian, Hungarian, Lithuanian, Latvian, Turkish, Indonesian and Malay, Vietnamese, Tagalog, Swahili.
 STOP_WORDS = """
 the of and to in is was that for it with as on be at by this are or an from not have but
 der die das und ist in den von zu mit auf nicht ein eine für als auch des dem im sich es
 le la les de des et un une du est que en dans qui pour par sur pas au ce il plus avec
 el los las y que en un una por con para es del se no al lo como más su
+o a os as e do da dos das em um uma não que com por mais foi
+il lo gli di che è un una non per con sono della del nel alla anche
+și în la cu de nu este pe care din mai sunt
+i el els amb per no és dels va més
+de het een en van is dat niet op te zijn met voor maar ook aan er
+och att det som en på är av för inte med den till har om ett
+og i det at en til er som på de med af ikke av for har et jeg
+ja on ei se että oli hän mutta ovat kun niin myös tai
+ja on ei et see ta oli kui ka mis aga
+i w na z do to się nie że jest o jak po ale od za przez
+a se na v je že to s z i o do ve pro jako ale sa čo nie
+i je u na se da su za od s što in ne ki so pa
+a az és hogy nem is egy ez meg de volt van csak
+ir yra į kad su iš tai kaip bet buvo
+un ir ka no ar uz par bija kas arī
+ve bir bu da de için ile çok ne gibi daha olarak
+yang dan di itu dengan untuk tidak ini dari dalam pada adalah
+và là của có không một được cho trong với người những các
+ang ng sa na mga ay at hindi ito
+ya na wa kwa ni katika la za kuwa
 """.split()
 
+#: Letters, with their marks, of scripts other than Latin, whose languages the stop words leave out.
+OTHER_LETTER, LATIN_LETTER = r"[\p{L}\p{M}&&[^\p{IsLatin}\p{IsInherited}]]", r"\p{IsLatin}"
+
 
 @dataclass(frozen=True)
 class Threshold:
-    """Keep a text only if ``measure`` lies between ``least`` and ``most``."""
+    """Keep a text only if ``measure`` lies between ``least`` and ``most``, or is NULL as it says nothing about the text."""
 
     measure: str
     least: float = float("-inf")
@@ -60,28 +85,34 @@ def _repeated_words(docs: DataFrame) -> DataFrame:
 
 
 def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and every measure that a threshold may name, for every row of ``docs``."""
+    """The id and every measure that a threshold may name, for every row of ``docs``.
+
+    ``stop_word_share`` is NULL for texts with more letters of other scripts than of the Latin one.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
+    others = F.regexp_count(text, F.lit(OTHER_LETTER))
+    foreign = F.when(text.rlike(OTHER_LETTER), others > F.regexp_count(text, F.lit(LATIN_LETTER))).otherwise(F.lit(False))
     rows = docs.select(F.col(id_col).alias("doc_id"), computed_once(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).alias("words"),
                        computed_once(F.regexp_count(text, F.lit("[#*$%&|<>]"))).cast("long").alias("n_symbols"),
-                       computed_once(F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD))).alias("lines"))
-    stop = computed_once(F.size(F.filter("words", lambda w: w.isin(STOP_WORDS))))
+                       computed_once(F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD))).alias("lines"),
+                       computed_once(foreign).alias("foreign"))
+    stop = computed_once(F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))))
     rows = _repeated_words(rows.withColumn("n_words", F.size("words").cast("long")))
     per_word = lambda c: c / F.greatest("n_words", F.lit(1))
     rows = rows.select("doc_id", "n_words", F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
                        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-                       "n_repeat_words", F.size("lines").alias("n_lines"), stop.alias("n_stop_words"))
+                       "n_repeat_words", F.size("lines").alias("n_lines"), stop.alias("n_stop_words"), "foreign")
     return rows.select(
         "*", per_word(F.col("word_chars")).alias("chars_per_word"), per_word(F.col("n_symbols")).alias("symbols_per_word"),
-        per_word(F.col("n_stop_words")).alias("stop_word_share"), per_word(F.col("n_repeat_words")).alias("repeated_word_share"),
+        F.when(~F.col("foreign"), per_word(F.col("n_stop_words"))).alias("stop_word_share"), per_word(F.col("n_repeat_words")).alias("repeated_word_share"),
         (F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))).alias("duplicate_line_share"))
 
 
 def verdict(thresholds: list[Threshold]) -> Column:
-    """True if every measure keeps to its threshold."""
+    """True if every measure that is not NULL keeps to its threshold."""
     out = F.lit(True)
     for t in thresholds:
-        out = out & F.col(t.measure).between(t.least, t.most)
+        out = out & F.coalesce(F.col(t.measure).between(t.least, t.most), F.lit(True))
     return out
 
 

@@ -42,6 +42,22 @@ def test_good_texts_keep_their_columns(make_docs):
     assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [1, 1]
 
 
+@pytest.mark.parametrize("text", [
+    "Утром мы вышли из дома и пошли к реке, где уже ждали наши друзья. Они принесли хлеб, сыр и яблоки, а мы взяли чай IBM.",
+    "Το πρωί βγήκαμε από το σπίτι και πήγαμε στο ποτάμι, όπου μας περίμεναν οι φίλοι μας με ψωμί, τυρί και πολλά μήλα.",
+    "خرجنا في الصباح من البيت وذهبنا إلى النهر حيث كان أصدقاؤنا ينتظروننا ومعهم الخبز والجبن والتفاح وجلسنا هناك حتى المساء ثم عدنا",
+    "우리는 아침에 집을 나와 강으로 갔다. 그곳에는 친구들이 빵과 치즈와 사과를 가지고 기다리고 있었다. 우리는 저녁까지 함께 앉아 이야기를 나누고 노래를 불렀다.",
+    "IN THE MORNING WE LEFT THE HOUSE AND WALKED TO THE RIVER, WHERE OUR FRIENDS SAT WITH BREAD, CHEESE AND APPLES.",
+    "Rano wyszliśmy z domu i poszliśmy nad rzekę, gdzie czekali już nasi przyjaciele. Przynieśli chleb, ser i jabłka, a my wzięliśmy herbatę."])
+def test_clean_texts_of_any_script_and_case_are_kept(make_docs, text):
+    assert rate_quality(make_docs([(1, text)])).first().kept
+
+
+def test_texts_without_stop_words_are_dropped(make_docs):
+    rows = [(1, " ".join(f"item{i}" for i in range(40))), (2, " ".join(str(i) for i in range(100, 140)))]
+    assert not any(r.kept for r in rate_quality(make_docs(rows)).collect())
+
+
 LICENSES = ["MIT License", "the MIT\n * license. Apache License, Version 2.0; permit license", "mit licenses, smit license",
             "GNU General Public License v3 or mit-licenseé mit license", "all good", "İ MİT license K", "é mit license",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this"]
