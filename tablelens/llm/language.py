@@ -23,7 +23,7 @@ from tablelens.sources.store import write_and_read
 #: Bytes that the network reads at once.
 WINDOW = 24
 
-#: Labelled documents, and distinct words of them per language, that the network learns from.
+#: Labelled documents (about so many) and distinct words of them that the network learns from, for each language.
 SAMPLE_DOCS, SAMPLE_WORDS = 2_000, 12_000
 
 #: Words remembered by one task; beyond it, memory starts afresh.
@@ -58,15 +58,18 @@ def _matrix(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nda
 
 
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Train on a sample of at most ``SAMPLE_DOCS`` rows that have a text and a language.
+    """Train on a sample of the rows that have a text and a language: about ``SAMPLE_DOCS`` ids of each language.
 
-    The sample is drawn by a hash of the id. Only counts of its distinct words reach the driver, at
-    most ``SAMPLE_WORDS`` for each language in the sample. Languages count alike, however rare.
+    The sample is drawn by a hash of the id; a language with fewer ids gives (nearly) all, and at least one. Only
+    counts of the sample's distinct words reach the driver, at most ``SAMPLE_WORDS`` for each language.
+    Languages count alike, however rare.
     """
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     named = named.filter("text is not null and lang is not null")
-    chosen = named.select("id").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCS).distinct()
-    words = (named.join(F.broadcast(chosen), "id", "left_semi")
+    named = named.withColumn("draw", F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(2**53)))
+    share = F.lit(SAMPLE_DOCS) / F.approx_count_distinct("draw")
+    shares = named.groupBy("lang").agg(F.greatest(share, F.min("draw")).alias("share"))
+    words = (named.join(F.broadcast(shares), "lang").filter("draw <= share")
              .select("lang", F.explode(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))).alias("word"))
              .groupBy("lang", F.substring("word", 1, WINDOW).alias("word")).agg(F.count(F.lit(1)).alias("n")))
     words = write_and_read(words, f"{job_dir(docs.sparkSession, 'languages')}/words")  # the texts are read once
@@ -131,6 +134,10 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def _has_letter(text: str | None) -> bool:
+    return text is not None and any(map(str.isalpha, text))
+
+
 def _recognised(model: LanguageModel, texts: list[str | None], label: Labeller | None) -> tuple[list[str], list[float]]:
     """Language and score of each text."""
     names, scores = [], []
@@ -138,7 +145,7 @@ def _recognised(model: LanguageModel, texts: list[str | None], label: Labeller |
         share = label(run) if label else np.ones((len(run), max(1, len(model.languages))))
         best = share.argmax(axis=1)
         for i, text in enumerate(texts[first : first + len(run)]):
-            known = bool(model.languages) and text is not None and any(map(str.isalpha, text))
+            known = bool(model.languages) and _has_letter(text)
             names.append(model.languages[best[i]] if known else UNKNOWN)
             scores.append(min(1.0, float(share[i, best[i]])) if known else 0.0)
     return names, scores
@@ -163,13 +170,20 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
 
 
 def keep_recognised(docs: DataFrame, model: LanguageModel, least: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose language the model tells with a score of ``least`` or more, with all columns."""
+    """The rows of ``docs`` whose language the model tells with a score of ``least`` or more, with all columns.
+
+    If the model knows no language, all texts with a letter stay, as nothing speaks against them.
+    """
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         label = Labeller(model) if model.network else None
         for batch in batches:
-            names, scores = _recognised(model, batch.column(at).to_pylist(), label)
-            yield batch.filter(pa.array([n != UNKNOWN and s >= least for n, s in zip(names, scores, strict=True)], pa.bool_()))
+            texts = batch.column(at).to_pylist()
+            if model.languages:
+                kept = [n != UNKNOWN and s >= least for n, s in zip(*_recognised(model, texts, label), strict=True)]
+            else:
+                kept = [_has_letter(t) for t in texts]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

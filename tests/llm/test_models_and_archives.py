@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -9,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablelens.llm import vector_search
+from tablelens.llm import language, vector_search
 from tablelens.llm.gru import gradients, label_positions, new_network
 from tablelens.llm.jobs import document_languages
 from tablelens.llm.language import LanguageModel, learn_languages, predict_languages
 from tablelens.llm.vector_search import nearest_vectors
 from tablelens.llm.web_archive import build_index, read_captures, sort_key, write_archive
+from tests.llm.conftest import prose
 
 
 def test_gradients_match_differences():
@@ -54,6 +56,20 @@ def test_languages_of_odd_texts(make_docs, odd_texts):
     assert {r.lang_pred for r in predict_languages(docs, LanguageModel(["xx"], None)).collect()} == {"und", "xx"}
 
 
+def test_rare_languages_are_learned(make_docs, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_DOCS", 20)
+    rng = random.Random(4)
+    docs = make_docs([*((i, prose(rng, 5), "s", "en") for i in range(2000)), (5000, "žluťoučký kůň úpěl", "s", "cs")])
+    model = learn_languages(docs)
+    assert model.languages == ["cs", "en"]
+    assert [r.lang_pred for r in predict_languages(docs.filter("doc_id = 5000"), model).collect()] == ["cs"]
+
+
+def test_texts_stay_if_no_language_is_named(spark, make_docs):
+    docs = make_docs([(1, "some words"), (2, "слова"), (3, "12 34"), (4, None)])
+    assert {r.doc_id for r in corpus_pipeline.drop_unknown_languages(spark, docs, "").collect()} == {1, 2}
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "VECTORS", 150)
     monkeypatch.setattr(vector_search, "QUERIES", 20)
