@@ -5,6 +5,9 @@ and descends into the one with the least draw. A branch draws the least of its o
 draws; as each shard's draw is exponential with the shard's weight as its rate, a branch is chosen
 with a probability equal to its share of the weight. A new shard can only beat the draws that are
 there, so rows move into it and nowhere else, whatever rack or region it joins.
+
+The least of the branches' least draws is the least draw of all shards. So the result equals flat weighted
+rendezvous hashing: racks and regions do not influence the place, and every shard is drawn for every row.
 """
 
 from __future__ import annotations
