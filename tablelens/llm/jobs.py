@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.llm.clusters import cluster_vectors
 from tablelens.llm.language import held_out, learn_languages, predict_languages
 from tablelens.llm.license_scan import scan_licenses
 from tablelens.llm.near_dedup import near_duplicates
 from tablelens.llm.packing import pack_documents
 from tablelens.llm.placement import even_tree, place_on_shards
 from tablelens.llm.quality import rate_quality
+from tablelens.llm.secrets import find_secrets
 from tablelens.llm.source_mix import mix_sources
 from tablelens.llm.token_file import read_tokens, write_tokens
 from tablelens.llm.vector_search import nearest_vectors
@@ -85,3 +87,24 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     write_archive(read_table(spark, folder, "pages"), f"{work}/records")
     build_index(spark, f"{work}/records", f"{work}/index")
     return read_captures(spark, f"{work}/records", f"{work}/index").drop("url", "payload")
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the kinds that tell by themselves, and the places of all."""
+    found = find_secrets(read_table(spark, folder, "documents"))
+    alone = ("assign", "access", "hex")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(kind) for kind in alone],
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*alone))), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with the nearest of 40 centroids, the spread of its cluster and of all, and the centroid's digest."""
+    placed, centroids = cluster_vectors(read_table(spark, folder, "embeddings"), k=40, rounds=5, scale=256.0, width=64, seed=2)
+    spread = placed.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    spread = spread.crossJoin(spread.agg(F.sum("cluster_inertia").alias("inertia"))).join(centroids, "cluster")
+    return placed.join(F.broadcast(spread), "cluster").select(  # one row per centroid
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
