@@ -169,9 +169,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
         run, "doc_id long, lang_pred string, score double")
 
 
-def keep_recognised(docs: DataFrame, model: LanguageModel, least: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose language the model tells with a score of ``least`` or more, with all columns.
+def keep_recognised(docs: DataFrame, model: LanguageModel, least: float = 0.0, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that have a language with a score of ``least`` or more, with all columns.
 
+    Languages that are much alike share a text's probability, so that none of them may reach a half. By default
+    the score doesn't count, and only texts without a language (``und``) go.
     If the model knows no language, all texts with a letter stay, as nothing speaks against them.
     """
     at = docs.columns.index(text_col)

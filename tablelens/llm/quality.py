@@ -45,6 +45,9 @@ ya na wa kwa ni katika la za kuwa
 #: Letters, with their marks, of scripts other than Latin, whose languages the stop words leave out.
 OTHER_LETTER, LATIN_LETTER = r"[\p{L}\p{M}&&[^\p{IsLatin}\p{IsInherited}]]", r"\p{IsLatin}"
 
+#: Letters of scripts that put no space between words.
+UNSPACED_LETTER = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -87,24 +90,28 @@ def _repeated_words(docs: DataFrame) -> DataFrame:
 def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id and every measure that a threshold may name, for every row of ``docs``.
 
-    ``stop_word_share`` is NULL for texts with more letters of other scripts than of the Latin one.
+    ``stop_word_share`` is NULL for texts with more letters of other scripts than of the Latin one, and
+    ``chars_per_word`` for texts of which more than half the letters belong to scripts without spaces between words.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    others = F.regexp_count(text, F.lit(OTHER_LETTER))
-    foreign = F.when(text.rlike(OTHER_LETTER), others > F.regexp_count(text, F.lit(LATIN_LETTER))).otherwise(F.lit(False))
+    letters = lambda script: F.regexp_count(text, F.lit(script))
+    scripts = F.when(text.rlike(OTHER_LETTER), F.struct(*[
+        letters(script).alias(name) for name, script in (("other", OTHER_LETTER), ("latin", LATIN_LETTER), ("unspaced", UNSPACED_LETTER))]))
     rows = docs.select(F.col(id_col).alias("doc_id"), computed_once(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).alias("words"),
                        computed_once(F.regexp_count(text, F.lit("[#*$%&|<>]"))).cast("long").alias("n_symbols"),
                        computed_once(F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD))).alias("lines"),
-                       computed_once(foreign).alias("foreign"))
+                       computed_once(scripts).alias("letters"))
     stop = computed_once(F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))))
     rows = _repeated_words(rows.withColumn("n_words", F.size("words").cast("long")))
     per_word = lambda c: c / F.greatest("n_words", F.lit(1))
     rows = rows.select("doc_id", "n_words", F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
                        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-                       "n_repeat_words", F.size("lines").alias("n_lines"), stop.alias("n_stop_words"), "foreign")
+                       "n_repeat_words", F.size("lines").alias("n_lines"), stop.alias("n_stop_words"), "letters")
+    other, latin, unspaced = (F.coalesce(f"letters.{name}", F.lit(0)) for name in ("other", "latin", "unspaced"))
     return rows.select(
-        "*", per_word(F.col("word_chars")).alias("chars_per_word"), per_word(F.col("n_symbols")).alias("symbols_per_word"),
-        F.when(~F.col("foreign"), per_word(F.col("n_stop_words"))).alias("stop_word_share"), per_word(F.col("n_repeat_words")).alias("repeated_word_share"),
+        "*", F.when(2 * unspaced <= other + latin, per_word(F.col("word_chars"))).alias("chars_per_word"), per_word(F.col("n_symbols")).alias("symbols_per_word"),
+        F.when(other <= latin, per_word(F.col("n_stop_words"))).alias("stop_word_share"),
+        per_word(F.col("n_repeat_words")).alias("repeated_word_share"),
         (F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))).alias("duplicate_line_share"))
 
 

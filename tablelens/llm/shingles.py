@@ -8,6 +8,7 @@ its whole word sequence as the only shingle, and one without words has an empty
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from hashlib import blake2b
 
 import numpy as np
 
@@ -19,6 +20,9 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Spans above this many bytes are hashed one by one: sums modulo 2**64 are alike for some long regular patterns.
+SUMMED_BYTES = 64
+
 #: Documents are hashed in runs of about this many bytes, which bounds a task's memory.
 RUN_BYTES = 2_000_000
 
@@ -45,7 +49,7 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 class SpanHasher:
-    """Hashes many spans of a byte string at once: a span's hash is a difference of prefix sums."""
+    """Hashes many spans of a byte string at once: a short span's hash is a difference of prefix sums."""
 
     def __init__(self) -> None:
         self._up = self._down = np.ones(1, dtype=np.uint64)
@@ -56,7 +60,10 @@ class SpanHasher:
             self._up, self._down = _powers(_BASE, len(raw) + 1), _powers(_BASE_INVERSE, len(raw) + 1)
         sums = np.zeros(len(raw) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_CODES[raw] * self._up[: len(raw)], out=sums[1:])
-        return mix((sums[end] - sums[start]) * self._down[start])
+        out = mix((sums[end] - sums[start]) * self._down[start])
+        for i in np.flatnonzero(end - start > SUMMED_BYTES).tolist():
+            out[i] = int.from_bytes(blake2b(raw[start[i] : end[i]], digest_size=8).digest(), "little")
+        return out
 
     def words(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """``(start, hash)`` of every word of ``data``."""

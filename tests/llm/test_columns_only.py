@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tablelens.llm.license_scan import BASE_PHRASES, scan_licenses, signature_rules
+from tablelens.llm.license_scan import BASE_PHRASES, SHORT_NAMES, TAG, TITLES, scan_licenses, signature_rules
 from tablelens.llm.placement import Shard, even_tree, place_on_shards
 from tablelens.llm.quality import keep_good_texts, rate_quality
 from tablelens.llm.source_mix import mix_sources
@@ -47,6 +47,9 @@ def test_good_texts_keep_their_columns(make_docs):
     "Το πρωί βγήκαμε από το σπίτι και πήγαμε στο ποτάμι, όπου μας περίμεναν οι φίλοι μας με ψωμί, τυρί και πολλά μήλα.",
     "خرجنا في الصباح من البيت وذهبنا إلى النهر حيث كان أصدقاؤنا ينتظروننا ومعهم الخبز والجبن والتفاح وجلسنا هناك حتى المساء ثم عدنا",
     "우리는 아침에 집을 나와 강으로 갔다. 그곳에는 친구들이 빵과 치즈와 사과를 가지고 기다리고 있었다. 우리는 저녁까지 함께 앉아 이야기를 나누고 노래를 불렀다.",
+    "早上我们从家里出发，沿着小路一直走到河边的草地上。\n" * 2 + "\n".join(f"朋友们带来了面包和奶酪，还有第{i}篮刚刚摘下来的新鲜苹果。" for i in range(25)),
+    "\n".join(f"朝早く家を出て川まで歩くと、友だちがパンとチーズとりんごを{i}個ずつ持って待っていました。" for i in range(25)),
+    "\n".join(f"ตอนเช้าเราออกจากบ้านเดินไปที่แม่น้ำเพื่อนๆรออยู่พร้อมขนมปังและแอปเปิล{i}ลูก" for i in range(25)),
     "IN THE MORNING WE LEFT THE HOUSE AND WALKED TO THE RIVER, WHERE OUR FRIENDS SAT WITH BREAD, CHEESE AND APPLES.",
     "Rano wyszliśmy z domu i poszliśmy nad rzekę, gdzie czekali już nasi przyjaciele. Przynieśli chleb, ser i jabłka, a my wzięliśmy herbatę."])
 def test_clean_texts_of_any_script_and_case_are_kept(make_docs, text):
@@ -78,11 +81,36 @@ def test_base_phrases(make_docs, odd_texts):
 @pytest.mark.parametrize("text,labels", [
     ("Licensed under the Apache License, Version 2.0.", "apache,apache-2.0"),  # the longer match hides the bare title
     ("SPDX-License-Identifier: MIT", "mit"), (LICENSES[-1], "mit"), ("GNU Lesser General Public License", "gpl,lgpl"), ("nothing", ""),
-    ("GNU Library General Public License, version 2", "gpl,lgpl-2.0"), ("Do What The Fuck You Want To Public License", "wtfpl")])
+    ("GNU Library General Public License, version 2", "gpl,lgpl-2.0"), ("Do What The Fuck You Want To Public License", "wtfpl"),
+    ("Licensed under the GPLv3", "gpl-3.0"), ("released under the GPL v2 or later", "gpl-2.0"), ("LGPL 2.1", "lgpl-2.1"), ("PSF-2.0", "python-2.0"),
+    ("Licensed under Apache-2.0", "apache-2.0"), ("released under the MIT licence", "mit"), ("SPDX-License-Identifier: BSL-1.0", "bsl-1.0"),
+    ("// SPDX-License-Identifier: MIT OR Apache-2.0", "apache-2.0,mit"), ("released under MIT", "mit"),
+    ("SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0", "classpath-exception-2.0,gpl-2.0"),
+    ("the gpl, mit or bsd is a disc, permit 2.0 of the mitre", "")])
 def test_signature_labels(make_docs, text, labels):
     assert scan_licenses(make_docs([(1, text)])).first().labels == labels
 
 
+def test_every_license_is_found_by_its_names_only(make_docs):
+    cases = []
+    for label, _, title, versions in TITLES:
+        name = min(matched_by(title))
+        cases += [(name, label, True), (f"{name}x", label, False)]
+        cases += [(text, f"{label}-{v}", True) for v in versions for text in (f"the {name}, version {v}", f"SPDX-License-Identifier: {label}-{v}")]
+    for label, short in SHORT_NAMES:
+        cases += [(f"distributed under the terms of the {short}", label, True), (f"the {short} is here", label, False)]
+    for r in scan_licenses(make_docs([(i, text) for i, (text, _, _) in enumerate(cases)])).collect():
+        text, label, wanted = cases[r.doc_id]
+        assert (label in r.labels.split(",")) == wanted, (text, label, r.labels)
+
+
+def test_time_follows_the_number_of_mentions(make_docs):
+    """A megabyte of license lines, as in a package list."""
+    n = 60_000
+    row = scan_licenses(make_docs([(1, "name: MIT License\n" * n)])).first()
+    assert (row.n_base, row.first_word, row.last_word, row.labels) == (n, 1, 3 * n - 2, "mit")
+
+
 def matched_by(pattern):
     """Every text that a pattern of groups, choices and optional parts matches."""
     part = re.search(r"\(\?:([^()]*)\)(\??)|\[(\w+)\]|([\w ])(\?)", pattern)
@@ -97,7 +125,9 @@ def test_every_match_holds_the_keyword_of_its_rule():
     for rule in signature_rules():
         texts = matched_by(rule.pattern)
         assert all(re.fullmatch(rule.pattern, t) for t in texts)
-        assert [t for t in texts if rule.keyword not in t] == []
+        if rule.keyword == TAG:  # the tag stands before the first of several licenses
+            texts = {t for t in texts if t.split()[0] not in ("or", "and", "with")}
+        assert [t for t in texts if f" {rule.keyword}" not in f" {t}"] == []
 
 
 def test_mix_meets_targets(make_docs):

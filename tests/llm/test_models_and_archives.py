@@ -70,6 +70,12 @@ def test_texts_stay_if_no_language_is_named(spark, make_docs):
     assert {r.doc_id for r in corpus_pipeline.drop_unknown_languages(spark, docs, "").collect()} == {1, 2}
 
 
+def test_texts_stay_if_labels_are_much_alike(spark, make_docs):
+    rng = random.Random(6)
+    docs = make_docs([*((i, prose(rng, 30), "s", f"en-{i % 3}") for i in range(90)), (500, "12 34", "s", None)])
+    assert corpus_pipeline.drop_unknown_languages(spark, docs, "").count() == 90
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "VECTORS", 150)
     monkeypatch.setattr(vector_search, "QUERIES", 20)

@@ -60,3 +60,9 @@ def test_components_of_chain_star_and_ring(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 130)] + [(203, 201), (201, 202), (202, 203), (7, 7)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert found == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 130), 100), **dict.fromkeys((201, 202, 203), 201)}
+
+
+def test_long_words_of_a_regular_pattern_are_not_alike(make_docs):
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    found = near_duplicates(make_docs([(1, word), (2, word.translate({97: 98, 98: 97}))]), width=4)
+    assert all(r.kept for r in found.collect())

@@ -28,6 +28,12 @@ def test_pieces_encode_like_whole_texts(texts):
     assert [x.tolist() for x in encoder(TOKENIZER)(texts)] == [whole(t) for t in texts]
 
 
+def test_long_words_of_a_regular_pattern_keep_their_own_ids():
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    texts = [word, word.translate({97: 98, 98: 97})]
+    assert [x.tolist() for x in encoder(TOKENIZER)(texts)] == [whole(t) for t in texts]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 5000), min_size=1, max_size=900))
 def test_offsets_round_trip(steps):
