@@ -1,12 +1,13 @@
 """License mentions in whole texts, found by ordered signature rules.
 
-A rule is a pattern over the text's words with a label, a rank and a keyword. Rules whose keyword is
+A rule is a pattern over the text's words with a label, a rank and two keywords. Rules of which a keyword is
 absent are not tried. Of the places found, one that lies inside another is dropped, and of two rules
 that match the same words the one with the higher rank stays. Only built-in functions are used.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -120,10 +121,13 @@ SENTENCES = [
 
 @dataclass(frozen=True)
 class Rule:
+    """Every text that ``pattern`` matches has words that begin with ``keyword``, and holds ``also``."""
+
     label: str
     keyword: str
     pattern: str
     rank: int
+    also: str = ""
 
 
 def _numbers(version: str) -> str:
@@ -131,16 +135,18 @@ def _numbers(version: str) -> str:
     return version.removesuffix(".0").replace(".", " ") + "(?: 0)?" * version.endswith(".0")
 
 
-def _named(label: str, keyword: str, name: str, versions: list[str], alone: bool) -> list[Rule]:
-    """Rules for a name with each version and without one: in a grant, and by itself (without a version only if ``alone``)."""
-    out = []
+def _named(label: str, key: str, name: str, versions: list[str], short: bool = False) -> list[Rule]:
+    """Rules for a name with each version and without one: in a grant, and by itself unless it is just a short name."""
+    out, titled = [], name.endswith("licen[cs]e")
     for v in [*versions, ""]:
         full = f"{name}(?: ?v(?:ersion)? ?| ){_numbers(v)}(?: only| or later)?" if v else name
         grant = f"(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of (?:the )?)?{full}"
         found = f"{label}-{v}" if v else label
-        out += [Rule(found, keyword, grant, 80 - (not v))]
-        if v or alone:
-            out += [Rule(found, keyword, full, 60 - 20 * (not v))]
+        keys = ("licen", key) if titled else (key, " under ")
+        out.append(Rule(found, keys[0], grant, 80 - (not v), keys[1]))
+        if v or not short:
+            keys = ("licen", key) if titled else (key, v[:1])
+            out.append(Rule(found, keys[0], full, 60 - 20 * (not v), keys[1]))
     return out
 
 
@@ -150,9 +156,9 @@ def signature_rules() -> list[Rule]:
     versions: dict[str, list[str]] = {}
     for label, key, title, own in TITLES:
         versions.setdefault(label, own)
-        out += _named(label, key, title, own, alone=True)
+        out += _named(label, key, title, own)
     for label, short in SHORT_NAMES:
-        out += _named(label, short, short, versions.get(label, []), alone=False)
+        out += _named(label, short, short, versions.get(label, []), short=True)
     tagged = {short: label for label, short in SHORT_NAMES} | {label.replace("-", " "): label for label in versions}
     for words, label in tagged.items():
         for v in [*versions.get(label, []), ""]:
@@ -230,9 +236,9 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rules: dict[str, list[Rule]] = {}
     for r in signature_rules():
         rules.setdefault(r.keyword, []).append(r)
-    table = F.array(*[F.struct(F.lit(k).alias("keyword"), F.array(*[
-        F.struct(F.lit(_bounded(r.pattern)).alias("pattern"), F.lit(r.rank).alias("rank"), F.lit(r.label).alias("label"))
-        for r in own]).alias("rules")) for k, own in rules.items()])
+    listed = [{"keyword": f" {k}", "rules": [{"pattern": _bounded(r.pattern), "rank": r.rank, "label": r.label, "also": r.also} for r in own]}
+              for k, own in rules.items()]
+    table = F.from_json(F.lit(json.dumps(listed)), "array<struct<keyword:string,rules:array<struct<pattern:string,rank:int,label:string,also:string>>>>")
     text = F.concat(F.lit(" "), F.coalesce(F.col(text_col), F.lit("")), F.lit(" "))
     rows = docs.select(F.col(id_col).alias("doc_id"), computed_once(F.regexp_replace(text, GAP, " ")).alias("words"))
     rows = rows.withColumn("lowered", computed_once(F.lower("words")))
@@ -242,8 +248,9 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = rows.select("*", _words_in(words).cast("long").alias("n_words"), computed_once(F.split(likely, phrases, -1)).alias("parts"),
                        computed_once(F.regexp_extract_all(likely, F.lit(phrases), F.lit(0))).alias("places"),
                        F.array_compact(F.array(*[F.when(likely.rlike(_bounded(p)), F.lit(k)) for k, p in BASE_PHRASES.items()])).alias("base"))
-    tried = F.filter(table, lambda k: F.contains(F.col("lowered"), F.concat(F.lit(" "), k["keyword"])))
-    hits = F.flatten(F.transform(tried, lambda k: F.flatten(F.transform(k["rules"], lambda r: _places(words, r)))))
+    tried = F.filter(table, lambda k: F.contains(F.col("lowered"), k["keyword"]))
+    rules_of = lambda k: F.filter(k["rules"], lambda r: F.contains(F.col("lowered"), r["also"]))
+    hits = F.flatten(F.transform(F.flatten(F.transform(tried, rules_of)), lambda r: _places(words, r)))
     rows = rows.withColumn("found", computed_once(_surviving(hits)))
     some, base = F.coalesce(F.size("places"), F.lit(0)) > 0, F.coalesce("base", none)
     after_last = _words_in(F.element_at("parts", -1)) + F.size(F.split(F.element_at("places", -1), " "))

@@ -121,13 +121,13 @@ def matched_by(pattern):
     return set().union(*(matched_by(pattern[:part.start()] + c + pattern[part.end():]) for c in choices))
 
 
-def test_every_match_holds_the_keyword_of_its_rule():
+def test_every_match_holds_the_keywords_of_its_rule():
     for rule in signature_rules():
         texts = matched_by(rule.pattern)
         assert all(re.fullmatch(rule.pattern, t) for t in texts)
         if rule.keyword == TAG:  # the tag stands before the first of several licenses
             texts = {t for t in texts if t.split()[0] not in ("or", "and", "with")}
-        assert [t for t in texts if f" {rule.keyword}" not in f" {t}"] == []
+        assert [t for t in texts if f" {rule.keyword}" not in f" {t}" or rule.also not in t] == []
 
 
 def test_mix_meets_targets(make_docs):
