@@ -91,3 +91,11 @@ def hub_distance_matrix(spark: SparkSession, folder: str, hubs: tuple[str, ...]
     grid = nodes.select(F.explode(F.array(*[F.lit(h) for h in hubs])).alias("source"), "target")
     found = dist.select(F.col("origin").alias("source"), F.col("node").alias("target"), "distance")
     return grid.join(found, ["source", "target"], "left")
+
+
+def hub_routes(spark: SparkSession, folder: str, hubs: tuple[str, ...] = HUBS) -> DataFrame:
+    """Every node with its nearest hub, the distance and all stops on the way; NULL where no hub can be reached."""
+    e = edges(spark, folder)
+    routes = G.nearest_routes(e, spark.createDataFrame([(h,) for h in hubs], "origin string"))
+    return G.nodes_with_degree(e).select("node").join(routes, "node", "left").select(
+        "node", F.col("origin").alias("hub"), "distance", "route")

@@ -2,13 +2,16 @@
 
 Spark's CSV defaults trim leading and trailing spaces on write, escape quotes with a
 backslash and keep only milliseconds of a timestamp. The options below keep spaces, double
-quotes the RFC 4180 way, keep microseconds with an explicit UTC offset, write NULL as an empty
-field and the empty string as ``""``, and read multi-line quoted values. The reader marks NULL with the
-control character U+0001, so text that begins with it is written with one more and read with one less.
+quotes the RFC 4180 way, keep microseconds with an explicit UTC offset, and write NULL as an empty
+field and the empty string as ``""``. A value may hold line breaks. A file with such values can only be read by
+one task, so they are looked for first, and all other files are split among tasks.
 """
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,39 +25,52 @@ LOSSLESS_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
     "timestampFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
 }
 
-# On read an unquoted empty field becomes the null marker and a quoted one the empty string; the
-# reader compares each field with ``nullValue`` after unquoting, so the marker must differ from "".
-NULL_MARKER = "\u0001"
-
-READ_OPTIONS = {**LOSSLESS_OPTIONS, "nullValue": NULL_MARKER, "emptyValue": "", "multiLine": "true",
-                "mode": "FAILFAST"}
-
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "error",
               partition_by: list[str] | None = None) -> None:
     """Write ``df`` as headered CSV. ``single_file`` gathers one part file (opt-in: it is one task)."""
-    df = df.select(*[F.when(F.col(c).startswith(NULL_MARKER), F.concat(F.lit(NULL_MARKER), c)).otherwise(F.col(c)).alias(c)
-                     if kind == "string" else F.col(c) for c, kind in df.dtypes])
     if single_file:
         df = df.repartition(1)
-    w = df.write.mode(mode).options(**LOSSLESS_OPTIONS)
+    w = df.write.mode(mode).options(**LOSSLESS_OPTIONS, nullValue="", emptyValue='""')
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)
 
 
+def files_with_broken_lines(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """The text files under ``path``: those in which a quoted value holds a line break, and the others.
+
+    Where a value goes on in the next line, the line has an odd number of quotes. Only file names reach the driver.
+    """
+    lines = spark.read.text(path)
+    odd = (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2 == 1
+    broken = {r[0] for r in lines.filter(odd).select(F.input_file_name()).distinct().collect()}
+    name = lambda uri: unquote(uri).removeprefix("file://")
+    found = {name(f) for f in lines.inputFiles()}
+    broken = {name(f) for f in broken}
+    return sorted(broken), sorted(found - broken)
+
+
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read headered CSV with an explicit schema, or every column as text."""
-    r = spark.read.options(**READ_OPTIONS)
-    df = (r if schema is None else r.schema(schema)).csv(path)
-    return df.select(*[F.when(F.col(c).startswith(NULL_MARKER), F.substr(c, F.lit(2))).otherwise(F.col(c)).alias(c)
-                       if kind == "string" else F.col(c) for c, kind in df.dtypes])
+    """Read headered CSV with an explicit schema, or every column as text.
+
+    The reader compares fields with its text for NULL after unquoting. That text is therefore a new random one each time, so
+    that no value equals it.
+    """
+    options = LOSSLESS_OPTIONS | {"nullValue": uuid.uuid4().hex, "emptyValue": "", "mode": "FAILFAST"}
+    broken, plain = files_with_broken_lines(spark, path)
+
+    def read(files: str | list[str], **more: str) -> DataFrame:
+        reader = spark.read.options(**options, **more)
+        return (reader if schema is None else reader.schema(schema)).csv(files)
+
+    if not broken or not plain:
+        return read(path, multiLine=str(bool(broken)))
+    return read(plain, basePath=path).unionByName(read(broken, basePath=path, multiLine="true"))
 
 
 #: Types that text columns may turn out to have, in order of preference, with the form of their values.

@@ -71,3 +71,21 @@ def test_types_found_from_all_values(spark):
     assert [kind for _, kind in typed.dtypes] == kinds
     for c, (_, kind, n) in found.items():
         assert kind == "string" or typed.filter(f"{c} is not null").count() == n
+
+
+def test_csv_files_are_split_unless_a_value_holds_a_line_break(spark, tmp_path):
+    path = f"{tmp_path}/a dir, with=signs"
+    plain = spark.range(40_000).select("id", F.concat(F.lit('say "'), F.col("id"), F.lit('", twice')).alias("v"))
+    write_csv(plain, path, single_file=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        assert read_csv(spark, path, plain.schema).rdd.getNumPartitions() > 5
+        broken = spark.createDataFrame([(-1, "two\nlines"), (-2, "a\r"), (-3, None), (-4, "")], plain.schema)
+        write_csv(broken, path, mode="append")
+        back = read_csv(spark, path, plain.schema)
+        assert back.rdd.getNumPartitions() > 5
+        assert sorted(back.collect(), key=lambda r: r.id) == sorted(plain.union(broken).collect(), key=lambda r: r.id)
+        assert read_csv(spark, path).count() == 40_004
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

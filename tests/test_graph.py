@@ -122,3 +122,48 @@ def test_origin_without_edges_and_too_few_rounds(spark):
     assert [tuple(r) for r in alone] == [("elsewhere", "elsewhere", 0)]
     with pytest.raises(RuntimeError):
         G.shortest_paths(e, spark.createDataFrame([("n0",)], "origin string"), max_rounds=4, block_edges=1)
+
+
+def test_blocks_are_replaced_by_shortcuts(spark, monkeypatch):
+    """A made-up row of towns: long chains with few links between them, so that several overlays are built."""
+    rows = [(f"t{t:02d}-{i:03d}", f"t{t:02d}-{i + 1:03d}", (i * 7 + t) % 5) for t in range(12) for i in range(60)]
+    rows += [(f"t{t:02d}-030", f"t{t + 1:02d}-010", 3) for t in range(11)] + [(f"t{t:02d}-000", f"t{t:02d}-055", 40) for t in range(12)]
+    e = spark.createDataFrame(rows, "a string, b string, weight int")
+    sizes, in_blocks = [], G._in_blocks
+
+    def noted(ways, size, path):
+        out = in_blocks(ways, size, path)
+        sizes.append(out[0].count())
+        assert out[0].groupBy("block").count().agg(F.max("count")).first()[0] <= size
+        return out
+
+    monkeypatch.setattr(G, "_in_blocks", noted)
+    origins = spark.createDataFrame([("t00-000",), ("t07-030",)], "origin string")
+    got = {(r.origin, r.node): r.distance for r in G.shortest_paths(e, origins, block_edges=20).collect()}
+    assert got == {(o, n): d for o in ("t00-000", "t07-030") for n, d in _dijkstra(rows, o).items()}
+    assert len(sizes) > 2 and sizes[1] < sizes[0] / 4
+
+
+def test_routes_by_hand(spark):
+    e = spark.createDataFrame([("a", "hub-core", 2), ("a", "b", 3), ("b", "hub-core", 7), ("b", "c", 0), ("c", "d", 0), ("b", "d", 0),
+                               ("d", "hub-east", 5), ("x", "y", 1)], "a string, b string, weight int")
+    got = {r.node: (r.origin, r.distance, r.route) for r in
+           G.nearest_routes(e, spark.createDataFrame([("hub-core",), ("hub-east",)], "origin string")).collect()}
+    assert got == {"hub-core": ("hub-core", 0, ["hub-core"]), "hub-east": ("hub-east", 0, ["hub-east"]), "a": ("hub-core", 2, ["hub-core", "a"]),
+                   "b": ("hub-core", 5, ["hub-core", "a", "b"]), "c": ("hub-core", 5, ["hub-core", "a", "b", "c"]),
+                   "d": ("hub-core", 5, ["hub-core", "a", "b", "d"])}
+
+
+def test_hub_routes_add_up_to_the_distances(spark, sf001):
+    weight = {frozenset((r.a, r.b)): r.weight for r in L.edges(spark, sf001).collect()}
+    least = {}
+    for r in L.hub_distance_matrix(spark, sf001).collect():
+        least[r.target] = min(least.get(r.target, (float("inf"), "")), (float("inf") if r.distance is None else r.distance, r.source))
+    rows = L.hub_routes(spark, sf001).collect()
+    assert {r.node for r in rows} == set(least) and len(rows) == len(least)
+    for r in rows:
+        if r.hub is None:
+            assert least[r.node][0] == float("inf") and r.route is None and r.distance is None
+        else:
+            assert (r.distance, r.hub) == least[r.node] and (r.route[0], r.route[-1]) == (r.hub, r.node)
+            assert len(set(r.route)) == len(r.route) and sum(weight[frozenset(p)] for p in zip(r.route, r.route[1:])) == r.distance
