@@ -1,20 +1,24 @@
 """Streaming detection: candidate boxes arrive in ``emitted_at`` order; frames and classes are static.
 
-Each micro-batch appends its boxes to a raw log (one folder per batch id, partitioned by video),
-then recomputes the final detections and class counts of every frame it touched from all logged
-boxes of those frames up to this batch; only the touched videos' log folders are read. A late box thus re-runs suppression for its frame exactly as if it had
-arrived on time, and a frame's newest recomputation supersedes the older ones. Every write
+The stream keeps the confident boxes of every frame as state. A batch adds its new boxes to their frames and hands on all
+boxes of just these frames, whose final detections and class counts are then found anew. A late box
+thus re-runs suppression for its frame exactly as if it had arrived on time, and a frame's newest
+result supersedes the older ones. What a batch reads doesn't grow with the history of its videos. Every write
 overwrites its batch folder, so replaying a batch after a restart changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tablelens.operators import boxes as B
+from tablelens.session import settings
 from tablelens.streaming.sinks import BATCH, batch_path, file_stream, read_batches, write_batch
 
 DETECTION_SCHEMA = T.StructType(
@@ -67,20 +71,39 @@ def final_detections(kept: DataFrame, geometry: DataFrame, names: DataFrame) ->
                         B.caption().alias("label"))
 
 
-def _batch_processor(root: str, geometry: DataFrame, names: DataFrame, conf: float = 0.4, iou: float = 0.5):
+#: State stores that keep many keys on disk; stateful processors need them.
+STATE_PROVIDER = {"spark.sql.streaming.stateStore.providerClass":
+                  "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
+BOX_SCHEMA = T.StructType([f for f in DETECTION_SCHEMA if f.name in B.BOX_COLUMNS])
+
+
+class FrameBoxes(StatefulProcessor):
+    """Remembers the boxes of each frame, resent ones once, and returns them all whenever new ones arrive."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.boxes = handle.getListState("boxes", BOX_SCHEMA)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        known = [tuple(r) for r in self.boxes.get()]
+        ids = {r[BOX_SCHEMA.names.index("box_id")] for r in known}
+        arrived = pd.concat(rows)[BOX_SCHEMA.names].drop_duplicates("box_id")
+        new = list(arrived[~arrived["box_id"].isin(ids)].itertuples(index=False, name=None))
+        if new:
+            self.boxes.appendList(new)
+            yield pd.DataFrame(known + new, columns=BOX_SCHEMA.names)
+
+    def close(self) -> None:
+        pass
+
+
+def _batch_processor(root: str, geometry: DataFrame, names: DataFrame, iou: float = 0.5):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # the raw log is partitioned by video; only the batch's video ids (one micro-batch's worth)
-        # reach the driver, to prune the log to the touched videos when recomputing their frames
-        raw = batch.select(*DETECTION_SCHEMA.fieldNames()).repartition("video_id")
-        raw.write.mode("overwrite").partitionBy("video_id").parquet(batch_path(f"{root}/raw", batch_id))
-        write_batch(batch.select("video_id", "frame_no").distinct(), f"{root}/touched", batch_id)
-        touched = spark.read.schema(FRAME_KEY_SCHEMA).parquet(batch_path(f"{root}/touched", batch_id))
-        videos = [r.video_id for r in touched.select("video_id").distinct().collect()]
-        logged = read_batches(spark, f"{root}/raw", DETECTION_SCHEMA, upto=batch_id).drop(BATCH)
-        logged = logged.filter(F.col("video_id").isin(videos))
-        frame_boxes = logged.join(touched, ["video_id", "frame_no"], "left_semi")
-        write_batch(B.suppress_overlaps(B.filter_boxes(frame_boxes, conf), iou), f"{root}/kept", batch_id)
+        write_batch(batch, f"{root}/boxes", batch_id)  # the state moves on once
+        boxes = spark.read.schema(BOX_SCHEMA).parquet(batch_path(f"{root}/boxes", batch_id))
+        write_batch(boxes.select("video_id", "frame_no").distinct(), f"{root}/touched", batch_id)
+        write_batch(B.suppress_overlaps(boxes, iou), f"{root}/kept", batch_id)
         kept = spark.read.parquet(batch_path(f"{root}/kept", batch_id))
         write_batch(final_detections(kept, geometry, names), f"{root}/final", batch_id)
         counts = B.count_per_frame_class(kept, names).select(*COUNT_SCHEMA.fieldNames())
@@ -90,16 +113,20 @@ def _batch_processor(root: str, geometry: DataFrame, names: DataFrame, conf: flo
 
 
 def start_detect_stream(spark: SparkSession, source: str, frames: DataFrame, names: DataFrame, root: str,
-                        checkpoint: str, files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+                        checkpoint: str, files_per_batch: int | None = None, available_now: bool = True,
+                        conf: float = 0.4) -> StreamingQuery:
     """Process candidate box files under ``source`` into ``root``; resumable from ``checkpoint``.
 
     A batch takes all files that have arrived, or ``files_per_batch`` of them.
     """
     geometry = B.letterbox_geometry(frames, 640)
-    stream = file_stream(spark, source, DETECTION_SCHEMA, files_per_batch)
-    q = stream.writeStream.foreachBatch(_batch_processor(root, geometry, names)).option("checkpointLocation", checkpoint)
+    arriving = file_stream(spark, source, DETECTION_SCHEMA, files_per_batch).filter(F.col("conf") > conf)
+    boxes = arriving.select(BOX_SCHEMA.names).groupBy(*B.FRAME_KEY).transformWithStateInPandas(
+        FrameBoxes(), BOX_SCHEMA, outputMode="Update", timeMode="None")
+    q = boxes.writeStream.outputMode("update").foreachBatch(_batch_processor(root, geometry, names)).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
-    return q.start()
+    with settings(spark, STATE_PROVIDER):
+        return q.start()
 
 
 def _newest(spark: SparkSession, root: str, kind: str, schema: T.StructType) -> DataFrame:

@@ -75,7 +75,7 @@ def test_types_found_from_all_values(spark):
 
 def test_csv_files_are_split_unless_a_value_holds_a_line_break(spark, tmp_path):
     path = f"{tmp_path}/a dir, with=signs"
-    plain = spark.range(40_000).select("id", F.concat(F.lit('say "'), F.col("id"), F.lit('", twice')).alias("v"))
+    plain = spark.range(40_000).selectExpr("nullif(id, -1) id", """nullif(concat('say "', id, '", twice'), '') v""")
     write_csv(plain, path, single_file=True)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
