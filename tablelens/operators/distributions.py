@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.operators.profile import long_values
@@ -18,26 +18,50 @@ from tablelens.operators.rows import with_group_index
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+#: Ranges into which a column's values are cut to find a rank.
+RANGES = 100
 
-def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Per column: count, mean, sample deviation, min, interpolated quartiles and max.
 
-    Quartiles interpolate linearly between order statistics at ``p * (count - 1)``; Spark's
-    exact ``percentile`` keeps one counter per distinct value, not every row.
+def exact_quantiles(long: DataFrame, probs: Sequence[float]) -> DataFrame:
+    """``(feature, quantiles)`` of rows ``(feature, value)`` without NULLs, interpolated at ``p * (count - 1)``.
+
+    An estimate cuts each feature's values into ``RANGES`` ranges of about equally many rows. Exact counts per range tell
+    in which one a wanted rank lies, and only these ranges are sorted. So no task holds all values of a feature.
     """
+    cuts = long.groupBy("feature").agg(
+        F.percentile_approx("value", F.array(*[F.lit(i / RANGES) for i in range(1, RANGES)]), 100 * RANGES).alias("cuts"),
+        F.count(F.lit(1)).alias("n"))
+    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c")).join(F.broadcast(cuts), "feature")  # one row per column
+    counts = counts.select("feature", "value", "c", "n", F.size(F.filter("cuts", lambda x: x <= F.col("value"))).alias("range"))
+    earlier = lambda *keys: Window.partitionBy("feature", *keys).rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda window: F.coalesce(F.sum("c").over(window), F.lit(0))
+    ranges = counts.groupBy("feature", "n", "range").agg(F.sum("c").alias("c"))
+    ranges = ranges.select("feature", "n", "range", "c", before(earlier().orderBy("range")).alias("start"))
+    spots = F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(float(p)) * (F.col("n") - 1)).alias("at")) for i, p in enumerate(probs)])
+    held = ranges.select("feature", "range", "start", "c", F.explode(spots).alias("spot")).select(
+        "*", F.explode(F.array(F.floor("spot.at"), F.ceil("spot.at"))).alias("rank")).filter("start <= rank and rank < start + c")
+    held = held.select("feature", "range", "start", "spot", "rank").distinct()  # at most two rows per column and quantile
+    inside = counts.join(F.broadcast(held.select("feature", "range").distinct()), ["feature", "range"])
+    inside = inside.select("feature", "range", "value", "c", before(earlier("range").orderBy("value")).alias("inner"))
+    found = inside.join(F.broadcast(held), ["feature", "range"]).filter("start + inner <= rank and rank < start + inner + c")
+    weight = F.when(F.col("rank") == F.col("spot.at"), F.lit(1.0)).otherwise(1 - F.abs(F.col("spot.at") - F.col("rank")))
+    each = found.groupBy("feature", "spot.i").agg(F.sum(weight * F.col("value")).alias("q"))
+    return each.groupBy("feature").agg(F.transform(F.array_sort(F.collect_list(F.struct("i", "q"))), lambda x: x["q"]).alias("quantiles"))
+
+
+def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per column: count, mean, sample deviation, min, interpolated quartiles and max; quartiles as in :func:`exact_quantiles`."""
     long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], list(cols), "feature", "value")
-    q = F.percentile(F.col("value"), F.array(*[F.lit(p) for p in QUARTILES]))
     agg = long.groupBy("feature").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        q.alias("_q"),
         F.max("value").alias("max"),
     )
-    return agg.select(
+    return agg.join(exact_quantiles(long.filter("value is not null"), QUARTILES), "feature", "left").select(
         "feature", "count", "mean", "std", "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
+        *[F.col("quantiles")[i].alias(q) for i, q in enumerate(("q25", "q50", "q75"))], "max",
     )
 
 
@@ -47,12 +71,11 @@ def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float] = QUARTILES
     ``percentile_approx`` returns actual column values from a mergeable summary.
     """
     arr = F.array(*[F.lit(float(p)) for p in probs])
-    agg = df.agg(
-        F.percentile_approx(F.col(col).cast("double"), arr, accuracy).alias("_a"),
-        F.percentile(F.col(col).cast("double"), arr).alias("_e"),
-    )
-    zipped = agg.select(F.posexplode(F.arrays_zip(arr.alias("p"), F.col("_a"), F.col("_e"))).alias("_i", "_z"))
-    return zipped.select(F.col("_z.p").alias("p"), F.col("_z._a").alias("value"), F.col("_z._e").alias("exact_value"))
+    values = df.select(F.lit(col).alias("feature"), F.col(col).cast("double").alias("value"))
+    estimate = values.groupBy("feature").agg(F.percentile_approx("value", arr, accuracy).alias("_a"))
+    agg = estimate.join(exact_quantiles(values.filter("value is not null"), probs), "feature", "left")
+    zipped = agg.select(F.posexplode(F.arrays_zip(arr.alias("p"), F.col("_a"), F.col("quantiles"))).alias("_i", "_z"))
+    return zipped.select(F.col("_z.p").alias("p"), F.col("_z._a").alias("value"), F.col("_z.quantiles").alias("exact_value"))
 
 
 def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:

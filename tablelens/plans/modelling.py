@@ -19,6 +19,7 @@ import tablelens
 from tablelens.functions.text import to_number
 from tablelens.operators import features as FE
 from tablelens.operators import models as M
+from tablelens.operators.levels import encode, fit_levels
 from tablelens.operators.metrics import classification_report, roc_auc
 from tablelens.operators.sampling import hash_split
 from tablelens.operators.stats import chi_square_levels, pearson_correlations, rank_correlations
@@ -111,34 +112,28 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """Slot layout of the assembled model-input vector: per column its order, offset and size."""
     tel = telemetry(spark, folder)
     cols = model_inputs(spark, folder, tel.columns)
-    model = FE.fit_encoder(tel, cols)
-    rows = [(d["feature"], d["order"], d["offset"], d["size"]) for d in FE.slot_layout(model, cols)]
+    levels = fit_levels(tel, cols, f"{job_dir(spark, 'assemble_features')}/levels")
+    rows = [(d["feature"], d["order"], d["offset"], d["size"]) for d in levels.layout(spark)]
     return spark.createDataFrame(rows, "feature string, order int, offset int, size int")
 
 
 def fit_feature_encoders(spark: SparkSession, folder: str) -> DataFrame:
-    """Encoders fitted once on labelled reports, saved, and applied unchanged to unlabelled reports."""
-    tel = labelled(telemetry(spark, folder)).dropDuplicates([ID, "report_ts"])
-    cols = model_inputs(spark, folder, tel.columns)
-    model = FE.fit_encoder(tel, cols)
-    path = f"{job_dir(spark, 'fit_feature_encoders')}/encoders"
-    model.write().save(path)
-    reloaded = PipelineModel.load(path)
-    unl = read_table(spark, folder, "unlabelled_devices").dropDuplicates([ID, "report_ts"])
-    sizes = {c: len(levels) + 1 for c, levels in FE.feature_levels(reloaded, cols)}
-
-    def summary(df: DataFrame, source: str) -> DataFrame:
-        idx = reloaded.transform(df)
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        aggs += [F.count_if(F.col(FE.index_col(c)) == F.lit(float(sizes[c] - 1))).alias(c) for c in cols]
-        wide = idx.agg(*aggs)
-        long = wide.unpivot(["_rows"], cols, "feature", "unseen_rows")
-        return long.select("feature", F.lit(source).alias("source"), F.col("_rows").alias("rows"),
-                           F.col("unseen_rows").cast("long"))
-
-    both = summary(tel, "train").unionByName(summary(unl, "score"))
-    size_df = spark.createDataFrame(list(sizes.items()), "feature string, size int")
-    return both.join(F.broadcast(size_df), "feature").select("feature", "source", "size", "rows", "unseen_rows")
+    """Levels counted and stored once on labelled reports, and applied unchanged to unlabelled reports."""
+    out, keys = job_dir(spark, "fit_feature_encoders"), [ID, "report_ts"]
+    tel = labelled(telemetry(spark, folder)).dropDuplicates(keys)
+    levels = fit_levels(tel, model_inputs(spark, folder, tel.columns), f"{out}/levels")
+    slots = spark.createDataFrame([(d["feature"], d["size"], d["offset"] + d["size"] - 1) for d in levels.layout(spark)],
+                                  "feature string, size int, unseen int")
+
+    def summary(reports: DataFrame, source: str) -> DataFrame:
+        used = encode(reports, keys, levels, f"{out}/{source}").select(F.explode(F.unwrap_udt(FE.FEATURES)["indices"]).alias("slot"))
+        used = used.groupBy("slot").agg(F.count(F.lit(1)).alias("n"))
+        rows = used.join(F.broadcast(slots), F.col("slot").between(F.col("unseen") - F.col("size") + 1, F.col("unseen")))
+        return rows.groupBy("feature", F.lit(source).alias("source"), "size").agg(
+            F.sum("n").alias("rows"), F.sum(F.when(F.col("slot") == F.col("unseen"), F.col("n")).otherwise(0)).alias("unseen_rows"))
+
+    unlabelled = read_table(spark, folder, "unlabelled_devices").dropDuplicates(keys)
+    return summary(tel, "train").unionByName(summary(unlabelled, "score"))
 
 
 def chi_square_screen(spark: SparkSession, folder: str) -> DataFrame:
