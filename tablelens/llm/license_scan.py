@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.llm.columns import computed_once
+from tablelens.llm.columns import bind, computed_once
 
 #: Runs of ASCII characters that are no letter or digit part words; everything else is in a word.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -177,11 +177,6 @@ def _bounded(words: str) -> str:
     return f"(?i)(?<= )(?:{words})(?= )"
 
 
-def _bind(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _places(text: Column, rule: Column) -> Column:
     """Every place in ``text`` that matches ``rule``, as characters from ``start`` up to ``end``.
 
@@ -197,17 +192,17 @@ def _places(text: Column, rule: Column) -> Column:
 
     def add_block(acc: Column, steps: Column) -> Column:
         block = F.aggregate(steps, F.struct(acc["at"].alias("at"), F.array().cast(kind).alias("hits")), add)
-        return _bind(block, lambda b: F.struct(b["at"].alias("at"), F.concat(acc["hits"], b["hits"]).alias("hits")))
+        return bind(block, lambda b: F.struct(b["at"].alias("at"), F.concat(acc["hits"], b["hits"]).alias("hits")))
 
     def blocks(steps: Column) -> Column:
         return F.transform(F.sequence(F.lit(1), F.size(steps), F.lit(BLOCK)), lambda i: F.slice(steps, i, BLOCK))
 
     def located(found: Column) -> Column:
-        steps = _bind(F.split(text, rule["pattern"], -1), lambda gaps: F.transform(
+        steps = bind(F.split(text, rule["pattern"], -1), lambda gaps: F.transform(
             found, lambda f, i: F.struct(F.length(F.get(gaps, i)).alias("gap"), F.length(f).alias("n"))))
-        return F.aggregate(_bind(steps, blocks), F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("hits")), add_block)["hits"]
+        return F.aggregate(bind(steps, blocks), F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("hits")), add_block)["hits"]
 
-    return _bind(F.regexp_extract_all(text, rule["pattern"], F.lit(0)),
+    return bind(F.regexp_extract_all(text, rule["pattern"], F.lit(0)),
                  lambda found: F.when(F.size(found) > 0, located(found)).otherwise(F.array().cast(kind)))
 
 

@@ -1,23 +1,21 @@
 """Placing documents on shards with a hierarchical weighted hash tree.
 
-Shards hang in racks and racks in regions. At every level the document draws a hash for each branch
-and descends into the one with the least draw. A branch draws the least of its own branches'
-draws; as each shard's draw is exponential with the shard's weight as its rate, a branch is chosen
-with a probability equal to its share of the weight. A new shard can only beat the draws that are
-there, so rows move into it and nowhere else, whatever rack or region it joins.
-
-The least of the branches' least draws is the least draw of all shards. So the result equals flat weighted
-rendezvous hashing: racks and regions do not influence the place, and every shard is drawn for every row.
+Shards hang in racks and racks in regions. A document descends from the root: at every level it draws a hash for each
+branch and enters the one with the least draw. A draw is exponential with the branch's weight as its rate, so a
+branch is entered with a probability equal to its share of the weight. If a branch grows, only its own draw changes, and
+rows move only into it; below, they move only where weights changed too. So a shard that opens a region of its own
+takes rows into itself and moves no others, while one that joins a rack also shifts rows within its region.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.llm.columns import bind
 from tablelens.operators.rows import with_group_index
 
 
@@ -34,20 +32,32 @@ def even_tree(shards: int, per_rack: int = 2, racks: int = 2) -> list[Shard]:
     return [Shard(i, i // (per_rack * racks), i // per_rack) for i in range(shards)]
 
 
-def shard_of(key: Column, tree: Sequence[Shard], seed: int = 5) -> Column:
-    """The shard for ``key``: the least draw is handed up from racks to regions to the root."""
+def _entered(key: Column, branches: dict[str, list[Shard]], inside: Callable[[list[Shard]], Column], seed: int) -> Column:
+    """What ``inside`` gives for the branch that ``key`` enters; other branches are not looked into."""
+    if len(branches) == 1:
+        return inside(*branches.values())
+
+    def drawn(name: str, shards: list[Shard]) -> Column:
+        even = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(name), key), 11) + 1) / F.lit(float(2**53))
+        return F.struct((-F.log(even) / sum(s.weight for s in shards)).alias("draw"), F.lit(name).alias("name"))
 
-    def drawn(s: Shard) -> Column:
-        even = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(s.number), key), 11) + 1) / F.lit(float(2**53))
-        return F.struct((-F.log(even) / s.weight).alias("draw"), F.lit(s.number).alias("shard"))
+    least = F.least(*[drawn(name, shards) for name, shards in branches.items()])["name"]
+    return bind(least, lambda chosen: F.coalesce(*[F.when(chosen == name, inside(shards)) for name, shards in branches.items()]))
 
-    def least(branches: list[Column]) -> Column:
-        return F.least(*branches) if len(branches) > 1 else branches[0]
 
-    regions: dict[int, dict[int, list[Column]]] = {}
-    for s in tree:
-        regions.setdefault(s.region, {}).setdefault(s.rack, []).append(drawn(s))
-    return least([least([least(rack) for rack in racks.values()]) for racks in regions.values()])["shard"]
+def shard_of(key: Column, tree: Sequence[Shard], seed: int = 5) -> Column:
+    """The shard for ``key``, found by descending regions, racks and shards."""
+    levels = [lambda s: f"region {s.region}", lambda s: f"rack {s.region}.{s.rack}", lambda s: f"shard {s.number}"]
+
+    def descend(shards: Sequence[Shard], level: int = 0) -> Column:
+        if level == len(levels):
+            return F.lit(shards[0].number)
+        branches: dict[str, list[Shard]] = {}
+        for s in shards:
+            branches.setdefault(levels[level](s), []).append(s)
+        return _entered(key, branches, lambda own: descend(own, level + 1), seed)
+
+    return descend(tree)
 
 
 def place_on_shards(docs: DataFrame, tree: Sequence[Shard], grown: Sequence[Shard], id_col: str = "doc_id",

@@ -86,11 +86,12 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, scale: float = 64
     Components count as ``floor(scale * x)``, and a score is the inner product of two rows. A query is
     not its own result; ties go to the smaller id; with fewer than ``k`` other rows, all are returned.
     Vectors that are NULL or hold a NULL, NaN or infinite component take no part, nor do rows
-    without an id; of rows that repeat an id one counts. Other columns are not looked at.
+    without an id; of rows that repeat an id the one with the least vector counts. Other columns are not looked at.
     """
     finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.filter(F.col(id_col).isNotNull() & F.coalesce(finite, F.lit(False))).select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v"), is_query.alias("is_query")).dropDuplicates(["id"])
+        F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v"), is_query.alias("is_query"))
+    rows = rows.groupBy("id").agg(F.min(F.struct("v", "is_query")).alias("row")).select("id", "row.*")
     n, queries, width = rows.agg(F.count(F.lit(1)), F.count_if("is_query"), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
     blocks, groups = -(-n // VECTORS) or 1, -(-queries // QUERIES) or 1
     own = lambda parts: F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")

@@ -4,8 +4,8 @@ Spark's text writer puts the records into the files, with the blank lines that e
 separator, so archives live in any store that Spark writes to. Files are compressed as a whole and
 hold few enough records to be unpacked by one task; offsets count unpacked bytes. A capture index then sorts all
 records by their address with the host reversed (``net,example)/path``) and packs the sorted lines
-into compressed blocks. A sparse directory keeps each block's first and last key; a lookup
-searches it, unpacks only the blocks that may hold its keys and cuts the records out of the files.
+into compressed blocks. A sparse directory, a small table beside them, keeps each block's first and last key. A lookup
+searches it for its keys, reads only the blocks found and cuts the records out of their files.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import gzip
 import hashlib
 import re
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from urllib.parse import urlsplit
 
@@ -30,6 +30,9 @@ END = "\r\n\r\n"
 #: Records per file, which bounds the bytes that a reading task holds, and lines per index block.
 FILE_RECORDS, BLOCK_LINES = 500, 3_000
 
+#: Parquet settings that let a reader skip to a single index block.
+ONE_BLOCK_GROUPS = {"parquet.block.size": "1", "parquet.block.size.row.check.min": "1", "parquet.block.size.row.check.max": "1"}
+
 #: Payloads from this size on are stored once.
 REVISIT_BYTES = 1_000
 
@@ -69,7 +72,7 @@ def sort_key(url: str) -> str:
     """The address with its host reversed, so that a site's pages stand together."""
     try:
         parts = urlsplit(url)
-        host = ",".join(reversed((parts.hostname or "").split(".")))
+        host = ",".join(reversed((parts.hostname or "").split("."))) + (f":{parts.port}" if parts.port else "")
     except ValueError:
         return url
     return f"{host}){parts.path or '/'}{'?' + parts.query if parts.query else ''}"
@@ -97,7 +100,7 @@ def _files(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def build_index(spark: SparkSession, archive: str, path: str) -> None:
-    """Index every record of the files in ``archive``, and write the blocks with their directory to ``path``."""
+    """Index every record of the files in ``archive``, and write the blocks and their directory below ``path``."""
     line = pa.schema([("key", pa.string()), ("file", pa.string()), ("at", pa.int64()), ("length", pa.int64())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +124,23 @@ def build_index(spark: SparkSession, archive: str, path: str) -> None:
 
     lines = _files(spark, archive).mapInArrow(scan, "key string, file string, at long, length long")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (lines.repartitionByRange(tasks, "key", "file", "at").sortWithinPartitions("key", "file", "at")
-     .mapInArrow(pack, "first string, last string, lines binary").write.parquet(path))
+    blocks = lines.repartitionByRange(tasks, "key", "file", "at").sortWithinPartitions("key", "file", "at").mapInArrow(
+        pack, "first string, last string, lines binary").withColumn("block", F.monotonically_increasing_id())
+    blocks.write.options(**ONE_BLOCK_GROUPS).parquet(f"{path}/blocks")
+    spark.read.parquet(f"{path}/blocks").select("first", "last", "block").write.parquet(f"{path}/directory")
+
+
+def _blocks_of(spark: SparkSession, index: str, wanted: list[str]) -> list[int]:
+    """The blocks that may hold one of the sorted keys ``wanted``."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:  # blocks in the order of their keys
+            first, last, block = (c.to_pylist() for c in batch.columns)
+            found = {i for key in wanted for i in range(bisect_left(last, key), bisect_right(first, key))}
+            yield pa.RecordBatch.from_arrays([pa.array([block[i] for i in sorted(found)], pa.int64())], names=["block"])
+
+    directory = spark.read.schema("first string, last string, block long").parquet(f"{index}/directory")
+    return [r["block"] for r in directory.mapInArrow(search, "block long").distinct().collect()]
 
 
 def read_captures(spark: SparkSession, archive: str, index: str, urls: Sequence[str] | None = None) -> DataFrame:
@@ -132,16 +150,15 @@ def read_captures(spark: SparkSession, archive: str, index: str, urls: Sequence[
     captures are read. The payload's size and digest are computed from a response; a revisit has no
     payload and names those of the record that it refers to.
     """
-    wanted = None if urls is None else sorted({sort_key(re.sub(r"[\x00-\x20\x7F]", "%20", u)) for u in urls})
-    blocks = spark.read.schema("first string, last string, lines binary").parquet(index)
+    asked = None if urls is None else {re.sub(r"[\x00-\x20\x7F]", "%20", u) for u in urls}
+    wanted = None if asked is None else sorted(map(sort_key, asked))
+    blocks = spark.read.schema("lines binary, block long").parquet(f"{index}/blocks")
+    if wanted is not None:
+        blocks = blocks.filter(F.col("block").isin(_blocks_of(spark, index, wanted)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, lines in zip(*batch.columns, strict=True):
-                if wanted is not None:
-                    at = bisect_left(wanted, first.as_py())
-                    if at == len(wanted) or wanted[at] > last.as_py():
-                        continue
+            for lines in batch.column(0):
                 found = pa.ipc.open_stream(zlib.decompress(lines.as_py())).read_all()
                 if wanted is not None:
                     found = found.filter(pa.compute.is_in(found["key"], pa.array(wanted)))
@@ -176,5 +193,6 @@ def read_captures(spark: SparkSession, archive: str, index: str, urls: Sequence[
     if wanted is not None:
         named = [r["file"] for r in ranges.select("file").collect()]  # no more than the captures asked for
         files = _files(spark, named) if named else files.limit(0)
-    return files.join(ranges, "file").select("content", "ranges").mapInArrow(
+    found = files.join(ranges, "file").select("content", "ranges").mapInArrow(
         cut, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
+    return found if asked is None else found.filter(F.col("url").isin(*asked))  # addresses may share a key

@@ -1,5 +1,6 @@
 """Operators written with built-in functions: quality rules, license scan, source mix, placement."""
 
+import math
 import random
 import re
 import zlib
@@ -175,6 +176,23 @@ def test_placement_moves_rows_only_to_the_new_shard(make_docs, odd_texts):
     assert all(sorted(s) == list(range(len(s))) and 280 < len(s) < 460 for s in slots.values()) and len(slots) == 8
 
 
+def test_placement_equals_descending_by_hand(spark, make_docs):
+    """Each document's draws, made one by one and compared in plain Python."""
+    tree = [Shard(0, 0, 0, 2.0), Shard(1, 0, 0), Shard(2, 0, 1), Shard(3, 1, 2, 3.0), Shard(4, 1, 2)]
+    found = {r.doc_id: r.shard for r in place_on_shards(make_docs([(i, "t") for i in range(300)]), tree, tree).collect()}
+    names = [f"region {r}" for r in (0, 1)] + [f"rack {s.region}.{s.rack}" for s in tree] + [f"shard {s.number}" for s in tree]
+    draws = spark.range(300).select("id", *[F.xxhash64(F.lit(5), F.lit(n), "id").alias(n) for n in dict.fromkeys(names)]).collect()
+    for row in draws:
+        left = tree
+        for name in (lambda s: f"region {s.region}", lambda s: f"rack {s.region}.{s.rack}", lambda s: f"shard {s.number}"):
+            weight = defaultdict(float)
+            for s in left:
+                weight[name(s)] += s.weight
+            best = min(weight, key=lambda n: -math.log((((row[n] % 2**64) >> 11) + 1) / 2**53) / weight[n])
+            left = [s for s in left if name(s) == best]
+        assert found[row.id] == left[0].number
+
+
 def test_heavier_shards_take_more(make_docs):
     tree = [Shard(0, 0, 0, 1.0), Shard(1, 0, 0, 1.0), Shard(2, 1, 1, 2.0)]
     found = place_on_shards(make_docs([(i, "t") for i in range(4000)]), tree, [*tree[:2], Shard(2, 1, 1, 4.0)]).collect()

@@ -1,16 +1,18 @@
 """Language identification, vector search, web archives and the corpus pipeline."""
 
+import glob
 import hashlib
 import os
 import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablelens.llm import language, vector_search
+from tablelens.llm import language, vector_search, web_archive
 from tablelens.llm.gru import gradients, label_positions, new_network
 from tablelens.llm.jobs import document_languages
 from tablelens.llm.language import LanguageModel, learn_languages, predict_languages
@@ -117,6 +119,18 @@ def test_archives_round_trip(spark, tmp_path):
     assert read_captures(spark, f"{tmp_path}/a", f"{tmp_path}/i", ["http://none/"]).isEmpty()
 
 
+def test_a_lookup_reads_one_block(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archive, "BLOCK_LINES", 50)
+    pages = spark.range(2000).selectExpr("id page_id", "concat('http://a.org', if(id % 2 = 0, ':8080', ''), '/', id div 2) url", "'x' html")
+    write_archive(pages, f"{tmp_path}/a")
+    build_index(spark, f"{tmp_path}/a", f"{tmp_path}/i")
+    assert spark.read.parquet(f"{tmp_path}/i/directory").count() >= 40
+    assert len(web_archive._blocks_of(spark, f"{tmp_path}/i", [sort_key("http://a.org:8080/77")])) == 1
+    assert [r.page_id for r in read_captures(spark, f"{tmp_path}/a", f"{tmp_path}/i", ["http://a.org:8080/77"]).collect()] == [154]
+    groups = sum(pq.ParquetFile(f).num_row_groups for f in glob.glob(f"{tmp_path}/i/blocks/*.parquet"))
+    assert groups >= 20
+
+
 def test_sort_key_reverses_the_host():
     assert sort_key("http://www.example.org/a?b=1") == "org,example,www)/a?b=1" and sort_key("") == ")/"
 
