@@ -21,3 +21,9 @@ def to_number(c: Column | str) -> Column:
     """
     t = F.trim(F.col(c) if isinstance(c, str) else c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+
+
+def whole_number(c: Column | str) -> Column:
+    """Text to a 64-bit number when, after trimming white space, it is a whole one (``12``, ``12.0``); else NULL."""
+    t = F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(" \t\r\n")).try_cast("decimal(38,10)")
+    return F.when(t == F.floor(t), t.try_cast("long"))

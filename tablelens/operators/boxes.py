@@ -9,14 +9,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.geometry import iou, letterbox_columns
+from tablelens.session import discard, job_dir
+from tablelens.sources.store import write_and_read
 
 BOX_COLUMNS = ("box_id", "video_id", "frame_no", "x1", "y1", "x2", "y2", "conf", "class_id")
 FRAME_KEY = ("video_id", "frame_no")
 
+#: Boxes of one frame and class that a task folds one by one, and tiles per side into which a frame with more is cut.
+CROWD, TILES = 2_000, 12
+
 
 def distinct_boxes(boxes: DataFrame) -> DataFrame:
     """One row per ``box_id`` (a resent box is an exact copy)."""
@@ -38,10 +45,19 @@ def suppress_overlaps(boxes: DataFrame, iou_threshold: float = 0.5, agnostic: bo
     """Greedy non-maximum suppression per frame and class (per frame when ``agnostic``).
 
     Boxes are visited by confidence descending, then ``box_id``; a box is kept unless its IoU
-    with an already kept box exceeds the threshold. The fold is quadratic in the boxes of one
-    frame and class, which is why the confidence filter runs first.
+    with an already kept box exceeds the threshold. Groups of up to ``CROWD`` boxes are folded one by one. If there are larger
+    ones, these are spread over tiles of their frame (:func:`_suppress_crowds`), which takes a threshold of 0.5 or more.
     """
     group = [*FRAME_KEY] if agnostic else [*FRAME_KEY, "class_id"]
+    crowds = boxes.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > CROWD).select(*group)
+    if iou_threshold < 0.5 or crowds.isEmpty():
+        return _suppress_in_turn(boxes, group, iou_threshold)
+    crowded = boxes.join(crowds, group, "left_semi")
+    return _suppress_in_turn(boxes.join(crowds, group, "left_anti"), group, iou_threshold).unionByName(
+        _suppress_crowds(crowded, group, iou_threshold))
+
+
+def _suppress_in_turn(boxes: DataFrame, group: list[str], iou_threshold: float) -> DataFrame:
     item = F.struct(
         (-F.col("conf")).alias("k"), "box_id", "x1", "y1", "x2", "y2", "conf", "class_id"
     )
@@ -61,15 +77,71 @@ def suppress_overlaps(boxes: DataFrame, iou_threshold: float = 0.5, agnostic: bo
     )
 
 
+def _decide(boxes: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Decide the boxes at home in one tile as far as the boxes that touch it allow.
+
+    A box is dropped if a better kept one overlaps it, and kept if no better one does that may be kept yet.
+    """
+    boxes = boxes.sort_values(["conf", "box_id"], ascending=[False, True])
+    x1, y1, x2, y2 = (boxes[c].to_numpy() for c in ("x1", "y1", "x2", "y2"))
+    area = np.maximum(0, x2 - x1) * np.maximum(0, y2 - y1)
+    home, kept = boxes["home"].to_numpy(), boxes["kept"].to_numpy(dtype=object)
+    doubtful = np.zeros(len(boxes), dtype=bool)
+    for i in range(len(boxes)):
+        if kept[i] is None and home[i] and not doubtful[i]:
+            kept[i] = True
+        if kept[i] is False:
+            continue
+        inner = np.maximum(0, np.minimum(x2[i], x2[i + 1 :]) - np.maximum(x1[i], x1[i + 1 :])) * np.maximum(
+            0, np.minimum(y2[i], y2[i + 1 :]) - np.maximum(y1[i], y1[i + 1 :]))
+        outer = area[i] + area[i + 1 :] - inner
+        over = i + 1 + np.flatnonzero((outer > 0) & (inner / np.where(outer > 0, outer, 1) > threshold))
+        if kept[i]:
+            kept[over] = False
+        else:
+            doubtful[over] = True
+    return boxes.assign(kept=kept)[home]
+
+
+def _suppress_crowds(boxes: DataFrame, group: list[str], threshold: float) -> DataFrame:
+    """Suppression of very many boxes in one frame, in rounds over ``TILES`` x ``TILES`` tiles of it.
+
+    A box is at home where its centre lies. What overlaps it by half or more covers its centre, and so
+    touches the same tile. Each round decides all boxes whose better neighbours are decided; the best open one always is.
+    """
+    work = job_dir(boxes.sparkSession, "crowds")
+    middle = lambda axis: (F.col(f"{axis}1") + F.col(f"{axis}2")) / 2
+    extent = boxes.groupBy(*group).agg(*[f(middle(axis)).alias(f"{name}_{axis}") for axis in "xy" for name, f in (("low", F.min), ("high", F.max))])
+
+    def tile(value, axis: str):
+        side = (F.col(f"high_{axis}") - F.col(f"low_{axis}")) / TILES
+        return F.greatest(F.lit(0), F.least(F.lit(TILES - 1), F.floor(F.try_divide(value - F.col(f"low_{axis}"), side)))).cast("int")
+
+    placed = boxes.join(extent, group).select(*BOX_COLUMNS, F.lit(None).cast("boolean").alias("kept"), *[
+        F.struct(tile(F.least(f"{axis}1", f"{axis}2"), axis).alias("first"), tile(middle(axis), axis).alias("home"),
+                 tile(F.greatest(f"{axis}1", f"{axis}2"), axis).alias("last")).alias(axis) for axis in "xy"])
+    state, turn = write_and_read(placed, f"{work}/0"), 0
+    while not state.filter("kept is null").isEmpty():
+        open_now = state.select("*", F.explode(F.sequence("x.first", "x.last")).alias("tx")).select(
+            "*", F.explode(F.sequence("y.first", "y.last")).alias("ty"))
+        open_now = open_now.withColumn("home", F.expr("tx = x.home and ty = y.home")).drop("x", "y")
+        decided = open_now.groupBy(*group, "tx", "ty").applyInPandas(lambda rows: _decide(rows, threshold), open_now.schema)
+        state = state.drop("kept").join(decided.select("box_id", "kept"), "box_id")
+        turn += 1
+        state = write_and_read(state, f"{work}/{turn}")
+        discard(boxes.sparkSession, f"{work}/{turn - 1}")
+    return state.filter("kept").select(*BOX_COLUMNS)
+
+
 def distinct_frames(frames: DataFrame) -> DataFrame:
     """One row per ``(video_id, frame_no)`` (a repeated frame is an exact copy)."""
     return frames.dropDuplicates(list(FRAME_KEY))
 
 
-def letterbox_geometry(frames: DataFrame, size: int = 640) -> DataFrame:
-    """Per frame: ratio, resized shape, four pads and output shape of the letterboxed input."""
+def letterbox_geometry(frames: DataFrame, size: int = 640, **mode: bool) -> DataFrame:
+    """Per frame: ratio, resized shape, four pads and output shape of the letterboxed input; ``mode`` as in :func:`letterbox_columns`."""
     f = distinct_frames(frames.select(*FRAME_KEY, "height", "width"))
-    cols = letterbox_columns(F.col("height"), F.col("width"), size)
+    cols = letterbox_columns(F.col("height"), F.col("width"), size, **mode)
     return f.select(*FRAME_KEY, "height", "width", *[v.alias(k) for k, v in cols.items()])
 
 

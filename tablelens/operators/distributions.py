@@ -8,10 +8,13 @@ work after the scan grows with the number of distinct values, not rows. Only fix
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablelens.operators.profile import long_values
 from tablelens.operators.rows import with_group_index
@@ -109,8 +112,8 @@ def kde(df: DataFrame, col: str, points: int = 200, by: Sequence[str] = ()) -> D
 
     Bandwidth h = s * n^(-1/5) (Scott), s the sample deviation. The grid has ``points`` equally
     spaced points from min - 3h to max + 3h, both included. Values are first counted per
-    distinct value; each distinct value then adds its weighted kernel to every grid point
-    (``explode`` of the point numbers), and the sums are aggregated per group and point.
+    distinct value; each task then adds up the kernels of its values at every grid point, so that it returns
+    one row per point and run of values, however many values there are.
     """
     g = list(by) or ["_all"]
     src = df if by else df.withColumn("_all", F.lit(0))
@@ -132,16 +135,24 @@ def kde(df: DataFrame, col: str, points: int = 200, by: Sequence[str] = ()) -> D
     stats = stats.select(
         *g, "n", "h", (F.col("mn") - 3 * F.col("h")).alias("lo"), (F.col("mx") + 3 * F.col("h")).alias("hi")
     )
-    joined = counts.join(stats if by else F.broadcast(stats), g, "inner")
-    grid = joined.select(
-        *g, "v", "c", "n", "h", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    )
+    joined = counts.join(stats if by else F.broadcast(stats), g, "inner").select(*g, "v", "c", "h", "lo", "hi")
+    at = np.arange(points)
+
+    def kernels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for key, rows in pdf.groupby(g):
+                h, lo, hi = (float(rows[c].iloc[0]) for c in ("h", "lo", "hi"))
+                x, total = lo + at * (hi - lo) / (points - 1), np.zeros(points)
+                with np.errstate(all="ignore"):  # a constant column has h = 0 and no density
+                    for v, c in zip(rows["v"], rows["c"]):
+                        total += c * np.exp(-0.5 * ((x - v) / h) ** 2)
+                yield pd.DataFrame(dict(zip(g, key)) | {"point": at, "k": total})
+
+    kind = T.StructType([*[joined.schema[c] for c in g], T.StructField("point", T.IntegerType()), T.StructField("k", T.DoubleType())])
+    sums = joined.mapInPandas(kernels, kind).groupBy(*g, "point").agg(F.sum("k").alias("k")).join(stats if by else F.broadcast(stats), g)
     x = F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / F.lit(points - 1)
-    z = F.try_divide(x - F.col("v"), F.col("h"))  # NULL density for a constant column (h = 0)
-    terms = grid.select(*g, "point", x.alias("x"), "n", "h", (F.col("c") * F.exp(-0.5 * z * z)).alias("k"))
-    sums = terms.groupBy(*g, "point", "x", "n", "h").agg(F.sum("k").alias("k"))
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
-    out = sums.select(*g, F.col("point").cast("int").alias("point"), "x", F.try_divide(F.col("k"), norm).alias("density"))
+    out = sums.select(*g, "point", x.alias("x"), F.try_divide(F.col("k"), norm).alias("density"))
     return out if by else out.drop("_all")
 
 

@@ -64,8 +64,8 @@ def letterbox_tensor(img: np.ndarray, new_h: int, new_w: int, pad_top: int, pad_
     return np.ascontiguousarray(rgb.transpose(2, 0, 1)).astype(np.float32) / np.float32(255.0)
 
 
-def with_geometry(frames: DataFrame, size: int = 640) -> DataFrame:
-    geo = letterbox_columns(F.col("height"), F.col("width"), size)
+def with_geometry(frames: DataFrame, size: int = 640, **mode: bool) -> DataFrame:
+    geo = letterbox_columns(F.col("height"), F.col("width"), size, **mode)
     keep = ["new_w", "new_h", "pad_left", "pad_top", "pad_right", "pad_bottom"]
     return frames.select("video_id", "frame_no", "height", "width", "pixels", *[geo[k].alias(k) for k in keep])
 
@@ -90,11 +90,12 @@ def _tensors(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, li
         yield pdf, out
 
 
-def prepare_frames(frames: DataFrame, size: int = 640) -> DataFrame:
+def prepare_frames(frames: DataFrame, size: int = 640, **mode: bool) -> DataFrame:
     """Detector input tensors: ``(video_id, frame_no, status, channels, height, width, tensor)``.
 
     ``tensor`` holds float32 values, channels first (RGB), little-endian. ``status`` is ``ok``,
-    or ``missing`` / ``truncated`` when the pixel buffer cannot be decoded (then no tensor).
+    or ``missing`` / ``truncated`` when the pixel buffer cannot be decoded (then no tensor). ``mode`` is
+    passed to :func:`~tablelens.functions.geometry.letterbox_columns`.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,7 +111,7 @@ def prepare_frames(frames: DataFrame, size: int = 640) -> DataFrame:
             yield pd.DataFrame(rows, columns=["video_id", "frame_no", "status", "channels", "height", "width",
                                               "tensor"])
 
-    return with_geometry(frames, size).mapInPandas(run, TENSOR_SCHEMA)
+    return with_geometry(frames, size, **mode).mapInPandas(run, TENSOR_SCHEMA)
 
 
 def tensor_summary(tensors: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ that most rows share costs no more than any other.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
@@ -87,3 +88,34 @@ def chi_square_levels(df: DataFrame, cols: Sequence[str], label: str) -> DataFra
     tested = counts.select("feature", "level", F.when(spread > 0, (yes + no) * apart * apart / spread).otherwise(F.lit(0.0)).alias("statistic"),
                            (spread > 0).cast("int").alias("degrees_of_freedom"))
     return tested.withColumn("p_value", _upper_tail("statistic"))
+
+
+def cramers_v(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(feature_a, feature_b, v)`` for every two text columns: how strongly they are associated, from 0 to 1.
+
+    NULL is a value of its own. ``v`` is NULL if one of the columns never varies. Tasks count the pairs of values of their
+    rows for all columns at once, so that only counts are shuffled.
+    """
+    names = sorted(cols)
+    kind = "feature_a string, feature_b string, value_a string, value_b string, n long"
+
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            codes, levels = zip(*(pd.factorize(pdf[c]) for c in names), strict=True)
+            for i, a in enumerate(names):
+                for k, b in enumerate(names[i:], i):  # a column with itself gives its own counts
+                    both, n = np.unique(codes[i] * np.int64(len(levels[k])) + codes[k], return_counts=True)
+                    at = np.divmod(both, len(levels[k]))
+                    yield pd.DataFrame({"feature_a": a, "feature_b": b, "value_a": levels[i][at[0]], "value_b": levels[k][at[1]], "n": n})
+
+    values = df.select(*[F.coalesce(F.concat(F.lit("="), c), F.lit("")).alias(c) for c in names])
+    counts = materialize(values.mapInPandas(pairs, kind).groupBy("feature_a", "feature_b", "value_a", "value_b").agg(F.sum("n").alias("n")))
+    own = counts.filter("feature_a = feature_b")
+    side = lambda x: own.select(F.col("feature_a").alias(f"feature_{x}"), F.col("value_a").alias(f"value_{x}"), F.col("n").alias(f"n_{x}"))
+    sizes = own.groupBy(F.col("feature_a").alias("feature")).agg(F.count(F.lit(1)).alias("levels"))
+    spread = counts.filter("feature_a != feature_b").join(side("a"), ["feature_a", "value_a"]).join(side("b"), ["feature_b", "value_b"])
+    spread = spread.groupBy("feature_a", "feature_b").agg((F.sum(F.col("n") * F.col("n") / F.col("n_a") / F.col("n_b")) - 1).alias("apart"))
+    for x in "ab":
+        spread = spread.join(F.broadcast(sizes.select(F.col("feature").alias(f"feature_{x}"), F.col("levels").alias(f"levels_{x}"))), f"feature_{x}")
+    share = F.try_divide(F.greatest("apart", F.lit(0.0)), F.least("levels_a", "levels_b") - 1)
+    return spread.select("feature_a", "feature_b", F.least(F.sqrt(share), F.when(share.isNotNull(), F.lit(1.0))).alias("v"))

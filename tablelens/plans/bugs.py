@@ -8,16 +8,20 @@ only the latest load counts.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablelens.functions.text import normalize_code
+from tablelens.functions.text import normalize_code, whole_number
 from tablelens.functions.versions import version_key
 from tablelens.operators.joins import add_aligned, add_into
 from tablelens.operators.latest import latest_per_key
 from tablelens.session import job_dir
 from tablelens.sources.store import write_and_read
 from tablelens.sources.tables import read_table
+from tablelens.sources.workbooks import cells_of
 
 NATURAL_KEY = ("project", "team", "version", "snapshot_date", "priority", "category")
 MEASURES = ("cum_reported", "cum_resolved", "cum_closed", "cum_test_cases")
@@ -181,3 +185,35 @@ def category_means(spark: SparkSession, folder: str) -> DataFrame:
 CATEGORY_MEANS_SQL = f"""WITH {_CURRENT_SQL}
 SELECT category, avg(open_bugs) AS mean_open, count(open_bugs) AS n FROM current GROUP BY category
 """
+
+
+#: Columns of a trend sheet by their header: counts of a release, and the totals stored beside them.
+TREND_COUNTS = {"new_bugs": "New bugs", "fixed": "Fixed", "verified": "Verified", "tests_run": "Tests run"}
+TREND_TOTALS = {"new_bugs_total": "New bugs so far", "fixed_total": "Fixed so far", "verified_total": "Verified so far",
+                "tests_total": "Tests so far"}
+
+
+def workbook_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """The release trends of all teams' workbooks, with a mark where stored totals don't match their counts.
+
+    Writes the trends, and a list of the workbooks that can't be read or have no trend sheet with a header.
+    """
+    out, books = job_dir(spark, "workbook_trends"), read_table(spark, folder, "workbooks")
+    cells = write_and_read(cells_of(books, "workbook_id", skip_broken=True), f"{out}/cells")
+    broken = cells.filter("sheet is null").select("workbook_id", F.col("value").alias("problem"))
+    sheet = cells.filter("sheet = 'Trend'").join(broken, "workbook_id", "left_anti").withColumn("value", F.btrim("value", F.lit(" \t\r\n")))
+    header = sheet.filter("col_no = 1 and value = 'Release'").groupBy("workbook_id").agg(F.min("row_no").alias("header_row"))
+    sheet = sheet.join(header, "workbook_id")
+    columns = sheet.filter("row_no = header_row").groupBy("workbook_id", F.col("value").alias("title")).agg(F.min("col_no").alias("col_no"))
+    cell = lambda title: F.max(F.when(F.col("title") == title, F.col("value")))
+    named = {"release": "Release"} | TREND_COUNTS | TREND_TOTALS
+    rows = sheet.filter("row_no > header_row").join(columns, ["workbook_id", "col_no"]).groupBy("workbook_id", "row_no").agg(
+        *[cell(title).alias(name) for name, title in named.items()]).filter("release != ''")
+    rows = rows.select("workbook_id", "row_no", "release", *[whole_number(c).alias(c) for c in (*TREND_COUNTS, *TREND_TOTALS)])
+    so_far = Window.partitionBy("workbook_id").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
+    agree = [F.coalesce(F.sum(F.coalesce(count, F.lit(0))).over(so_far) == F.col(total), F.lit(False))
+             for count, total in zip(TREND_COUNTS, TREND_TOTALS, strict=True)]
+    unusable = broken.unionByName(books.select("workbook_id").join(header.unionByName(broken, allowMissingColumns=True), "workbook_id", "left_anti")
+                                  .withColumn("problem", F.lit("no trend sheet with a header")))
+    write_and_read(unusable, f"{out}/unusable")
+    return write_and_read(rows.withColumn("totals_agree", reduce(and_, agree)), f"{out}/trends")

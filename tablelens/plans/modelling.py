@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 import tablelens
+from tablelens.functions.dates import utc_date
 from tablelens.functions.text import to_number
 from tablelens.operators import features as FE
 from tablelens.operators import models as M
 from tablelens.operators.levels import encode, fit_levels
 from tablelens.operators.metrics import classification_report, roc_auc
 from tablelens.operators.sampling import hash_split
-from tablelens.operators.stats import chi_square_levels, pearson_correlations, rank_correlations
+from tablelens.operators.stats import chi_square_levels, cramers_v, pearson_correlations, rank_correlations
 from tablelens.plans.telemetry import ID, LABEL, NUMERIC_CENSUS, labelled, manifest, manifest_features, telemetry
 from tablelens.session import job_dir, path_exists, stable_dir
 from tablelens.sources.csv import write_csv
@@ -145,6 +146,12 @@ def chi_square_screen(spark: SparkSession, folder: str) -> DataFrame:
     return chi_square_levels(filled, cols, "_detected")
 
 
+def column_association(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every two model inputs tell of each other (Cramer's V), to find columns that say the same."""
+    tel = telemetry(spark, folder)
+    return cramers_v(tel, model_inputs(spark, folder, tel.columns))
+
+
 # --------------------------------------------------------------------------- models
 
 
@@ -269,6 +276,25 @@ def detection_submission(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def weekly_model_quality(spark: SparkSession, folder: str, until: str = "2026-02-02") -> DataFrame:
+    """A forest trained on the reports before ``until``, measured on each later week, to see how fast it ages.
+
+    Devices that it was trained on are not tested. Writes the model with its encoders and every tested report's prediction.
+    """
+    out, rows = job_dir(spark, "weekly_model_quality"), training_rows(spark, folder).drop("side")
+    cols, start = model_inputs(spark, folder, rows.columns), F.to_timestamp(F.lit(f"{until} 00:00:00+00:00"))
+    earlier = rows.filter(F.col("report_ts") < start)
+    model = M.fit_classifier(earlier, cols, M.forest(seed=SEED))
+    model.write().save(f"{out}/model")
+    tested = rows.filter(F.col("report_ts") >= start).join(earlier.select(ID).distinct(), ID, "left_anti")
+    week = F.next_day(F.date_sub(utc_date("report_ts"), 7), "Mon")
+    found = M.positive_probability(model.transform(tested)).select(ID, "report_ts", week.alias("week"), M.LABEL, "prediction", "targets")
+    found = write_and_read(found, f"{out}/predictions")
+    rates = found.groupBy("week").agg(F.count(F.lit(1)).alias("reports"), F.avg(M.LABEL).alias("detection_rate"),
+                                      F.avg((F.col("prediction") == F.col(M.LABEL)).cast("double")).alias("accuracy"))
+    return rates.join(roc_auc(found, M.LABEL, "targets", group=["week"]).select("week", "auc"), "week")
+
+
 # --------------------------------------------------------------------------- statistics
 
 

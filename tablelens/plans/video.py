@@ -7,10 +7,11 @@ candidate boxes in its 640-pixel letterboxed input space. ``class_names`` is the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.dates import seconds_between
+from tablelens.functions.geometry import letterbox_columns
 from tablelens.operators import boxes as B
 from tablelens.operators import pixels as X
 from tablelens.operators.sequence import resample
@@ -113,6 +114,36 @@ geo AS (SELECT video_id, frame_no, height, width, ratio, new_w, new_h,
 LETTERBOX_GEOMETRY_SQL = f"WITH {_GEOMETRY_SQL} SELECT * EXCLUDE (height, width) FROM geo"
 
 
+#: Letterboxes beside the default one, by what they are for: batches of mixed shapes, inputs without padding, small frames.
+LETTERBOX_MODES = {
+    "square": {"square": True}, "stretch": {"stretch": True}, "shrink": {"enlarge": False}, "square_shrink": {"square": True, "enlarge": False},
+}
+
+
+def letterbox_modes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each frame's letterbox in every mode beside the default one."""
+    f = B.distinct_frames(frames(spark, folder).select(*B.FRAME_KEY, "height", "width"))
+    boxes = [F.struct(F.lit(name).alias("mode"), *[v.alias(k) for k, v in letterbox_columns(F.col("height"), F.col("width"), SIZE, **mode).items()])
+             for name, mode in LETTERBOX_MODES.items()]
+    return f.select(*B.FRAME_KEY, F.inline(F.array(*boxes))).drop("ratio")
+
+
+LETTERBOX_MODES_SQL = """
+WITH f AS (SELECT DISTINCT video_id, frame_no, height, width FROM frames),
+m(mode, square, stretch, enlarge) AS (VALUES ('square', true, false, true), ('stretch', false, true, true),
+                                             ('shrink', false, false, false), ('square_shrink', true, false, false)),
+r AS (SELECT *, CASE WHEN enlarge THEN 640.0 / greatest(height, width) ELSE least(1.0, 640.0 / greatest(height, width)) END::DOUBLE AS ratio FROM f, m),
+n AS (SELECT *, CASE WHEN stretch THEN 640 ELSE round_even(width * ratio, 0) END::INTEGER AS new_w,
+                CASE WHEN stretch THEN 640 ELSE round_even(height * ratio, 0) END::INTEGER AS new_h FROM r),
+d AS (SELECT *, CASE WHEN square OR stretch THEN 640 - new_w ELSE (640 - new_w) % 64 END AS dw,
+                CASE WHEN square OR stretch THEN 640 - new_h ELSE (640 - new_h) % 64 END AS dh FROM n)
+SELECT video_id, frame_no, mode, CASE WHEN stretch THEN 640.0 / width ELSE ratio END::DOUBLE AS ratio_w,
+       CASE WHEN stretch THEN 640.0 / height ELSE ratio END::DOUBLE AS ratio_h, new_w, new_h,
+       (dw // 2)::INTEGER AS pad_left, (dh // 2)::INTEGER AS pad_top, (dw - dw // 2)::INTEGER AS pad_right, (dh - dh // 2)::INTEGER AS pad_bottom,
+       (new_w + dw)::INTEGER AS out_w, (new_h + dh)::INTEGER AS out_h FROM d
+"""
+
+
 def rescale_boxes(spark: SparkSession, folder: str) -> DataFrame:
     """Kept boxes mapped back to source-frame pixels (integers); boxes without a frame dropped."""
     return source_boxes(spark, folder)
@@ -375,3 +406,29 @@ DETECT_BATCH_SQL = f"""WITH RECURSIVE {_RESCALED_SQL}
 SELECT k.box_id, k.video_id, k.frame_no, k.class_id, k.x1, k.y1, k.x2, k.y2, k.conf, {_LABEL_SQL} AS label
 FROM rs k LEFT JOIN class_names c ON c.class_id = k.class_id
 """
+
+
+def class_appearances(spark: SparkSession, folder: str) -> DataFrame:
+    """When each class is in view in each video: runs of successive frames with a kept box of the class.
+
+    A video's frames count in the order of their numbers, whatever numbers are missing.
+    """
+    shown = B.distinct_frames(frames(spark, folder).select(*B.FRAME_KEY, "ts_ms"))
+    shown = shown.withColumn("at", F.row_number().over(Window.partitionBy("video_id").orderBy("frame_no")))
+    seen = kept_boxes(spark, folder).groupBy(*B.FRAME_KEY, "class_id").agg(F.count(F.lit(1)).alias("n")).join(shown, list(B.FRAME_KEY))
+    in_turn = Window.partitionBy("video_id", "class_id").orderBy("at")
+    runs = seen.withColumn("run", F.col("at") - F.row_number().over(in_turn)).groupBy("video_id", "class_id", "run").agg(
+        F.min("frame_no").alias("first_frame"), F.max("frame_no").alias("last_frame"), F.min_by("ts_ms", "frame_no").alias("start_ms"),
+        F.max_by("ts_ms", "frame_no").alias("end_ms"), F.count(F.lit(1)).alias("n_frames"), F.max("n").alias("most_at_once"))
+    return B.with_class_name(runs, class_names(spark, folder)).select(
+        "video_id", "class_id", "first_frame", "last_frame", "start_ms", "end_ms", "n_frames", "most_at_once", "name")
+
+
+CLASS_APPEARANCES_SQL = f"""WITH RECURSIVE {_KEPT_SQL},
+shown AS (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY frame_no) AS place FROM (SELECT DISTINCT video_id, frame_no, ts_ms FROM frames)),
+seen AS (SELECT video_id, frame_no, class_id, count(*) AS n FROM kept GROUP BY ALL),
+runs AS (SELECT *, place - row_number() OVER (PARTITION BY video_id, class_id ORDER BY place) AS run FROM seen JOIN shown USING (video_id, frame_no))
+SELECT video_id, class_id, min(frame_no) AS first_frame, max(frame_no) AS last_frame, arg_min(ts_ms, frame_no) AS start_ms,
+       arg_max(ts_ms, frame_no) AS end_ms, count(*) AS n_frames, max(n) AS most_at_once, coalesce(any_value(name), 'class_' || class_id) AS name
+FROM runs LEFT JOIN class_names USING (class_id) GROUP BY video_id, class_id, run
+"""

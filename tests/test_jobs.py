@@ -1,5 +1,7 @@
 """Laws of the jobs whose results SQL cannot state exactly: estimates, splits, round trips, models."""
 
+import collections
+import datetime as dt
 import io
 import math
 import os
@@ -17,10 +19,10 @@ from pyspark.sql import functions as F
 
 from tablelens.operators import features as FE
 from tablelens.operators import pixels as X
-from tablelens.plans import ingest, members, modelling, telemetry, video
+from tablelens.plans import bugs, ingest, members, modelling, telemetry, video
 from tablelens.plans.telemetry import ID
 from tablelens.sources.csv import read_csv, write_csv
-from tablelens.sources.workbooks import read_workbook_cells, sheet_records
+from tablelens.sources.workbooks import cells_of, read_workbook_cells, sheet_records
 
 
 def test_approx_levels_within_error(spark, sf001):
@@ -362,3 +364,46 @@ def test_submission_scores_every_report_with_the_kept_model(spark, sf0001):
     again = PipelineModel.load(f"{out}/model")
     scores = modelling.M.positive_probability(again.transform(modelling.read_table(spark, sf0001, "unlabelled_devices")), "again")
     assert scores.join(got, [ID, "report_ts"]).filter("abs(again - targets) > 1e-12").isEmpty()
+
+
+def _trend_workbook(rows: list[list], sheet: str = "Trend") -> bytes:
+    # a made-up workbook with texts in the cells themselves and numbers as they are
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    text = lambda v: f'<c t="inlineStr"><is><r><t>{v[:2]}</t></r><r><t>{v[2:]}</t></r></is></c>'
+    cells = ["".join("<c/>" if v is None else text(v) if isinstance(v, str) else f"<c><v>{v}</v></c>" for v in row) for row in rows]
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel}><sheets><sheet name="{sheet}" sheetId="1" r:id="a"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships><Relationship Id="a" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {ns}><sheetData>" + "".join(
+            f'<row r="{i}">{row}</row>' for i, row in enumerate(cells, 1)) + "</sheetData></worksheet>")
+    return buf.getvalue()
+
+
+def test_workbook_trends(spark, tmp_path):
+    header = ["Release", "New bugs", "Fixed", "Verified", "Tests run", "New bugs so far", "Fixed so far", "Verified so far", "Tests so far"]
+    good = _trend_workbook([["About releases"], header, [" 1.0 ", 3, "2 ", None, 10.0, 3, 2, 0, 10], [None, 9, 9, 9, 9, 9, 9, 9, 9],
+                            ["1.1", 1, 1, "n/a", 5, 4, 3, 0, 15], ["1.1", 1, 0, 1, 1, 5, 3, 1, 17], ["1.2", 0, 0, 0, 0, 5, 3, None, 16]])
+    files = [(1, good), (2, None), (3, good[:300]), (4, _trend_workbook([header], sheet="Other")), (5, _trend_workbook([["No header"]]))]
+    spark.createDataFrame(files, "workbook_id long, content binary").write.parquet(f"{tmp_path}/workbooks.parquet")
+    rows = sorted(tuple(r) for r in bugs.workbook_trends(spark, str(tmp_path)).collect())
+    assert rows == [(1, 3, "1.0", 3, 2, None, 10, 3, 2, 0, 10, True), (1, 5, "1.1", 1, 1, None, 5, 4, 3, 0, 15, True),
+                    (1, 6, "1.1", 1, 0, 1, 1, 5, 3, 1, 17, False), (1, 7, "1.2", 0, 0, 0, 0, 5, 3, None, 16, False)]
+
+
+def test_large_sheets_are_read_in_portions(spark):
+    book = _trend_workbook([[i, f"text {i}"] for i in range(50_000)])
+    cells = cells_of(spark.createDataFrame([("a", book)], "path string, content binary"))
+    assert cells.count() == 100_000
+    assert cells.filter("row_no = 49999").select("col_no", "value").collect() == [(1, "49998"), (2, "text 49998")]
+
+
+def test_weekly_quality_covers_later_reports_of_new_devices(spark, sf0001):
+    weeks = modelling.weekly_model_quality(spark, sf0001).collect()
+    reports = {(r[ID], r.report_ts) for r in modelling.training_rows(spark, sf0001).collect()}
+    start = dt.datetime(2026, 2, 2)
+    known = {device for device, ts in reports if ts < start}
+    expected = collections.Counter(ts.date() - dt.timedelta(days=ts.weekday()) for device, ts in reports if ts >= start and device not in known)
+    assert {r.week: r.reports for r in weeks} == expected
+    assert all(0 <= r.accuracy <= 1 and 0 <= r.detection_rate <= 1 for r in weeks)

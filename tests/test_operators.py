@@ -15,7 +15,7 @@ from tablelens.operators import rows as R
 from tablelens.operators.joins import add_aligned, add_into
 from tablelens.operators.metrics import classification_report, roc_auc
 from tablelens.operators.sampling import hash_split
-from tablelens.operators.stats import chi_square_levels, pearson_correlations, rank_correlations
+from tablelens.operators.stats import chi_square_levels, cramers_v, pearson_correlations, rank_correlations
 from tablelens.plans.documents import word_counts
 
 
@@ -239,3 +239,60 @@ def test_merge_matches_missing_keys(spark):
     assert got == [("", 2, 20), ("a", 1, 10), ("c", 3, None)]
     full = sorted(((r.k or ""), r.x, r.y) for r in merge(left, right, ["k"], "full_outer").collect())
     assert full == [("", 2, 20), ("a", 1, 10), ("c", 3, None), ("d", None, 40)]
+
+
+def test_density_of_many_distinct_values(spark):
+    values = np.random.default_rng(3).normal(size=20_000) * 4
+    df = spark.createDataFrame([(float(v), "ab"[i % 2]) for i, v in enumerate(values)], "v double, g string").repartition(4)
+    for part, group in ((df.drop("g"), values), (df, values[::2])):
+        found = D.kde(part, "v", by=["g"] if "g" in part.columns else [])
+        rows = (found.filter("g = 'a'") if "g" in found.columns else found).orderBy("point").collect()
+        h = group.std(ddof=1) * len(group) ** -0.2
+        for r in rows[::40]:
+            assert r.density == pytest.approx(np.exp(-0.5 * ((r.x - group) / h) ** 2).sum() / (len(group) * h * math.sqrt(2 * math.pi)))
+        assert len(rows) == 200
+
+
+def test_quantiles_are_exact(spark):
+    df = spark.range(50_003).select(F.rand(1).alias("a"), (F.rand(2) * 5).cast("int").alias("b"), F.when(F.rand(3) < 0.5, F.randn(4)).alias("c"),
+                                    F.lit(None).cast("double").alias("d"), F.when(F.col("id") == 5, 7.5).alias("e")).cache()
+    for r in D.describe(df, df.columns).collect():
+        expected = df.select(F.percentile(F.col(r.feature).cast("double"), F.array(*map(F.lit, D.QUARTILES)))).first()[0]
+        assert [r.q25, r.q50, r.q75] == (expected or [None] * 3)
+    df.unpersist()
+
+
+@pytest.mark.parametrize("shape", ["spread", "stacked", "chain"])
+def test_crowded_frames_equal_greedy_suppression(spark, monkeypatch, shape):
+    """Made-up boxes: all over the frame, all in one place, or each overlapping the next one only."""
+    rng = np.random.default_rng(5)
+    n = 3000
+    x, y = {"spread": rng.uniform(0, 600, (2, n)), "stacked": rng.normal(300, 3, (2, n)), "chain": np.array([np.arange(n) * 4.0, np.zeros(n)])}[shape]
+    side = np.full((2, n), 14.0) if shape == "chain" else rng.uniform(5, 90, (2, n))
+    conf = np.round(rng.uniform(0.4, 1, n), 2)
+    rows = [(i, 1, i % 7 // 6, float(a), float(b), float(a + w), float(b + h), float(c), 3) for i, (a, b, w, h, c) in enumerate(zip(x, y, *side, conf))]
+    boxes = spark.createDataFrame(rows, "box_id long, video_id long, frame_no long, x1 double, y1 double, x2 double, y2 double, conf double, class_id int")
+    crowded = sorted(B.suppress_overlaps(boxes).collect())
+    monkeypatch.setattr(B, "CROWD", 10**9)
+    assert crowded == sorted(B.suppress_overlaps(boxes).collect()) and crowded
+
+
+def test_association_of_columns(spark):
+    rows = [("a", "x", "1", None), ("a", "x", "1", None), ("b", "y", "2", None), ("b", "x", "2", None)]
+    df = spark.createDataFrame(rows, "p string, q string, same string, none string")
+    found = {(r.feature_a, r.feature_b): r.v for r in cramers_v(df.union(df).repartition(3), df.columns).collect()}
+    assert found[("p", "q")] == pytest.approx(1 / math.sqrt(3)) and found[("p", "same")] == pytest.approx(1)
+    assert len(found) == 6 and found[("none", "p")] is None
+
+
+def test_association_of_many_values(spark):
+    rng = np.random.default_rng(2)
+    a, b = rng.integers(0, 30, 5000), rng.integers(0, 4, 5000)
+    b = np.where(rng.random(5000) < 0.3, a % 4, b)
+    text = [None if x == 0 else str(x) for x in range(30)]
+    df = spark.createDataFrame([(text[x], text[y]) for x, y in zip(a, b)], "a string, b string").repartition(5)
+    table = np.zeros((30, 4))
+    np.add.at(table, (a, b), 1)
+    expected = np.outer(table.sum(1), table.sum(0)) / 5000
+    v = math.sqrt(((table - expected) ** 2 / expected).sum() / 5000 / 3)
+    assert cramers_v(df, ["b", "a"]).collect() == [("a", "b", pytest.approx(v))]
