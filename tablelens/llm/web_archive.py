@@ -30,8 +30,8 @@ END = "\r\n\r\n"
 #: Records per file, which bounds the bytes that a reading task holds, and lines per index block.
 FILE_RECORDS, BLOCK_LINES = 500, 3_000
 
-#: Parquet settings that let a reader skip to a single index block.
-ONE_BLOCK_GROUPS = {"parquet.block.size": "1", "parquet.block.size.row.check.min": "1", "parquet.block.size.row.check.max": "1"}
+#: A Parquet setting that lets a reader skip to a single index block.
+ONE_BLOCK_GROUPS = {"parquet.block.row.count.limit": "1"}
 
 #: Payloads from this size on are stored once.
 REVISIT_BYTES = 1_000
