@@ -20,7 +20,10 @@ from tablelens.session import discard, job_dir
 from tablelens.sources.store import write_and_read
 
 #: Edges of a block, and origins whose distances a task holds at once.
-BLOCK_EDGES, ORIGINS = 500, 64
+BLOCK_EDGES, ORIGINS = 250, 64
+
+#: Tasks over which small graphs are spread, as long as there are blocks for them; large ones follow the session's setting.
+SMALL_TASKS = 128
 
 #: An overlay is used if it has at most this share of the edges that it replaces.
 SHRUNK = 0.8
@@ -124,12 +127,17 @@ def _in_blocks(ways: DataFrame, size: int, path: str) -> tuple[DataFrame, DataFr
     return rows, write_and_read(nodes, f"{path}/nodes")
 
 
-def _spread(state: DataFrame, ways: DataFrame, nodes: DataFrame, shares: int, path: str) -> DataFrame:
+def _by_block(left: DataFrame, right: DataFrame, keys: list[str], edges: int, size: int, work, kind) -> DataFrame:
+    """``work`` on the rows of both tables for each block. The number of tasks is set, as small blocks would else be put together in one."""
+    tasks = max(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), min(SMALL_TASKS, 4 * -(-edges // size)))
+    return left.repartition(tasks, *keys).groupBy(*keys).cogroup(right.repartition(tasks, *keys).groupBy(*keys)).applyInArrow(work, kind)
+
+
+def _spread(state: DataFrame, ways: DataFrame, nodes: DataFrame, shares: int, size: int, path: str) -> DataFrame:
     """One pass: every block spreads the distances known for its nodes; ``fresh`` marks those that dropped."""
     known = state.join(nodes, "node").withColumn("share", F.pmod(F.hash("origin"), F.lit(shares)))
     dealt = ways.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-    dropped = known.groupBy("block", "share").cogroup(dealt.groupBy("block", "share")).applyInArrow(
-        _passed_on, state.select("origin", "node", "d").schema)
+    dropped = _by_block(known, dealt, ["block", "share"], ways.count(), size, _passed_on, state.select("origin", "node", "d").schema)
     state = state.withColumn("fresh", F.lit(False)).unionByName(dropped.withColumn("fresh", F.lit(True)))
     return write_and_read(state.groupBy("origin", "node").agg(F.min("d").alias("d"), F.max_by("fresh", -F.col("d")).alias("fresh")), path)
 
@@ -155,7 +163,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, max_rounds: int | None
     while n > block_edges:
         border = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("node")
         border = nodes.join(border.unionByName(state.select("node")).distinct(), "node")
-        short = border.groupBy("block").cogroup(ways.groupBy("block")).applyInArrow(_shortcuts, ways.drop("block").schema)
+        short = _by_block(border, ways, ["block"], n, block_edges, _shortcuts, ways.drop("block").schema)
         short = short.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.min("w").alias("w"))
         overlay = _in_blocks(short, block_edges, f"{work}/blocks/{len(levels) + 1}")
         left = overlay[0].count()
@@ -165,7 +173,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, max_rounds: int | None
         (ways, nodes), n = overlay, left
 
     for turn in range(1, (max_rounds or n_edges + 1) + 1):
-        state = _spread(state, ways, nodes, shares, f"{work}/round{turn}")
+        state = _spread(state, ways, nodes, shares, block_edges, f"{work}/round{turn}")
         if state.filter("fresh").isEmpty():
             break
         if turn > 1:
@@ -173,7 +181,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, max_rounds: int | None
     else:
         raise RuntimeError(f"shortest paths did not settle within {max_rounds} rounds")
     for level, (ways, nodes) in reversed(list(enumerate(levels))):
-        state = _spread(state.withColumn("fresh", F.lit(True)), ways, nodes, shares, f"{work}/level{level}")
+        state = _spread(state.withColumn("fresh", F.lit(True)), ways, nodes, shares, block_edges, f"{work}/level{level}")
     discard(spark, f"{work}/blocks")
     return state.select("origin", "node", F.col("d").alias("distance"))
 
