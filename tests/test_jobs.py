@@ -11,6 +11,7 @@ import zipfile
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -258,6 +259,18 @@ def test_frame_jobs_keep_repeated_frames_apart_from_stored_rows(spark, tmp_path)
     assert sorted((r.video_id, r.frame_no, r.status) for r in ready) == [(1, 0, "ok"), (1, 1, "truncated"), (2, 0, "missing")]
 
 
+def test_tensors_are_stored_a_few_at_a_time(spark, tmp_path):
+    px = bytes(range(48))
+    spark.createDataFrame([(1, i, i, 4, 4, px) for i in range(150)], "video_id long, frame_no long, ts_ms long, height int, width int, pixels binary"
+                          ).coalesce(1).write.parquet(f"{tmp_path}/frames.parquet")
+    ready = video.prepare_frames(spark, str(tmp_path))
+    assert ready.filter("status = 'ok'").count() == 150
+    out = ready.inputFiles()[0].rsplit("/summary/", 1)[0].removeprefix("file:").replace("///", "/")
+    files = [pq.ParquetFile(f"{out}/tensors/{f}").metadata for f in os.listdir(f"{out}/tensors") if f.endswith(".parquet")]
+    assert sum(f.num_rows for f in files) == 150
+    assert all(f.row_group(i).num_rows <= X.AT_ONCE for f in files for i in range(f.num_row_groups))
+
+
 def _tiny_workbook() -> bytes:
     # a made-up two-row workbook using the shared-strings table, as spreadsheet programs write it
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
