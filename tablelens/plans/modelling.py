@@ -167,6 +167,8 @@ def _fit(spark: SparkSession, folder: str, kind: str) -> tuple[PipelineModel, li
     model = M.fit_classifier(rows.filter(F.col("side") == "train"), cols, classifier)
     path = _model_path(spark, folder, kind)
     model.write().overwrite().save(path)
+    importances = spark.createDataFrame(list(model.importances.items()), "feature string, importance double")
+    write_and_read(importances, f"{path}/importances")
     return model, cols, path
 
 
@@ -175,7 +177,7 @@ def saved_model(spark: SparkSession, folder: str, kind: str = "forest") -> tuple
     path = _model_path(spark, folder, kind)
     tel_cols = telemetry(spark, folder).columns
     cols = model_inputs(spark, folder, tel_cols)
-    if path_exists(spark, f"{path}/metadata"):
+    if path_exists(spark, f"{path}/importances/_SUCCESS"):
         return PipelineModel.load(path), cols
     model, cols, _ = _fit(spark, folder, kind)
     return model, cols
@@ -211,9 +213,8 @@ def train_boosted(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
     """Importance of each model input in the saved forest, summed over its one-hot slots, with rank."""
-    model, cols = saved_model(spark, folder, "forest")
-    imp = M.slot_importances(model, cols)
-    df = spark.createDataFrame(imp, "feature string, importance double")
+    saved_model(spark, folder, "forest")
+    df = spark.read.parquet(f"{_model_path(spark, folder, 'forest')}/importances")
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 
