@@ -202,7 +202,7 @@ def _train_report(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 
 
 def train_forest(spark: SparkSession, folder: str) -> DataFrame:
-    """Random forest (20 trees, depth 5, 32 bins, Gini) on the model inputs; held-out quality per metric."""
+    """Random forest (20 trees, depth 5, Gini) on the model inputs; held-out quality per metric."""
     return _train_report(spark, folder, "forest")
 
 
