@@ -1,8 +1,8 @@
 """Tree ensembles on categories, for columns of many levels and tables of any length.
 
 A split asks whether a column holds one level, as a split of that level's one-hot slot does. Rows keep one number per
-column, however many levels there are: each task adds up its rows per node and level, Spark sums these up and finds
-the best split of every node, and only the splits reach the driver.
+column, however many levels there are, and are stored in blocks, as every pass reads them all: each task adds up its
+rows per node and level, Spark sums these up and finds the best split of every node, and only the splits reach the driver.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.session import settings
+from tablelens.sources.store import write_and_read
+
+#: Rows of one block.
+BLOCK = 50_000
 
 SUMS = "tree int, node int, slot int, n double, total double"
 
@@ -52,13 +56,11 @@ class Tree:
         self.slot, self.column = np.full(nodes, -1), np.zeros(nodes, dtype=np.int64)
         self.value, self.gain = np.zeros(nodes), np.zeros(nodes)
 
-    def places(self, slots: np.ndarray) -> np.ndarray:
-        """The node that each row ends in; ``slots`` has a row's slot in every column."""
-        at, rows = np.ones(len(slots), dtype=np.int64), np.arange(len(slots))
-        for _ in range(self.depth):
-            wanted = self.slot[at]
-            at = np.where(wanted >= 0, 2 * at + (slots[rows, self.column[at]] == wanted), at)
-        return at
+    def places(self, slots: Sequence[np.ndarray], node: int = 1) -> np.ndarray:
+        """The node that each row ends in, from ``node`` downwards; ``slots`` has the rows' slots column by column."""
+        if self.slot[node] < 0:
+            return np.full(len(slots[0]), node, dtype=np.int32) if node == 1 else np.int32(node)
+        return np.where(slots[self.column[node]] == self.slot[node], self.places(slots, 2 * node + 1), self.places(slots, 2 * node))
 
 
 def _times_drawn(key: np.ndarray, tree: int, seed: int) -> np.ndarray:
@@ -69,30 +71,44 @@ def _times_drawn(key: np.ndarray, tree: int, seed: int) -> np.ndarray:
     return np.searchsorted(DRAWN, ((z ^ (z >> np.uint64(31))) >> np.uint64(11)) / 2.0**53, side="right")
 
 
-def _sums(rows: DataFrame, plan: Ensemble, done: list[Tree], growing: dict[int, Tree], level: int, n_slots: int,
+def in_blocks(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` of a label of 0 or 1, a number that tells rows apart and a slot for each column, stored in blocks under ``path``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            label, key, *slots = (c.to_numpy() for c in batch.columns)
+            block = [label.astype(np.float64), key.astype(np.int64), np.stack(slots).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in block], names=["label", "key", "slots"])
+
+    with settings(rows.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(BLOCK)}):
+        return write_and_read(rows.mapInArrow(run, "label binary, key binary, slots binary"), path)
+
+
+def _sums(rows: DataFrame, plan: Ensemble, done: list[Tree], growing: dict[int, Tree], level: int, sizes: Sequence[int],
           chosen: dict[int, np.ndarray] | None) -> DataFrame:
     """Rows and targets per node of ``level`` and slot, added up by each task; slot -1 stands for the whole node."""
-    first = 2**level
+    first, n_slots, starts = 2**level, int(sum(sizes)), np.cumsum([0, *sizes]).tolist()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = {t: np.zeros((first, n_slots + 1)) for t in growing}
         total = {t: np.zeros((first, n_slots + 1)) for t in growing}
         for batch in batches:
-            label, key = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            slots = np.stack([c.to_numpy() for c in batch.columns[2:]], axis=1)
+            label, key, slots = (np.frombuffer(c[0].as_buffer(), t) for c, t in zip(batch.columns, (np.float64, np.int64, np.int32), strict=True))
+            slots = slots.reshape(len(sizes), -1)
             target = label
             if plan.kind == "boosted":
                 sign = 2 * label - 1
                 margin = sum(plan.weight(i) * t.value[t.places(slots)] for i, t in enumerate(done))
                 target = 4 * sign / (1 + np.exp(2 * sign * margin)) if done else sign
             for t, tree in growing.items():
-                times = _times_drawn(key, t, plan.seed) if plan.kind == "forest" else np.ones(len(label))
-                at = tree.places(slots)
-                used = (at >= first) & (times > 0)
-                base = (at[used] - first) * (n_slots + 1)
-                where = np.concatenate([base[:, None] + slots[used], base[:, None] + n_slots], axis=1).ravel()
-                for out, x in ((n, times), (total, times * target)):
-                    out[t] += np.bincount(where, np.repeat(x[used], slots.shape[1] + 1), out[t].size).reshape(out[t].shape)
+                at = tree.places(slots) - first
+                times = _times_drawn(key, t, plan.seed) if plan.kind == "forest" else None
+                used = np.flatnonzero(at >= 0 if times is None else (at >= 0) & (times > 0))
+                at, drawn = at[used].astype(np.int64), None if times is None else times[used]
+                sums = target[used] if times is None else drawn * target[used]
+                for start, size, slot in zip([*starts[:-1], n_slots], [*sizes, 1], [*slots, None], strict=True):  # the whole node comes last
+                    where = at if slot is None else at * size + (slot[used] - start)
+                    for out, x in ((n, drawn), (total, sums)):
+                        out[t][:, start : start + size] += np.bincount(where, x, first * size).reshape(first, size)
         for t in growing:
             wanted = n[t] > 0
             if chosen:
@@ -121,7 +137,7 @@ def _best_splits(sums: DataFrame) -> DataFrame:
 
 
 def grow(rows: DataFrame, sizes: Sequence[int], plan: Ensemble) -> list[Tree]:
-    """Fit ``plan`` to ``rows``: a label of 0 or 1, a number that tells rows apart, and a slot for each column.
+    """Fit ``plan`` to ``rows``, which come from :func:`in_blocks`.
 
     ``sizes`` are the columns' numbers of slots, which follow each other. Each node of a forest looks at the root of their number.
     """
@@ -133,8 +149,8 @@ def grow(rows: DataFrame, sizes: Sequence[int], plan: Ensemble) -> list[Tree]:
             chosen, few = None, int(np.ceil(np.sqrt(n_slots)))
             if plan.kind == "forest":  # and the whole node, which comes last
                 chosen = {t: np.array([[*rng.choice(n_slots, few, replace=False), n_slots] for _ in range(2**level)]) for t in growing}
-            with settings(rows.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50000"}):
-                found = _best_splits(_sums(rows, plan, done, growing, level, n_slots, chosen)).collect()  # a row per node
+            with settings(rows.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+                found = _best_splits(_sums(rows, plan, done, growing, level, sizes, chosen)).collect()  # a row per node
             for r in found:
                 tree, best = growing[r.tree], r.best
                 tree.value[r.node] = r.node_total / r.node_n

@@ -42,11 +42,23 @@ def model_inputs(spark: SparkSession, folder: str, columns: list[str]) -> list[s
     return resolve_list(manifest(spark, folder), "model_inputs", columns)
 
 
-def training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct labelled reports with a double ``label`` and their split side."""
-    tel = labelled(telemetry(spark, folder)).dropDuplicates([ID, "report_ts"])
-    tel = tel.withColumn(M.LABEL, F.col(LABEL).cast("double"))
-    return hash_split(tel, ID, TRAIN_SHARE, SEED)
+def distinct_reports(reports: DataFrame) -> DataFrame:
+    """One row per device and report time.
+
+    Rows are dealt by these two first, so that they are sorted once, where they are compared, and not also before they are shuffled.
+    """
+    return reports.repartition(ID, "report_ts").dropDuplicates([ID, "report_ts"])
+
+
+def training_rows(spark: SparkSession, folder: str, split: bool = True) -> DataFrame:
+    """Distinct labelled reports with a double ``label``, a number that tells them apart and, if ``split``, their side.
+
+    That number comes from all columns. It is found before rows are compared, which then carry no more than what is read of them.
+    """
+    tel = labelled(telemetry(spark, folder)).withColumn(M.LABEL, F.col(LABEL).cast("double"))
+    with_side = hash_split(tel, ID, TRAIN_SHARE, SEED) if split else tel
+    rows = distinct_reports(with_side.select(*tel.columns, F.xxhash64(*with_side.columns).alias(M.KEY)))
+    return hash_split(rows, ID, TRAIN_SHARE, SEED) if split else rows
 
 
 # --------------------------------------------------------------------------- encodings
@@ -231,7 +243,7 @@ def holdout_auc_gini(spark: SparkSession, folder: str) -> DataFrame:
 def score_export(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct unlabelled report scored by the saved forest; writes ``(machine_identifier, targets)`` CSV."""
     model, _ = saved_model(spark, folder, "forest")
-    unl = read_table(spark, folder, "unlabelled_devices").dropDuplicates([ID, "report_ts"])
+    unl = distinct_reports(read_table(spark, folder, "unlabelled_devices"))
     scored = M.positive_probability(model.transform(unl)).select(
         ID, "report_ts", "targets", (F.col("targets") > 0.5).cast("int").alias("prediction")
     )
@@ -245,7 +257,7 @@ def score_export(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_export(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct unlabelled report with the saved boosted trees' class; writes ``(machine_identifier, prediction)`` CSV."""
     model, _ = saved_model(spark, folder, "boosted")
-    reports = read_table(spark, folder, "unlabelled_devices").dropDuplicates([ID, "report_ts"])
+    reports = distinct_reports(read_table(spark, folder, "unlabelled_devices"))
     found = model.transform(reports).select(ID, "report_ts", F.col("prediction").cast("int").alias("prediction"))
     out = job_dir(spark, "prediction_export")
     stored = write_and_read(found, f"{out}/predictions")
@@ -270,7 +282,7 @@ def detection_submission(spark: SparkSession, folder: str) -> DataFrame:
         right[name] = stored.filter(F.col(M.LABEL) == F.col("prediction")).count()
     kept = max(right, key=right.get)
     models[kept].write().save(f"{out}/model")
-    reports = read_table(spark, folder, "unlabelled_devices").dropDuplicates([ID, "report_ts"])
+    reports = distinct_reports(read_table(spark, folder, "unlabelled_devices"))
     scored = M.positive_probability(models[kept].transform(reports)).select(ID, "report_ts", F.lit(kept).alias("model"), "targets")
     stored = write_and_read(scored, f"{out}/scores")
     write_csv(stored.select(ID, "targets"), f"{out}/export")
@@ -282,7 +294,7 @@ def weekly_model_quality(spark: SparkSession, folder: str, until: str = "2026-02
 
     Devices that it was trained on are not tested. Writes the model with its encoders and every tested report's prediction.
     """
-    out, rows = job_dir(spark, "weekly_model_quality"), training_rows(spark, folder).drop("side")
+    out, rows = job_dir(spark, "weekly_model_quality"), training_rows(spark, folder, split=False)
     cols, start = model_inputs(spark, folder, rows.columns), F.to_timestamp(F.lit(f"{until} 00:00:00+00:00"))
     earlier = rows.filter(F.col("report_ts") < start)
     model = M.fit_classifier(earlier, cols, M.forest(seed=SEED))

@@ -30,3 +30,11 @@ def test_stored_rows_are_as_narrow_as_their_columns(spark, monkeypatch):
     (rows, sizes), = seen
     assert sizes == [501] and len(rows.columns) == 3
     assert model.transform(data).filter("prediction != label").isEmpty()
+
+
+def test_a_pass_over_the_rows_reads_blocks(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(M, "grow", lambda rows, sizes, plan, real=M.grow: seen.append(rows) or real(rows, sizes, plan))
+    data = spark.createDataFrame([(f"level {i % 50}", float(i % 50 == 7)) for i in range(2000)], "a string, label double")
+    M.fit_classifier(data, ["a"], M.boosted(max_iter=1, max_depth=1))
+    assert seen[0].count() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
