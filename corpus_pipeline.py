@@ -27,8 +27,11 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose language is recognised, or all with a letter if no document names its language."""
-    return keep_recognised(docs, learn_languages(docs))
+    """Keep documents whose language is recognised and doesn't clearly contradict the one they name.
+
+    If no document names its language, all with a letter stay.
+    """
+    return keep_recognised(docs, learn_languages(docs), lang_col="lang")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -138,9 +138,11 @@ def _has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
 
-def _recognised(model: LanguageModel, texts: list[str | None], label: Labeller | None) -> tuple[list[str], list[float]]:
-    """Language and score of each text."""
-    names, scores = [], []
+def _recognised(model: LanguageModel, texts: list[str | None], label: Labeller | None,
+                named: list[str | None] | None = None) -> tuple[list[str], list[float], list[float]]:
+    """Language and score of each text, and the score of the language that it is ``named`` (its own without a known one)."""
+    names, scores, of_named = [], [], []
+    column = {x: k for k, x in enumerate(model.languages)}
     for first, run in runs_of(texts):
         share = label(run) if label else np.ones((len(run), max(1, len(model.languages))))
         best = share.argmax(axis=1)
@@ -148,7 +150,9 @@ def _recognised(model: LanguageModel, texts: list[str | None], label: Labeller |
             known = bool(model.languages) and _has_letter(text)
             names.append(model.languages[best[i]] if known else UNKNOWN)
             scores.append(min(1.0, float(share[i, best[i]])) if known else 0.0)
-    return names, scores
+            at = column.get(named[first + i]) if named and known else None
+            of_named.append(scores[-1] if at is None else float(share[i, at]))
+    return names, scores, of_named
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -161,7 +165,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         label = Labeller(model) if model.network else None
         for batch in batches:
-            names, scores = _recognised(model, batch.column(1).to_pylist(), label)
+            names, scores, _ = _recognised(model, batch.column(1).to_pylist(), label)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              names=["doc_id", "lang_pred", "score"])
 
@@ -169,21 +173,26 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
         run, "doc_id long, lang_pred string, score double")
 
 
-def keep_recognised(docs: DataFrame, model: LanguageModel, least: float = 0.0, text_col: str = "text") -> DataFrame:
+def keep_recognised(docs: DataFrame, model: LanguageModel, least: float = 0.0, text_col: str = "text",
+                    lang_col: str | None = None, agree: float = 0.25) -> DataFrame:
     """The rows of ``docs`` that have a language with a score of ``least`` or more, with all columns.
 
     Languages that are much alike share a text's probability, so that none of them may reach a half. By default
     the score doesn't count, and only texts without a language (``und``) go.
+    With ``lang_col``, texts also go that are clearly not in the language named there: its score is less than
+    ``agree`` times that of the recognised one. Languages much alike have similar scores, so their texts stay.
     If the model knows no language, all texts with a letter stay, as nothing speaks against them.
     """
-    at = docs.columns.index(text_col)
+    at, lang_at = docs.columns.index(text_col), docs.columns.index(lang_col) if lang_col else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         label = Labeller(model) if model.network else None
         for batch in batches:
             texts = batch.column(at).to_pylist()
             if model.languages:
-                kept = [n != UNKNOWN and s >= least for n, s in zip(*_recognised(model, texts, label), strict=True)]
+                named = None if lang_at is None else batch.column(lang_at).to_pylist()
+                found = zip(*_recognised(model, texts, label, named), strict=True)
+                kept = [n != UNKNOWN and s >= least and own >= agree * s for n, s, own in found]
             else:
                 kept = [_has_letter(t) for t in texts]
             yield batch.filter(pa.array(kept, pa.bool_()))

@@ -78,6 +78,14 @@ def test_texts_stay_if_labels_are_much_alike(spark, make_docs):
     assert corpus_pipeline.drop_unknown_languages(spark, docs, "").count() == 90
 
 
+def test_texts_that_contradict_their_named_language_go(spark, make_docs):
+    words = {"en": "the house with this weather would have been nothing", "de": "das Haus für dieses Wetter wäre nicht schlecht gewesen"}
+    rows = [(i, " ".join(random.Random(i).choices(words[x].split(), k=30)), "s", x) for i, x in enumerate(["en", "de"] * 40)]
+    wrong, unnamed = (100, rows[0][1], "s", "de"), (101, rows[1][1], "s", None)
+    kept = corpus_pipeline.drop_unknown_languages(spark, make_docs([*rows, wrong, unnamed]), "")
+    assert {r.doc_id for r in kept.collect()} == {*range(80), 101}
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "VECTORS", 150)
     monkeypatch.setattr(vector_search, "QUERIES", 20)
