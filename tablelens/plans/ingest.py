@@ -12,7 +12,7 @@ from tablelens.plans.telemetry import ID, LABEL
 from tablelens.session import job_dir
 from tablelens.sources.csv import infer_types, read_csv, with_types, write_csv
 from tablelens.sources.manifest import read_manifest, write_manifest
-from tablelens.sources.store import clustered, write_and_read
+from tablelens.sources.store import write_and_read
 from tablelens.sources.tables import read_table
 
 # Device report attributes in stored order; all are text as read from the source CSV.
@@ -54,6 +54,15 @@ def validation_reason(df: DataFrame):
     )
 
 
+def distinct_by_time(reports: DataFrame) -> DataFrame:
+    """One row per device and report time, with each task holding a range of times.
+
+    One shuffle finds repeats and brings the rows of a day together; a large day spreads over several tasks.
+    """
+    parts = int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return reports.repartitionByRange(parts, "report_ts", ID).dropDuplicates([ID, "report_ts"])
+
+
 def telemetry_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Validate raw reports, quarantine bad rows with a reason, collapse repeats, store clean rows by day.
 
@@ -63,8 +72,8 @@ def telemetry_ingest(spark: SparkSession, folder: str) -> DataFrame:
     written partitioned by the UTC report date.
     """
     raw = read_table(spark, folder, "telemetry", schema=TELEMETRY_SCHEMA)
-    # computed once, then written twice (quarantine, clean rows) and sampled for the clean layout
-    checked = raw.dropDuplicates([ID, "report_ts"]).withColumn("_reason", validation_reason(raw))
+    # computed once, then written twice (quarantine, clean rows)
+    checked = distinct_by_time(raw).withColumn("_reason", validation_reason(raw))
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     out = job_dir(spark, "telemetry_ingest")
     checked.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason").write.parquet(
@@ -77,7 +86,7 @@ def telemetry_ingest(spark: SparkSession, folder: str) -> DataFrame:
         late.alias("is_late"),
         utc_date("report_ts").alias("report_date"),
     )
-    clustered(clean, ["report_date"], [ID, "report_ts"]).write.partitionBy("report_date").parquet(f"{out}/clean")
+    clean.write.partitionBy("report_date").parquet(f"{out}/clean")
     checked.unpersist()
     stored = spark.read.schema(clean.schema).parquet(f"{out}/clean")
     return stored.select(ID, "report_ts", "received_at", "label", "is_late")

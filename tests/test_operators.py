@@ -17,6 +17,7 @@ from tablelens.operators.metrics import classification_report, roc_auc
 from tablelens.operators.sampling import hash_split
 from tablelens.operators.stats import chi_square_levels, cramers_v, pearson_correlations, rank_correlations
 from tablelens.plans.documents import word_counts
+from tablelens.plans.ingest import distinct_by_time
 
 
 def test_rare_values_fold_into_the_tail(spark):
@@ -296,3 +297,11 @@ def test_association_of_many_values(spark):
     expected = np.outer(table.sum(1), table.sum(0)) / 5000
     v = math.sqrt(((table - expected) ** 2 / expected).sum() / 5000 / 3)
     assert cramers_v(df, ["b", "a"]).collect() == [("a", "b", pytest.approx(v))]
+
+
+def test_repeated_reports_are_found_while_rows_are_laid_out_by_time(spark):
+    reports = spark.range(400).selectExpr("concat('m', id % 7) AS machine_identifier", "timestamp_seconds(id % 200 * 3600) AS report_ts", "id % 1 AS x")
+    found = distinct_by_time(reports.unionAll(reports)).select("*", F.spark_partition_id().alias("part"))
+    assert found.count() == reports.distinct().count()
+    spans = found.groupBy("part").agg(F.min("report_ts").alias("low"), F.max("report_ts").alias("high")).orderBy("low").collect()
+    assert all(a.high <= b.low for a, b in zip(spans, spans[1:]))
