@@ -133,8 +133,10 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 def fit_feature_encoders(spark: SparkSession, folder: str) -> DataFrame:
     """Levels counted and stored once on labelled reports, and applied unchanged to unlabelled reports."""
     out, keys = job_dir(spark, "fit_feature_encoders"), [ID, "report_ts"]
-    tel = labelled(telemetry(spark, folder)).dropDuplicates(keys)
-    levels = fit_levels(tel, model_inputs(spark, folder, tel.columns), f"{out}/levels")
+    tel = labelled(telemetry(spark, folder))
+    cols = model_inputs(spark, folder, tel.columns)
+    tel = write_and_read(distinct_reports(tel.select(*keys, *cols)), f"{out}/reports")
+    levels = fit_levels(tel, cols, f"{out}/levels")
     slots = spark.createDataFrame([(d["feature"], d["size"], d["offset"] + d["size"] - 1) for d in levels.layout(spark)],
                                   "feature string, size int, unseen int")
 
@@ -145,7 +147,7 @@ def fit_feature_encoders(spark: SparkSession, folder: str) -> DataFrame:
         return rows.groupBy("feature", F.lit(source).alias("source"), "size").agg(
             F.sum("n").alias("rows"), F.sum(F.when(F.col("slot") == F.col("unseen"), F.col("n")).otherwise(0)).alias("unseen_rows"))
 
-    unlabelled = read_table(spark, folder, "unlabelled_devices").dropDuplicates(keys)
+    unlabelled = distinct_reports(read_table(spark, folder, "unlabelled_devices").select(*keys, *cols))
     return summary(tel, "train").unionByName(summary(unlabelled, "score"))
 
 
