@@ -3,8 +3,8 @@
 Both jobs drop resent reports with streaming de-duplication on ``(machine_identifier,
 report_ts)`` (rows equal there are exact copies) and keep grouped state in the checkpoint, so
 counts and per-device rows do not depend on batch boundaries. No watermark is set: reports
-arriving weeks late still count. State therefore grows with the distinct reports; on a cluster
-use the RocksDB state store provider.
+arriving weeks late still count. State therefore grows with the distinct reports, and is kept on disk.
+Reports are cut down to the columns in use before they are compared, as a stream would shuffle them whole.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablelens.functions.dates import utc_date
 from tablelens.plans.telemetry import ID, LABEL
-from tablelens.streaming.sinks import SNAPSHOT_EVERY, file_stream, read_latest, upsert_sink
+from tablelens.session import settings
+from tablelens.streaming.sinks import SNAPSHOT_EVERY, STATE_PROVIDER, file_stream, read_latest, upsert_sink
 
 DEVICE_SCHEMA = T.StructType(
     [
@@ -41,7 +42,7 @@ COUNT_SCHEMA = T.StructType(
 
 def latest_per_device(reports: DataFrame) -> DataFrame:
     """Streaming state: per device, the report with the greatest ``report_ts`` and the distinct report count."""
-    distinct = reports.dropDuplicates([ID, "report_ts"])
+    distinct = reports.select(ID, "report_ts", "received_at", LABEL).dropDuplicates([ID, "report_ts"])
     winner = F.max_by(F.struct("report_ts", "received_at", LABEL), F.col("report_ts"))
     agg = distinct.groupBy(ID).agg(winner.alias("_w"), F.count(F.lit(1)).alias("n_reports"))
     return agg.select(ID, "_w.report_ts", "_w.received_at", f"_w.{LABEL}", "n_reports")
@@ -54,7 +55,8 @@ def start_latest_upsert(spark: SparkSession, source: str, schema: T.StructType,
     q = latest_per_device(file_stream(spark, source, schema, files_per_batch)).writeStream.outputMode("update")
     q = q.foreachBatch(upsert_sink(table, [ID], snapshot_every)).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
-    return q.start()
+    with settings(spark, STATE_PROVIDER):
+        return q.start()
 
 
 def read_device_table(spark: SparkSession, table: str) -> DataFrame:
