@@ -66,7 +66,7 @@ def read_device_table(spark: SparkSession, table: str) -> DataFrame:
 
 def daily_counts(reports: DataFrame) -> DataFrame:
     """Streaming state: distinct reports per country, UTC report day and label."""
-    distinct = reports.dropDuplicates([ID, "report_ts"])
+    distinct = reports.select(ID, "report_ts", "country_identifier", LABEL).dropDuplicates([ID, "report_ts"])
     keyed = distinct.select("country_identifier", utc_date("report_ts").alias("report_date"), LABEL)
     return keyed.groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("n"))
 
@@ -78,7 +78,8 @@ def start_stream_counts(spark: SparkSession, source: str, schema: T.StructType,
     q = daily_counts(file_stream(spark, source, schema, files_per_batch)).writeStream.outputMode("update")
     q = q.foreachBatch(upsert_sink(table, COUNT_KEYS, snapshot_every)).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
-    return q.start()
+    with settings(spark, STATE_PROVIDER):
+        return q.start()
 
 
 def read_counts(spark: SparkSession, table: str) -> DataFrame:

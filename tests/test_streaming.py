@@ -131,7 +131,7 @@ def test_report_streams_shuffle_only_columns_in_use(spark):
     root = tempfile.mkdtemp(prefix="tablelens-stream-")
     schema = spark.createDataFrame([], REPORT_SCHEMA + ", unused string").schema
     _write(spark, [(*_report("d1", "141", 0, 1, 0, "1"), "wide text")], schema, f"{root}/src/b0")
-    for start in (ST.start_latest_upsert,):
+    for start in (ST.start_latest_upsert, ST.start_stream_counts):
         query = start(spark, f"{root}/src/*", schema, f"{root}/{start.__name__}", f"{root}/ck-{start.__name__}")
         query.awaitTermination()
         plan = query._jsq.explainInternal(False)
