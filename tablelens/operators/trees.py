@@ -57,10 +57,15 @@ class Tree:
         self.value, self.gain = np.zeros(nodes), np.zeros(nodes)
 
     def places(self, slots: Sequence[np.ndarray], node: int = 1) -> np.ndarray:
-        """The node that each row ends in, from ``node`` downwards; ``slots`` has the rows' slots column by column."""
+        """The node that each row ends in, from ``node`` downwards; ``slots`` has the rows' slots column by column.
+
+        Slots are compared, and nodes picked, in the narrowest numbers that hold them, as boosted trees do this most of their time.
+        """
+        kind = np.min_scalar_type(len(self.slot) - 1)
         if self.slot[node] < 0:
-            return np.full(len(slots[0]), node, dtype=np.int32) if node == 1 else np.int32(node)
-        return np.where(slots[self.column[node]] == self.slot[node], self.places(slots, 2 * node + 1), self.places(slots, 2 * node))
+            return np.full(len(slots[0]), node, dtype=kind) if node == 1 else kind.type(node)
+        yes, no = self.places(slots, 2 * node + 1), self.places(slots, 2 * node)
+        return no ^ (yes ^ no) * (slots[self.column[node]] == int(self.slot[node]))
 
 
 def _times_drawn(key: np.ndarray, tree: int, seed: int) -> np.ndarray:
@@ -74,9 +79,10 @@ def _times_drawn(key: np.ndarray, tree: int, seed: int) -> np.ndarray:
 def in_blocks(rows: DataFrame, path: str) -> DataFrame:
     """``rows`` of a label of 0 or 1, a number that tells rows apart and a slot for each column, stored in blocks under ``path``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             label, key, *slots = (c.to_numpy() for c in batch.columns)
-            block = [label.astype(np.float64), key.astype(np.int64), np.stack(slots).astype(np.int32)]
+            slots = np.stack(slots)
+            block = [label.astype(np.float64), key.astype(np.int64), slots.astype(np.min_scalar_type(slots.max()))]
             yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in block], names=["label", "key", "slots"])
 
     with settings(rows.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(BLOCK)}):
@@ -92,18 +98,19 @@ def _sums(rows: DataFrame, plan: Ensemble, done: list[Tree], growing: dict[int,
         n = {t: np.zeros((first, n_slots + 1)) for t in growing}
         total = {t: np.zeros((first, n_slots + 1)) for t in growing}
         for batch in batches:
-            label, key, slots = (np.frombuffer(c[0].as_buffer(), t) for c, t in zip(batch.columns, (np.float64, np.int64, np.int32), strict=True))
-            slots = slots.reshape(len(sizes), -1)
+            found = {name: c[0].as_buffer() for name, c in zip(batch.schema.names, batch.columns, strict=True)}
+            label = np.frombuffer(found["label"], np.float64)
+            slots = np.frombuffer(found["slots"], f"u{found['slots'].size // (len(sizes) * len(label))}").reshape(len(sizes), -1)
             target = label
             if plan.kind == "boosted":
                 sign = 2 * label - 1
                 margin = sum(plan.weight(i) * t.value[t.places(slots)] for i, t in enumerate(done))
                 target = 4 * sign / (1 + np.exp(2 * sign * margin)) if done else sign
             for t, tree in growing.items():
-                at = tree.places(slots) - first
-                times = _times_drawn(key, t, plan.seed) if plan.kind == "forest" else None
+                at = tree.places(slots).astype(np.int64) - first
+                times = _times_drawn(np.frombuffer(found["key"], np.int64), t, plan.seed) if plan.kind == "forest" else None
                 used = np.flatnonzero(at >= 0 if times is None else (at >= 0) & (times > 0))
-                at, drawn = at[used].astype(np.int64), None if times is None else times[used]
+                at, drawn = at[used], None if times is None else times[used]
                 sums = target[used] if times is None else drawn * target[used]
                 for start, size, slot in zip([*starts[:-1], n_slots], [*sizes, 1], [*slots, None], strict=True):  # the whole node comes last
                     where = at if slot is None else at * size + (slot[used] - start)
@@ -121,7 +128,7 @@ def _sums(rows: DataFrame, plan: Ensemble, done: list[Tree], growing: dict[int,
                  pa.array(np.where(slot == n_slots, -1, slot), pa.int32()), pa.array(n[t][node, slot]), pa.array(total[t][node, slot])],
                 names=["tree", "node", "slot", "n", "total"])
 
-    return rows.mapInArrow(run, SUMS)
+    return rows.select("label", "slots", *["key"] * (plan.kind == "forest")).mapInArrow(run, SUMS)
 
 
 def _best_splits(sums: DataFrame) -> DataFrame:

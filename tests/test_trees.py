@@ -7,6 +7,7 @@ from pyspark.ml.classification import GBTClassifier
 
 from tablelens.operators import models as M
 from tablelens.operators.features import FEATURES, encoding_stages
+from tablelens.operators.trees import in_blocks
 
 
 def test_boosted_trees_match_those_on_one_hot_slots(spark):
@@ -38,3 +39,11 @@ def test_a_pass_over_the_rows_reads_blocks(spark, monkeypatch):
     data = spark.createDataFrame([(f"level {i % 50}", float(i % 50 == 7)) for i in range(2000)], "a string, label double")
     M.fit_classifier(data, ["a"], M.boosted(max_iter=1, max_depth=1))
     assert seen[0].count() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_slots_take_no_more_bytes_than_they_need(spark, tmp_path):
+    def stored(levels):
+        rows = spark.createDataFrame([(float(i % 2), i, i % levels) for i in range(600)], "label double, key long, slot int").coalesce(1)
+        return sum(len(r.slots) for r in in_blocks(rows, f"{tmp_path}/{levels}").collect())
+
+    assert (stored(200), stored(300)) == (600, 1200)
