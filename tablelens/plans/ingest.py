telemetry_ingest: number repeated reports instead of aggregating their columns

Symptom: telemetry_ingest spent most of its time after the shuffle, where repeated reports are left out.
Evidence: On 1.2 million reports that stage took 100 of about 165 task seconds: each of the 49 other columns was aggregated twice, in a buffer of its own.
Fix: Copies of a report are numbered within the same shuffle and sort, and only the first is kept. Which rows are kept and how they are laid out by time stays the same.
Effect: at 1 GB of input CPU 1644 -> 1312 s, shuffle 4.90 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 4.98 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 7563 -> 5225 s, shuffle 29.38 -> 29.38 GB, spill 0.00 -> 0.00 GB, read 29.45 -> 29.45 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 1603 -> 1237 s, shuffle 4.89 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 4.97 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,9 +58,12 @@ def distinct_by_time(reports: DataFrame) -> DataFrame:
     """One row per device and report time, with each task holding a range of times.
 
     One shuffle finds repeats and brings the rows of a day together; a large day spreads over several tasks.
+    Copies are numbered and all but the first left out: ``dropDuplicates`` would aggregate every column of these wide rows.
     """
     parts = int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return reports.repartitionByRange(parts, "report_ts", ID).dropDuplicates([ID, "report_ts"])
+    copies = Window.partitionBy(ID, "report_ts").orderBy("report_ts")
+    numbered = reports.repartitionByRange(parts, "report_ts", ID).withColumn("_copy", F.row_number().over(copies))
+    return numbered.filter("_copy = 1").drop("_copy")
 
 
 def telemetry_ingest(spark: SparkSession, folder: str) -> DataFrame:

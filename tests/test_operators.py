@@ -1,5 +1,6 @@
 """Small worked examples for the operators, with answers computed by hand or by plain Python."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -305,3 +306,15 @@ def test_repeated_reports_are_found_while_rows_are_laid_out_by_time(spark):
     assert found.count() == reports.distinct().count()
     spans = found.groupBy("part").agg(F.min("report_ts").alias("low"), F.max("report_ts").alias("high")).orderBy("low").collect()
     assert all(a.high <= b.low for a, b in zip(spans, spans[1:]))
+
+
+def test_repeated_reports_are_left_out_without_aggregating_their_columns(spark):
+    at = dt.datetime(2026, 1, 1, 12)
+    rows = [("m1", at, "a"), ("m1", None, "b"), (None, at, None), (None, None, "d"), ("M1", at, ""), ("m2", at, "a")]
+    reports = spark.createDataFrame(rows * 3, "machine_identifier string, report_ts timestamp, x string")
+    found = distinct_by_time(reports)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "WindowGroupLimit" in plan and "Aggregate" not in plan
+    assert found.columns == reports.columns
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(rows, key=str)
+    assert distinct_by_time(reports.limit(0)).count() == 0
